@@ -1,0 +1,88 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A catch-all site can carry a large share of all cell rows every day, and a
+single landed file can hold a large share of all landed lines. A plain
+shuffle join sends every row of such a key to one task. ``salted_join`` finds
+the hot keys from per-key row counts, spreads the rows of those keys over
+``buckets`` tasks by a deterministic hash of the row, and replicates only the
+matching rows of the small side to every bucket. Other keys join as usual.
+The hot-key list is capped at ``max_hot_keys`` rows, so broadcasting it is
+always safe; keys beyond the cap are still joined exactly, just without
+salting (adaptive execution's skew handling then covers them).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_ROWS = 2_000_000
+BUCKETS = 64
+MAX_HOT_KEYS = 1_000
+
+_SALT = "_salt"
+_HOT = "_hot"
+
+
+def hot_keys(
+    key_counts: DataFrame,
+    keys: list[str],
+    count_col: str,
+    hot_rows: int = HOT_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """At most ``max_hot_keys`` keys whose ``count_col`` reaches ``hot_rows``, largest first."""
+    return (
+        key_counts.where(F.col(count_col) >= hot_rows)
+        .orderBy(F.col(count_col).desc())
+        .limit(max_hot_keys)
+        .select(*keys)
+    )
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
+    buckets: int = BUCKETS,
+    hot_rows: int = HOT_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Equi-join ``big`` to ``small`` on ``keys`` with hot keys of ``big`` salted.
+
+    ``how`` is one of ``inner``, ``left``, ``left_semi`` or ``left_anti`` (the
+    joins that keep ``big`` on the left). ``hot`` may be given when the caller
+    already knows per-key sizes; otherwise they are counted from ``big`` with a
+    partially aggregated count. Null keys never match, as in any equi-join.
+    """
+    if hot is None:
+        counts = big.where(_keys_not_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        hot = hot_keys(counts, keys, "_rows", hot_rows, max_hot_keys)
+    flagged_hot = F.broadcast(hot.withColumn(_HOT, F.lit(True)))
+
+    big_cols = big.columns
+    b = big.join(flagged_hot, keys, "left")
+    b = b.withColumn(
+        _SALT,
+        F.when(F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.lit(buckets))).otherwise(F.lit(0)),
+    ).drop(_HOT)
+
+    s = small.join(flagged_hot, keys, "left")
+    s = s.withColumn(
+        _SALT,
+        F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+    ).drop(_HOT)
+
+    joined = b.join(s, keys + [_SALT], how).drop(_SALT)
+    if how in ("left_semi", "left_anti"):
+        return joined.select(*big_cols)
+    return joined
+
+
+def _keys_not_null(keys: list[str]):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
