@@ -225,3 +225,59 @@ def archive_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     target = new_run_dir(spark, "archive_to_parquet")
     convert_to_parquet(cell_rows(spark, root), site_rows(spark, root), target)
     return read_parquet_archive(spark, target)
+
+
+# Reference SQL for the export, the conversion and the rebuild.
+ENRICHED_CELLS_EXPORT_SQL = """
+WITH listed AS (SELECT DISTINCT year, month, day, site_id FROM site_rows WHERE site_id IS NOT NULL),
+ k AS (SELECT year, month, day, site_id,
+         count(*) FILTER (WHERE feed = 'gsm') AS site_2g_cnt, count(*) FILTER (WHERE feed = 'umts') AS site_3g_cnt,
+         count(*) FILTER (WHERE feed = 'lte') AS site_4g_cnt,
+         count(*) FILTER (WHERE feed = 'gsm' AND frequency_band = 900) AS frequency_band_G900,
+         count(*) FILTER (WHERE feed = 'gsm' AND frequency_band = 1800) AS frequency_band_G1800,
+         count(*) FILTER (WHERE feed = 'umts' AND frequency_band = 900) AS frequency_band_U900,
+         count(*) FILTER (WHERE feed = 'umts' AND frequency_band = 2100) AS frequency_band_U2100,
+         count(*) FILTER (WHERE feed = 'lte' AND frequency_band = 700) AS frequency_band_L700,
+         count(*) FILTER (WHERE feed = 'lte' AND frequency_band = 800) AS frequency_band_L800,
+         count(*) FILTER (WHERE feed = 'lte' AND frequency_band = 1800) AS frequency_band_L1800,
+         count(*) FILTER (WHERE feed = 'lte' AND frequency_band = 2100) AS frequency_band_L2100,
+         count(*) FILTER (WHERE feed = 'lte' AND frequency_band = 2600) AS frequency_band_L2600
+       FROM cell_rows WHERE site_id IS NOT NULL GROUP BY year, month, day, site_id)
+SELECT c.feed, c.cell_identity, c.frequency_band, c.site_id, k.site_2g_cnt, k.site_3g_cnt, k.site_4g_cnt,
+       k.frequency_band_G900, k.frequency_band_G1800, k.frequency_band_U900, k.frequency_band_U2100,
+       k.frequency_band_L700, k.frequency_band_L800, k.frequency_band_L1800, k.frequency_band_L2100,
+       k.frequency_band_L2600, c.year, c.month, c.day
+FROM cell_rows c
+JOIN listed l ON l.site_id = c.site_id AND l.year = c.year AND l.month = c.month AND l.day = c.day
+JOIN k ON k.site_id = c.site_id AND k.year = c.year AND k.month = c.month AND k.day = c.day
+"""
+
+ARCHIVE_TO_PARQUET_SQL = """
+SELECT feed, year, month, day, file_name, row_year, row_month, row_day, cell_identity, frequency_band, site_id
+FROM cell_rows
+UNION ALL
+SELECT 'site', year, month, day, file_name, row_year, row_month, row_day, CAST(NULL AS VARCHAR),
+       CAST(NULL AS INTEGER), site_id
+FROM site_rows
+"""
+
+FULL_REBUILD_SQL = """
+WITH inp AS (
+  SELECT DISTINCT
+    TRY_CAST(regexp_extract(path, '^[^/]+/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/[^/]+$', 1) AS INTEGER) AS y,
+    TRY_CAST(regexp_extract(path, '^[^/]+/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/[^/]+$', 2) AS INTEGER) AS m,
+    TRY_CAST(regexp_extract(path, '^[^/]+/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/[^/]+$', 3) AS INTEGER) AS d
+  FROM archive_files WHERE split_part(path, '/', 1) IN ('gsm', 'umts', 'lte') AND size_bytes > 0
+    AND regexp_extract(path, '([^/]+)$', 1) LIKE '%.csv'
+    AND NOT starts_with(regexp_extract(path, '([^/]+)$', 1), '_')
+    AND NOT starts_with(regexp_extract(path, '([^/]+)$', 1), '.')),
+ r AS (
+  SELECT CAST(coalesce(s.site_id, 0) AS INT) AS site_id,
+         count(c.feed) FILTER (WHERE c.feed = 'gsm') AS site_2g_cnt,
+         count(c.feed) FILTER (WHERE c.feed = 'umts') AS site_3g_cnt,
+         count(c.feed) FILTER (WHERE c.feed = 'lte') AS site_4g_cnt, s.year, s.month, s.day
+  FROM site_rows s LEFT JOIN cell_rows c
+    ON s.site_id = c.site_id AND s.year = c.year AND s.month = c.month AND s.day = c.day
+  GROUP BY s.site_id, s.year, s.month, s.day)
+SELECT r.* FROM r WHERE (year, month, day) IN (SELECT y, m, d FROM inp WHERE y IS NOT NULL)
+"""

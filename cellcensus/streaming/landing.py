@@ -333,3 +333,47 @@ def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def counts_for(cells: DataFrame, sites: DataFrame) -> DataFrame:
     return counts.site_technology_counts(cells, sites)
+
+
+# Reference SQL for the streams' final content over the whole landing table.
+STREAM_ARRIVAL_LOG_SQL = """
+WITH d AS (SELECT path, arrived_at, count(*) AS lines FROM landing_lines GROUP BY path, arrived_at),
+ p AS (SELECT *, regexp_matches(path, '^[^/]+/year=[0-9]+/month=[0-9]+/day=[0-9]+/[^/]+$') AS ok FROM d)
+SELECT path, arrived_at, split_part(path, '/', 1) AS feed,
+  CASE WHEN ok THEN TRY_CAST(regexp_extract(path, '^[^/]+/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/', 1) AS INTEGER) END AS year,
+  CASE WHEN ok THEN TRY_CAST(regexp_extract(path, '^[^/]+/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/', 2) AS INTEGER) END AS month,
+  CASE WHEN ok THEN TRY_CAST(regexp_extract(path, '^[^/]+/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/', 3) AS INTEGER) END AS day,
+  lines, CAST(row_number() OVER (PARTITION BY path ORDER BY arrived_at) AS INTEGER) AS delivery_no
+FROM p
+"""
+
+LATE_FILE_ALERTS_SQL = """
+WITH d AS (SELECT DISTINCT path, arrived_at FROM landing_lines
+           WHERE regexp_matches(path, '^[^/]+/year=[0-9]+/month=[0-9]+/day=[0-9]+/[^/]+$')),
+ p AS (SELECT path, arrived_at,
+   CAST(regexp_extract(path, '^[^/]+/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/', 1) AS INTEGER) AS year,
+   CAST(regexp_extract(path, '^[^/]+/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/', 2) AS INTEGER) AS month,
+   CAST(regexp_extract(path, '^[^/]+/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/', 3) AS INTEGER) AS day FROM d)
+SELECT path, arrived_at, year, month, day,
+  (epoch_us(arrived_at) - epoch_us(make_timestamptz(year, month, day, 0, 0, 0, 'UTC') + INTERVAL 1 DAY))
+    / 3600000000.0 AS hours_late
+FROM p
+WHERE (epoch_us(arrived_at) - epoch_us(make_timestamptz(year, month, day, 0, 0, 0, 'UTC') + INTERVAL 1 DAY))
+    / 3600000000.0 > 24
+"""
+
+HOURLY_ARRIVAL_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, arrived_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, arrived_at) + INTERVAL 1 HOUR AS window_end,
+       split_part(path, '/', 1) AS feed, count(DISTINCT (path, arrived_at)) AS deliveries, count(*) AS lines
+FROM landing_lines GROUP BY ALL
+"""
+
+STREAM_BAD_LINE_MONITOR_SQL = landing_jobs._LABELS + """
+SELECT path, arrived_at, count(*) FILTER (WHERE status = 'ok') AS good,
+       count(*) FILTER (WHERE status IN ('wrong_width', 'bad_value')) AS bad,
+       count(*) FILTER (WHERE status = 'empty') AS empty_lines
+FROM labelled WHERE line_no <> 1 GROUP BY path, arrived_at
+"""
+
+STREAM_LANDING_INGEST_SQL = landing_jobs.LANDING_INGEST_SQL
