@@ -42,10 +42,15 @@ def day_in(days: Iterable[date | tuple[int, int, int]]) -> Column:
     becomes a partition filter (or a pushed row-group filter) on the scan.
     """
     codes = sorted({_day_code(d) for d in days})
-    code = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
     if not codes:
         return F.lit(False)
-    return code.isin(codes)
+    code = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
+    # Plain column IN lists (a superset of the days) reach the scan as pushed
+    # filters or partition filters; the exact day code then removes the rest.
+    years = sorted({c // 10000 for c in codes})
+    months = sorted({c // 100 % 100 for c in codes})
+    dom = sorted({c % 100 for c in codes})
+    return F.col("year").isin(years) & F.col("month").isin(months) & F.col("day").isin(dom) & code.isin(codes)
 
 
 def _day_code(d: date | tuple[int, int, int]) -> int:
@@ -61,10 +66,20 @@ def identity_key(col: str = "cell_identity") -> Column:
     Case is kept. Identities are delivered with stray leading or trailing blanks,
     which would otherwise split one cell into several.
     """
-    trimmed = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
+    trimmed = trim_blank(col)
     return F.when(trimmed != "", trimmed)
 
 
+# White-space characters removed around identities: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+BLANKS = " \t\n\r\f\u000b"
+
+
+def trim_blank(col: str = "cell_identity") -> Column:
+    """A string with surrounding white space removed (a character-set trim, no regular expression)."""
+    return F.trim(F.col(col), F.lit(BLANKS))
+
+
 def band_label(feed: str = "feed", band: str = "frequency_band") -> Column:
     """``gsm, 900`` -> ``frequency_band_G900``; null for other feeds or a null band.
 

@@ -20,7 +20,7 @@ def line_fields(cleaned: Column) -> Column:
 
 
 def _trim_spaces(text: Column) -> Column:
-    return F.regexp_replace(text, "^ +| +$", "")
+    return F.trim(text)
 
 
 def is_int_text(field: Column) -> Column:

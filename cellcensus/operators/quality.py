@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcensus.functions.columns import day_date, identity_key, in_catalog
+from cellcensus.functions.columns import day_date, identity_key, in_catalog, trim_blank
 from cellcensus.model import CELL_FEEDS, CELL_ROW_COLUMNS, DAY, KEY, ROW_DAY, SITE_FEED
 from cellcensus.operators.counts import listed_sites
 from cellcensus.operators.joins import salted_join
@@ -94,7 +94,7 @@ def duplicate_site_rows(sites: DataFrame) -> DataFrame:
 
 def identity_whitespace_variants(cells: DataFrame) -> DataFrame:
     """Identities delivered in several white-space variants within a feed."""
-    trimmed = F.regexp_replace(F.col("cell_identity"), r"^\s+|\s+$", "")
+    trimmed = trim_blank("cell_identity")
     forms = (
         cells.where(F.col("cell_identity").isNotNull())
         .groupBy("feed", trimmed.alias("_ident"), "cell_identity")

@@ -131,6 +131,26 @@ def refresh_results(
     return report
 
 
+def run_daily(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    mode: str = "missing",
+    force_days: list[date] | None = None,
+) -> RefreshReport:
+    """The daily job on a delivered CSV archive: list both roots, compute what is due, write it.
+
+    ``mode`` is ``missing`` (the days each result lacks), ``all`` (every input
+    day) or ``force`` (``force_days`` even if already written).
+    """
+    from cellcensus.sources.csv_archive import read_cells, read_sites
+
+    return refresh_results(
+        spark, read_cells(spark, input_root), read_sites(spark, input_root), output_root,
+        input_listing=list_files(spark, input_root), mode=mode, force_days=force_days,
+    )
+
+
 def read_result(spark: SparkSession, output_root: str, result: str) -> DataFrame:
     """A stored result, in its column order; empty when nothing was written yet."""
     return read_days(spark, f"{output_root.rstrip('/')}/{result}", RESULT_SCHEMAS[result])
