@@ -106,3 +106,20 @@ def site_technology_counts_dedup(spark: SparkSession, root: str) -> DataFrame:
 def site_counts_by_row_date(spark: SparkSession, root: str) -> DataFrame:
     """Technology counts keyed by each row's own date instead of its folder's day."""
     return counts.site_counts_by_row_date(cell_rows(spark, root), site_rows(spark, root))
+
+
+BAND_LABEL_COUNTS_SQL = """
+SELECT year, month, day, site_id,
+       'frequency_band_' || CASE feed WHEN 'gsm' THEN 'G' WHEN 'umts' THEN 'U' WHEN 'lte' THEN 'L' END
+         || CAST(frequency_band AS VARCHAR) AS band_label,
+       count(*) AS count
+FROM cell_rows WHERE site_id IS NOT NULL GROUP BY ALL
+"""
+
+
+def band_label_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form cell rows per site, day and band label, off-catalog labels included (null label
+    for other feeds or a null band)."""
+    return counts.band_label_counts(cell_rows(spark, root)).select(
+        "year", "month", "day", "site_id", "band_label", "count"
+    )

@@ -175,3 +175,17 @@ def schema_contract_check(spark: SparkSession, root: str) -> DataFrame:
 def header_mismatch_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed deliveries whose header is not the one expected for their feed."""
     return ops.header_mismatches(landing_lines(spark, root))
+
+
+LANDING_FILE_COUNTS_SQL = _LABELS + "," + _LATEST + """
+SELECT path, arrived_at, count(*) FILTER (WHERE status = 'ok') AS good,
+       count(*) FILTER (WHERE status IN ('wrong_width', 'bad_value')) AS bad,
+       count(*) FILTER (WHERE status = 'empty') AS empty_lines
+FROM parts WHERE in_layout AND feed IN ('gsm', 'umts', 'lte', 'nr') AND line_no <> 1
+GROUP BY path, arrived_at
+"""
+
+
+def landing_file_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Good, bad and empty lines per landed cell file (latest delivery), as counted by the ingest."""
+    return ops.per_delivery_counts(cell_lines(landing_lines(spark, root)))

@@ -257,3 +257,17 @@ def content_delta(spark: SparkSession, root: str) -> DataFrame:
 def day_snapshot_scan(spark: SparkSession, root: str, feed: str = "umts", days=None) -> DataFrame:
     """One feed's cell rows for given days; only those days are read."""
     return ops.day_snapshot_scan(cell_rows(spark, root), feed, days if days is not None else DEFAULT_SCAN_DAYS)
+
+
+WRONG_DAY_REPORT_SQL = """
+SELECT year, month, day,
+       count(*) FILTER (WHERE row_year = year AND row_month = month AND row_day = day) AS kept_rows,
+       count(*) FILTER (WHERE NOT coalesce(row_year = year AND row_month = month AND row_day = day, false))
+         AS dropped_rows
+FROM cell_rows GROUP BY year, month, day
+"""
+
+
+def wrong_day_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per path day, cell rows kept and dropped by ``drop_wrong_day_rows``."""
+    return ops.wrong_day_report(cell_rows(spark, root))

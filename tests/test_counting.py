@@ -106,3 +106,17 @@ def test_band_counts_never_exceed_technology_counts(spark, sf001):
         " + frequency_band_L2600 > site_4g_cnt"
     )
     assert bad.count() == 0
+
+
+def test_band_label_counts_match_reference_sql(spark, sf001, duck):
+    got = counting.band_label_counts(spark, sf001)
+    assert normalise(rows_of(got)) == normalise(duck_rows(duck, counting.BAND_LABEL_COUNTS_SQL))
+
+
+def test_band_labels_are_not_limited_to_the_catalog(spark):
+    from cellcensus.functions.columns import band_label
+
+    df = spark.createDataFrame([("gsm", 100), ("lte", 400), ("umts", 5200), ("nr", 700), ("lte", None)],
+                               "feed string, frequency_band int")
+    assert [r[0] for r in df.select(band_label()).collect()] == [
+        "frequency_band_G100", "frequency_band_L400", "frequency_band_U5200", None, None]

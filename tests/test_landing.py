@@ -70,3 +70,8 @@ def test_ingest_is_idempotent_and_redelivery_replaces(spark, tmp_path):
     assert sorted(r.cell_identity for r in landing.read_cell_archive(spark, arch).collect()) == ["A", "B", "D"]
     landing.ingest_cells(second, arch, quar)
     assert sorted(r.cell_identity for r in landing.read_cell_archive(spark, arch).collect()) == ["C", "D"]
+
+
+def test_file_counts_match_reference_sql(spark, sf001, duck):
+    got = landing.landing_file_counts(spark, sf001)
+    assert normalise(rows_of(got)) == normalise(duck_rows(duck, landing.LANDING_FILE_COUNTS_SQL))

@@ -80,3 +80,13 @@ def test_quantiles_within_one_percent_of_rank(spark, sf001, duck):
             hi = sum(1 for x in values if x <= v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (k, q, v)
+
+
+EXTRA = [
+    ("wrong_day_report", quality.wrong_day_report, quality.WRONG_DAY_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,query,sql", EXTRA, ids=[c[0] for c in EXTRA])
+def test_extra_matches_reference_sql(spark, sf001, duck, name, query, sql):
+    assert normalise(rows_of(query(spark, sf001))) == normalise(duck_rows(duck, sql))
