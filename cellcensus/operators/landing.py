@@ -64,17 +64,33 @@ def label_lines(lines: DataFrame) -> DataFrame:
 def latest_deliveries(lines: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Only the lines of each path's latest delivery; earlier deliveries are superseded.
 
-    The per-path latest arrival is a small aggregate; it is joined back to the
-    lines with large deliveries salted, so one huge file does not become one task.
+    Deliveries (one row each, with their line count) are aggregated once; the
+    latest per path and the hot deliveries both come from that small table, and
+    the lines are joined to it with large deliveries salted, so one huge file
+    does not become one task.
     """
-    latest = lines.groupBy("path").agg(F.max("arrived_at").alias("arrived_at"))
-    counts = lines.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("_rows"))
     from cellcensus.operators.joins import HOT_ROWS, hot_keys
 
-    hot = hot_keys(counts, DELIVERY, "_rows", hot_rows or HOT_ROWS)
+    deliveries = lines.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("_rows"))
+    latest = deliveries.groupBy("path").agg(F.max("arrived_at").alias("arrived_at"))
+    hot = hot_keys(deliveries, DELIVERY, "_rows", hot_rows or HOT_ROWS)
     return salted_join(lines, latest, DELIVERY, "left_semi", hot=hot)
 
 
+def landed_lines(lines: DataFrame) -> DataFrame:
+    """Labelled lines of every path's latest delivery in the day layout, headers excluded."""
+    labelled = label_lines(latest_deliveries(lines))
+    return labelled.where(F.col("in_layout") & (F.col("line_no") != 1))
+
+
+def cell_part(landed: DataFrame) -> DataFrame:
+    return landed.where(F.col("feed").isin(LANDING_CELL_FEEDS))
+
+
+def site_part(landed: DataFrame) -> DataFrame:
+    return landed.where(F.col("feed") == SITE_FEED)
+
+
 def schema_contract_check(lines: DataFrame) -> DataFrame:
     """One label per landed line, every delivery included."""
     return label_lines(lines).select("path", "line_no", "arrived_at", "status", "field_count")
@@ -89,16 +105,12 @@ def header_mismatches(lines: DataFrame) -> DataFrame:
 
 def cell_lines(lines: DataFrame) -> DataFrame:
     """Labelled lines of the latest delivery of cell-feed paths in the day layout, headers excluded."""
-    labelled = label_lines(latest_deliveries(lines))
-    return labelled.where(
-        F.col("in_layout") & F.col("feed").isin(LANDING_CELL_FEEDS) & (F.col("line_no") != 1)
-    )
+    return cell_part(landed_lines(lines))
 
 
 def site_lines(lines: DataFrame) -> DataFrame:
     """Labelled lines of the latest delivery of ``site/`` paths in the day layout, headers excluded."""
-    labelled = label_lines(latest_deliveries(lines))
-    return labelled.where(F.col("in_layout") & (F.col("feed") == SITE_FEED) & (F.col("line_no") != 1))
+    return site_part(landed_lines(lines))
 
 
 CELL_OUTPUT = ["feed", "year", "month", "day", "file_name", "line_no", "row_year", "row_month", "row_day",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,18 +114,25 @@ def ingest_cells(lines: DataFrame, archive_root: str, quarantine_root: str) -> I
     only the files being ingested, so other files of the same day are kept and a
     redelivered file replaces its earlier rows. Re-running is idempotent.
     """
-    labelled = cell_lines(lines)
-    write_days(ops.typed_cells(labelled), archive_root, fmt="parquet", partition_by=CELL_PARTITIONS)
-    write_days(ops.quarantined(labelled), quarantine_root, fmt="parquet", partition_by=CELL_PARTITIONS)
-    return IngestResult(archive_root, quarantine_root, ops.per_delivery_counts(labelled))
+    labelled = cell_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_days(ops.typed_cells(labelled), archive_root, fmt="parquet", partition_by=CELL_PARTITIONS)
+        write_days(ops.quarantined(labelled), quarantine_root, fmt="parquet", partition_by=CELL_PARTITIONS)
+    finally:
+        labelled.unpersist()
+    return IngestResult(archive_root, quarantine_root, ops.per_delivery_counts(cell_lines(lines)))
 
 
 def ingest_sites(lines: DataFrame, archive_root: str, quarantine_root: str) -> IngestResult:
     """As ``ingest_cells`` for landed site files, into the typed site archive."""
-    labelled = ops.site_lines(lines)
-    write_days(ops.typed_sites(labelled), archive_root, fmt="parquet", partition_by=SITE_PARTITIONS)
-    write_days(ops.quarantined(labelled).drop("feed"), quarantine_root, fmt="parquet", partition_by=SITE_PARTITIONS)
-    return IngestResult(archive_root, quarantine_root, ops.per_delivery_counts(labelled))
+    labelled = ops.site_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_days(ops.typed_sites(labelled), archive_root, fmt="parquet", partition_by=SITE_PARTITIONS)
+        write_days(ops.quarantined(labelled).drop("feed"), quarantine_root, fmt="parquet",
+                   partition_by=SITE_PARTITIONS)
+    finally:
+        labelled.unpersist()
+    return IngestResult(archive_root, quarantine_root, ops.per_delivery_counts(ops.site_lines(lines)))
 
 
 def cell_lines(lines: DataFrame) -> DataFrame:

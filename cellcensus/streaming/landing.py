@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -284,15 +285,19 @@ def refresh_stream(spark: SparkSession, stream: DataFrame, base_cells: DataFrame
     cells_root, sites_root = f"{work}/cells", f"{work}/sites"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cell_labels = ops.cell_lines(batch)
-        site_labels = ops.site_lines(batch)
-        good_cells = ops.typed_cells(cell_labels)
-        good_sites = ops.typed_sites(site_labels)
-        write_days(good_cells, cells_root, fmt="parquet", partition_by=landing_jobs.CELL_PARTITIONS)
-        write_days(good_sites, sites_root, fmt="parquet", partition_by=landing_jobs.SITE_PARTITIONS)
-        touched_df = good_cells.select(*DAY).union(good_sites.select(*DAY)).distinct()
-        write_batch(touched_df, f"{work}/touched", batch_id)
-        touched = [date(r.year, r.month, r.day) for r in touched_df.collect()]
+        landed = ops.landed_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good_cells = ops.typed_cells(ops.cell_part(landed))
+            good_sites = ops.typed_sites(ops.site_part(landed))
+            write_days(good_cells, cells_root, fmt="parquet", partition_by=landing_jobs.CELL_PARTITIONS)
+            write_days(good_sites, sites_root, fmt="parquet", partition_by=landing_jobs.SITE_PARTITIONS)
+            good = ops.cell_part(landed).unionByName(ops.site_part(landed)).where(F.col("status") == "ok")
+            touched = sorted(date(r.year, r.month, r.day) for r in good.select(*DAY).distinct().collect())
+        finally:
+            landed.unpersist()
+        # One row per touched day: a small list that is recorded and then recomputed.
+        days_df = spark.createDataFrame([(d.year, d.month, d.day) for d in touched], TOUCHED_SCHEMA)
+        write_batch(days_df, f"{work}/touched", batch_id)
         if touched:
             recompute_days(spark, touched, base_cells, base_sites, cells_root, sites_root, output_root)
 
