@@ -19,20 +19,31 @@ from cellcensus.functions.columns import identity_key
 from cellcensus.sources.workspace import cut_lineage
 
 
-def cell_site_edges(cells: DataFrame) -> DataFrame:
-    """Distinct ``(cell, site_id)`` links for cells that were on at least two sites."""
-    edges = (
+def all_cell_site_edges(cells: DataFrame) -> DataFrame:
+    """Distinct ``(feed, cell_identity, site_id)`` links, null and blank identities and null sites left out."""
+    return (
         cells.select(F.col("feed"), identity_key().alias("cell_identity"), "site_id")
         .where(F.col("cell_identity").isNotNull() & F.col("site_id").isNotNull())
         .distinct()
     )
-    multi = edges.groupBy("feed", "cell_identity").agg(F.count(F.lit(1)).alias("_sites")).where("_sites >= 2")
-    return edges.join(multi.select("feed", "cell_identity"), ["feed", "cell_identity"], "left_semi")
+
+
+def multi_site_edges(edges: DataFrame) -> DataFrame:
+    """Only the links of cells that were on at least two sites (the others link nothing)."""
+    spread = edges.groupBy("feed", "cell_identity").agg(
+        F.min("site_id").alias("_lo"), F.max("site_id").alias("_hi")
+    ).where(F.col("_lo") < F.col("_hi"))
+    return edges.join(spread.select("feed", "cell_identity"), ["feed", "cell_identity"], "left_semi")
+
+
+def cell_site_edges(cells: DataFrame) -> DataFrame:
+    """Distinct ``(cell, site_id)`` links for cells that were on at least two sites."""
+    return multi_site_edges(all_cell_site_edges(cells))
 
 
 def site_components(cells: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``site_id, component_id, sites`` for every site in a linked group of two or more sites."""
-    edges = cut_lineage(cell_site_edges(cells))
+    edges = cut_lineage(multi_site_edges(cut_lineage(all_cell_site_edges(cells))))
     labels = cut_lineage(edges.select("site_id").distinct().withColumn("label", F.col("site_id")))
     for _ in range(max_rounds):
         cell_label = edges.join(labels, "site_id").groupBy("feed", "cell_identity").agg(

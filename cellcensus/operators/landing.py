@@ -40,12 +40,10 @@ def _all_valid(positions: list[int]):
 
 
 def label_lines(lines: DataFrame) -> DataFrame:
-    """Lines with path parts, cleaned text, split fields, ``status`` and ``field_count`` added."""
+    """Lines with cleaned text, split fields, ``status`` and ``field_count`` added."""
     is_site = F.col("path").startswith(f"{SITE_FEED}/")
-    df = lines.select(
-        "path", "line_no", "line", "arrived_at", *parse_path("path"),
-        clean_line().alias("clean"),
-    ).withColumn("_fields", line_fields(F.col("clean"))).withColumn("_site", is_site)
+    df = lines.withColumn("clean", clean_line()) \
+        .withColumn("_fields", line_fields(F.col("clean"))).withColumn("_site", is_site)
     width = F.size("_fields")
     expected = F.when(F.col("_site"), F.lit(4)).otherwise(F.lit(6))
     valid = F.when(F.col("_site"), _all_valid(SITE_NUMERIC)).otherwise(_all_valid(CELL_NUMERIC))
@@ -61,25 +59,29 @@ def label_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_deliveries(lines: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def latest_deliveries(lines: DataFrame, hot_rows: int | None = None, path_parts: bool = False) -> DataFrame:
     """Only the lines of each path's latest delivery; earlier deliveries are superseded.
 
     Deliveries (one row each, with their line count) are aggregated once; the
     latest per path and the hot deliveries both come from that small table, and
     the lines are joined to it with large deliveries salted, so one huge file
-    does not become one task.
+    does not become one task. With ``path_parts`` the path is parsed once per
+    delivery and its parts (feed, day, file name, layout flag) ride along the join.
     """
     from cellcensus.operators.joins import HOT_ROWS, hot_keys
 
     deliveries = lines.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("_rows"))
     latest = deliveries.groupBy("path").agg(F.max("arrived_at").alias("arrived_at"))
     hot = hot_keys(deliveries, DELIVERY, "_rows", hot_rows or HOT_ROWS)
-    return salted_join(lines, latest, DELIVERY, "left_semi", hot=hot)
+    if not path_parts:
+        return salted_join(lines, latest, DELIVERY, "left_semi", hot=hot)
+    parts = latest.select(*DELIVERY, *parse_path("path")).drop("month_text", "day_text")
+    return salted_join(lines, parts, DELIVERY, "inner", hot=hot)
 
 
 def landed_lines(lines: DataFrame) -> DataFrame:
     """Labelled lines of every path's latest delivery in the day layout, headers excluded."""
-    labelled = label_lines(latest_deliveries(lines))
+    labelled = label_lines(latest_deliveries(lines, path_parts=True))
     return labelled.where(F.col("in_layout") & (F.col("line_no") != 1))
 
 

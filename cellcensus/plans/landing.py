@@ -168,7 +168,8 @@ def check_schema_contract(lines: DataFrame, quarantine_root: str) -> DataFrame:
     """Label every landed line and write the bad ones (with their reason) to ``quarantine_root``."""
     labelled = ops.label_lines(lines)
     bad = labelled.where(F.col("status").isin("empty", "wrong_width", "bad_value")).select(
-        "feed", "path", "line_no", "line", "arrived_at", F.col("status").alias("reason")
+        F.split("path", "/", 2).getItem(0).alias("feed"), "path", "line_no", "line", "arrived_at",
+        F.col("status").alias("reason"),
     )
     bad.write.mode("overwrite").partitionBy("feed").parquet(quarantine_root)
     return labelled.select("path", "line_no", "arrived_at", "status", "field_count")
