@@ -110,13 +110,14 @@ def identity_whitespace_variants(cells: DataFrame) -> DataFrame:
 
 def cross_feed_identity_conflicts(cells: DataFrame) -> DataFrame:
     """Identities (trimmed) seen in two or more feeds on the same day, with the sorted feeds."""
-    pairs = cells.select(*DAY, identity_key().alias("cell_identity"), "feed") \
-        .where(F.col("cell_identity").isNotNull()).distinct()
+    # The set of feeds per identity holds at most one entry per feed, so the
+    # aggregation state stays tiny and is combined map-side before the shuffle.
+    keyed = cells.select(*DAY, identity_key().alias("cell_identity"), "feed").where(F.col("cell_identity").isNotNull())
     return (
-        pairs.groupBy(*DAY, "cell_identity")
-        .agg(F.count(F.lit(1)).alias("_feeds"), F.sort_array(F.collect_list("feed")).alias("feeds"))
-        .where(F.col("_feeds") >= 2)
-        .select(*DAY, "cell_identity", "feeds")
+        keyed.groupBy(*DAY, "cell_identity")
+        .agg(F.collect_set("feed").alias("_feeds"))
+        .where(F.size("_feeds") >= 2)
+        .select(*DAY, "cell_identity", F.sort_array("_feeds").alias("feeds"))
     )
 
 
@@ -139,19 +140,22 @@ def snapshot_quality_report(cells: DataFrame, sites: DataFrame) -> DataFrame:
     per-day metrics are joined (one row per day each) and unpivoted.
     """
     known = F.col("feed").isin(CELL_FEEDS)
-    cell_day = cells.groupBy(*DAY).agg(
-        F.count_if(known & (F.col("frequency_band").isNull() | ~in_catalog())).alias("off_catalog_bands"),
-        F.count_if(~known | F.col("feed").isNull()).alias("unknown_technology"),
-        F.count_if(~right_day(cells)).alias("_cell_wrong_day"),
-    )
+    # One pass over the cells per (day, site): row-level checks are summed per
+    # site first and rolled up to the day after the join with the site listing.
     per_key = cells.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_if(known).alias("_counted")
+        F.count(F.lit(1)).alias("_rows"), F.count_if(known).alias("_counted"),
+        F.count_if(known & (F.col("frequency_band").isNull() | ~in_catalog())).alias("_off"),
+        F.count_if(~known | F.col("feed").isNull()).alias("_unknown"),
+        F.count_if(~right_day(cells)).alias("_wrong"),
     )
     listed = listed_sites(sites).withColumn("_listed", F.lit(True))
     with_listing = per_key.join(listed, KEY, "full")
     orphan = with_listing.groupBy(*DAY).agg(
         F.sum(F.when(F.col("_listed").isNull(), F.col("_rows")).otherwise(0)).alias("orphan_cells"),
         F.count_if(F.col("_listed") & (F.coalesce(F.col("_counted"), F.lit(0)) == 0)).alias("empty_sites"),
+        F.sum("_off").alias("off_catalog_bands"),
+        F.sum("_unknown").alias("unknown_technology"),
+        F.sum("_wrong").alias("_cell_wrong_day"),
     )
     dup_cells = (
         cells.groupBy(*DAY, "feed", "cell_identity").agg(F.count(F.lit(1)).alias("_n"))
@@ -168,7 +172,7 @@ def snapshot_quality_report(cells: DataFrame, sites: DataFrame) -> DataFrame:
             F.sum("_wrong").alias("_site_wrong_day"),
         )
     )
-    metrics = reduce(lambda a, b: a.join(b, DAY, "full"), [cell_day, orphan, dup_cells, site_day])
+    metrics = reduce(lambda a, b: a.join(b, DAY, "full"), [orphan, dup_cells, site_day])
     filled = metrics.select(
         *DAY,
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in QUALITY_CHECKS if c != "wrong_day_rows"],

@@ -14,7 +14,7 @@ that has landed, then stop) and return the final content of its output.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -222,6 +222,7 @@ def hourly_report(spark: SparkSession, sink: str, source_batch: DataFrame, water
     emitted = spark.read.schema(schema).parquet(sink)
     tail = (
         source_batch.withColumn("feed", F.split("path", "/", 2).getItem(0))
+        .where(F.col("arrived_at") >= F.lit(mark - timedelta(hours=1)))
         .withColumn("window", F.window("arrived_at", "1 hour"))
         .where(F.col("window.end") > F.lit(mark))
         .groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
