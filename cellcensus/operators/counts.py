@@ -199,3 +199,28 @@ def band_label_counts(cells: DataFrame) -> DataFrame:
         .groupBy(*KEY, "band_label")
         .count()
     )
+
+
+def stamp_day(df: DataFrame, d) -> DataFrame:
+    """Add or replace ``year, month, day`` with the constant day ``d`` (a ``datetime.date``)."""
+    return df.withColumns({
+        "year": F.lit(d.year).cast("int"), "month": F.lit(d.month).cast("int"), "day": F.lit(d.day).cast("int"),
+    })
+
+
+def category_counts(parents: DataFrame, children: DataFrame, category: Column, keys: list[str] = KEY) -> DataFrame:
+    """Long form: joined rows per parent key and category (a parent without children gives one row
+    with a null category and count 1, as a left join followed by a count does)."""
+    return parents.join(children.withColumn("_category", category), keys, "left") \
+        .groupBy(*keys, "_category").count().withColumnRenamed("_category", "category")
+
+
+def pivot_fixed(long: DataFrame, keys: list[str], values: list[str], category: str = "category",
+                count: str = "count") -> DataFrame:
+    """Sum long-form counts into one column per listed category value, zero-filled.
+
+    Categories not in ``values`` vanish but their key still gets a row. The value
+    list is given, so Spark never has to scan the data to discover the columns.
+    """
+    pivoted = long.groupBy(*keys).pivot(category, values).agg(F.sum(count))
+    return pivoted.select(*keys, *[F.coalesce(F.col(v), F.lit(0)).cast("long").alias(v) for v in values])

@@ -120,3 +120,25 @@ def test_band_labels_are_not_limited_to_the_catalog(spark):
                                "feed string, frequency_band int")
     assert [r[0] for r in df.select(band_label()).collect()] == [
         "frequency_band_G100", "frequency_band_L400", "frequency_band_U5200", None, None]
+
+
+def test_pivot_of_long_counts_equals_conditional_counts(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cellcensus.model import KEY
+    from cellcensus.sources.tables import cell_rows, site_rows
+
+    cells, sites = cell_rows(spark, sf001), site_rows(spark, sf001)
+    long = counts.category_counts(sites.select(*KEY), cells.select(*KEY, "feed"), F.col("feed"))
+    pivoted = counts.pivot_fixed(long, KEY, ["gsm", "umts", "lte"])
+    renamed = pivoted.select(F.coalesce("site_id", F.lit(0)).alias("site_id"), F.col("gsm").alias("site_2g_cnt"),
+                             F.col("umts").alias("site_3g_cnt"), F.col("lte").alias("site_4g_cnt"),
+                             "year", "month", "day")
+    assert rows_of(renamed) == rows_of(counts.site_technology_counts(cells, sites))
+
+
+def test_stamp_day(spark):
+    import datetime
+
+    df = spark.createDataFrame([(1, 2024, 1, 1)], "site_id int, year int, month int, day int")
+    assert [tuple(r) for r in counts.stamp_day(df, datetime.date(2019, 10, 1)).collect()] == [(1, 2019, 10, 1)]
