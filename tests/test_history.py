@@ -97,3 +97,17 @@ def test_components_chain_and_odd_rows(spark):
     got = sorted(tuple(r) for r in graph.site_components(cells).collect())
     assert got == [(3, 3, 3), (5, 3, 3), (9, 3, 3), (20, 20, 2), (21, 20, 2)]
     assert d.year == 2024
+
+
+def test_components_match_union_find_on_odd_rows(spark):
+    import os
+
+    from cellcensus.functions.columns import identity_key
+    from cellcensus.sources.tables import cell_rows
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    cells = cell_rows(spark, root)
+    edges = [((r[0], r[1]), r[2]) for r in cells.select("feed", identity_key().alias("i"), "site_id")
+             .where("i IS NOT NULL AND site_id IS NOT NULL").distinct().collect()]
+    got = sorted(tuple(r) for r in history.site_rehoming_components(spark, root).collect())
+    assert got == _brute_components(edges)

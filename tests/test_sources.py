@@ -97,3 +97,20 @@ def test_overwrite_replaces_only_written_days(spark, tmp_path):
     write_days(spark.createDataFrame([(1, 9, 9, 9, 2024, 1, 2)], DEVICE_COUNT_SCHEMA), path)
     got = sorted(tuple(r) for r in read_days(spark, path, DEVICE_COUNT_SCHEMA).collect())
     assert got == sorted([(1, 1, 0, 0, 2024, 1, 1), (1, 9, 9, 9, 2024, 1, 2), (1, 1, 0, 0, 2024, 1, 3)])
+
+
+def test_inferred_read_takes_types_from_the_data(spark, tmp_path):
+    from cellcensus.plans.archive_read import read_feed_inferred
+
+    root = str(tmp_path)
+    write_tree(root, {
+        "lte/year=2024/month=2/day=23/a.csv": [CELL_HEADER, "2024;2;23;X;800;5", "2024;2;23;Y;18OO;6"],
+        "gsm/year=2024/month=2/day=23/a.csv": [CELL_HEADER, "2024;2;23;Z;900;5"],
+    })
+    lte = read_feed_inferred(spark, root, "lte")
+    gsm = read_feed_inferred(spark, root, "gsm")
+    assert dict(lte.dtypes)["frequency_band"] == "string"
+    assert dict(gsm.dtypes)["frequency_band"] == "int"
+    assert sorted(tuple(r) for r in gsm.select("feed", "cell_identity", "site_id", "year", "day").collect()) == [
+        ("gsm", "Z", 5, 2024, 23)]
+    assert read_feed_inferred(spark, root, "umts") is None

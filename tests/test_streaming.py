@@ -74,3 +74,26 @@ def test_stream_refresh_matches_batch_counts_of_touched_days(spark, sf001, duck)
     assert normalise(rows_of(got)) == normalise(rows_of(expected.join(keep, ["year", "month", "day"], "left_semi")
                                                         .select(*got.columns)))
     assert counting is not None
+
+
+def test_stream_refresh_restart_with_late_file(spark, tmp_path):
+    # Made-up landed files: the lte file for a day lands first, its site file later.
+    from cellcensus.model import CELL_ROWS_SCHEMA, SITE_ROWS_SCHEMA
+    from cellcensus.plans import jobs
+
+    src, work, out, ckpt = (str(tmp_path / n) for n in ("landing", "work", "out", "ckpt"))
+    base_cells = spark.createDataFrame([], CELL_ROWS_SCHEMA)
+    base_sites = spark.createDataFrame([], SITE_ROWS_SCHEMA)
+    cell_path = "lte/year=2024/month=3/day=18/part-0.csv"
+    site_path = "site/year=2024/month=3/day=18/part-0.csv"
+    _write(spark, [(cell_path, 1, "year;month;day;cell_identity;frequency_band;site_id", T1),
+                   (cell_path, 2, "2024;3;18;A;800;7", T1), (cell_path, 3, "2024;3;18;B;800;7", T1)], src)
+    streams.refresh_stream(spark, streams.landing_stream(spark, src), base_cells, base_sites, work, out, ckpt)
+    assert jobs.read_result(spark, out, "deviceCount").count() == 0
+    _write(spark, [(site_path, 1, "year;month;day;site_id", T2), (site_path, 2, "2024;3;18;7", T2)], src)
+    streams.refresh_stream(spark, streams.landing_stream(spark, src), base_cells, base_sites, work, out, ckpt)
+    assert [tuple(r) for r in jobs.read_result(spark, out, "deviceCount").collect()] == [(7, 0, 0, 2, 2024, 3, 18)]
+    streams.refresh_stream(spark, streams.landing_stream(spark, src), base_cells, base_sites, work, out, ckpt)
+    assert [tuple(r) for r in jobs.read_result(spark, out, "deviceCount").collect()] == [(7, 0, 0, 2, 2024, 3, 18)]
+    bands = [tuple(r) for r in jobs.read_result(spark, out, "frequencyCount").collect()]
+    assert bands == [(7, 0, 0, 0, 0, 0, 2, 0, 0, 0, 2024, 3, 18)]
