@@ -179,9 +179,16 @@ def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return read_result(spark, out, DEVICE_COUNT)
 
 
-def export_enriched_cells(cells: DataFrame, sites: DataFrame, target: str, files_per_day: int = 1) -> None:
+# Bulk outputs spread a day over up to this many tasks and cap the rows in one file.
+SPREAD_PER_DAY = 256
+ROWS_PER_FILE = 5_000_000
+
+
+def export_enriched_cells(cells: DataFrame, sites: DataFrame, target: str,
+                          files_per_day: int = SPREAD_PER_DAY) -> None:
     """Write every cell row on a listed site with its site's counts, partitioned by day, as Parquet."""
-    write_days(counts.enrich_cells(cells, sites), target, fmt="parquet", files_per_day=files_per_day)
+    write_days(counts.enrich_cells(cells, sites), target, fmt="parquet", files_per_day=files_per_day,
+               max_records_per_file=ROWS_PER_FILE)
 
 
 def read_enriched(spark: SparkSession, target: str) -> DataFrame:
@@ -213,14 +220,15 @@ def unified_rows(cells: DataFrame, sites: DataFrame) -> DataFrame:
     return cells.select(*CELL_ROW_COLUMNS).unionByName(site_part)
 
 
-def convert_to_parquet(cells: DataFrame, sites: DataFrame, target: str, files_per_day: int = 1) -> None:
+def convert_to_parquet(cells: DataFrame, sites: DataFrame, target: str,
+                       files_per_day: int = SPREAD_PER_DAY) -> None:
     """Store cell and site rows as Parquet partitioned by feed and day, unchanged and with repeats.
 
     Only the feed-days present in the input are replaced, so converting one day
     again leaves every other day as it was.
     """
     write_days(unified_rows(cells, sites), target, fmt="parquet", files_per_day=files_per_day,
-               partition_by=["feed", *DAY])
+               partition_by=["feed", *DAY], max_records_per_file=ROWS_PER_FILE)
 
 
 def convert_archive(spark: SparkSession, source_root: str, target_root: str, days=None) -> None:

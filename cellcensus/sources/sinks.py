@@ -25,19 +25,28 @@ def write_days(
     fmt: str = "csv",
     files_per_day: int = 1,
     partition_by: list[str] | None = None,
+    max_records_per_file: int = 0,
 ) -> None:
     """Replace the days present in ``df`` under ``path`` and keep all other days.
 
-    ``files_per_day`` > 1 spreads a large day over several files (by a hash of
-    the whole row, which is deterministic and so safe on task retry).
+    With ``files_per_day`` = 1 each day is written by one task as one file. A
+    larger value spreads a day over up to that many tasks by a hash of the whole
+    row (deterministic, so a retried task writes the same rows); tasks take
+    contiguous ranges of (day, bucket), so small days still end up in few files.
+    ``max_records_per_file`` additionally caps file size.
     """
     cols = partition_by or DAY
     if files_per_day <= 1:
         shaped = df.repartition(*cols)
     else:
+        # Range partitioning keeps each task on a contiguous run of (day, bucket),
+        # so a task writes into one or two days and the file count stays near
+        # the task count instead of tasks x days.
         bucket = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_day))
-        shaped = df.repartition(*cols, bucket)
+        shaped = df.repartitionByRange(*[F.col(c) for c in cols], bucket)
     writer = shaped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     else:
