@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cellcensus.operators import counts
 from cellcensus.sources.tables import cell_rows, site_rows
 
-# Reference SQL: the counts as a join of the raw rows followed by grouping, the
-# way the original job computes them (sites left-joined to cells, then counted).
+# Reference SQL: the counts stated directly as a left join of the raw site rows
+# to the raw cell rows followed by grouping.
 SITE_TECHNOLOGY_COUNTS_SQL = """
 SELECT CAST(coalesce(s.site_id, 0) AS INT) AS site_id,
        count(c.feed) FILTER (WHERE c.feed = 'gsm')  AS site_2g_cnt,

@@ -14,7 +14,7 @@ from cellcensus.model import DEVICE_COUNT_SCHEMA
 
 CELL_HEADER = "year;month;day;cell_identity;frequency_band;site_id"
 
-# A two-day sample archive: cells shown as identity;band;site, one site file per day.
+# A small two-day archive made up for the test: cells as identity;band;site, one site file per day.
 SAMPLE = {
     "gsm/year=2018/month=10/day=24/part-1.csv": [CELL_HEADER, "2018;10;24;C;1800;3", "2018;10;24;D;1800;3"],
     "umts/year=2018/month=10/day=24/part-1.csv": [CELL_HEADER, "2018;10;24;E;2100;3", "2018;10;24;F;2100;3"],
