@@ -125,6 +125,11 @@ def site_band_counts(cells: DataFrame, sites: DataFrame) -> DataFrame:
     return count_by_category(sites, cells, band_categories())
 
 
+def site_band_counts_dedup(cells: DataFrame, sites: DataFrame) -> DataFrame:
+    """Band counts with each listed site counted once and null site rows dropped."""
+    return count_by_category(sites, cells, band_categories(), multiply_by_listings=False, drop_null_parents=True)
+
+
 def site_band_presence(cells: DataFrame, sites: DataFrame) -> DataFrame:
     """Which catalog bands exist on each listed site and day, as 0/1 integers."""
     counts = count_by_category(sites, cells, band_categories(), multiply_by_listings=False)

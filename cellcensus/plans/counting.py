@@ -67,6 +67,24 @@ LEFT JOIN cell_rows c
 GROUP BY s.site_id, s.year, s.month, s.day
 """
 
+SITE_BAND_COUNTS_DEDUP_SQL = """
+SELECT s.site_id,
+       count(c.feed) FILTER (WHERE c.feed = 'gsm'  AND c.frequency_band = 900)  AS frequency_band_G900,
+       count(c.feed) FILTER (WHERE c.feed = 'gsm'  AND c.frequency_band = 1800) AS frequency_band_G1800,
+       count(c.feed) FILTER (WHERE c.feed = 'umts' AND c.frequency_band = 900)  AS frequency_band_U900,
+       count(c.feed) FILTER (WHERE c.feed = 'umts' AND c.frequency_band = 2100) AS frequency_band_U2100,
+       count(c.feed) FILTER (WHERE c.feed = 'lte'  AND c.frequency_band = 700)  AS frequency_band_L700,
+       count(c.feed) FILTER (WHERE c.feed = 'lte'  AND c.frequency_band = 800)  AS frequency_band_L800,
+       count(c.feed) FILTER (WHERE c.feed = 'lte'  AND c.frequency_band = 1800) AS frequency_band_L1800,
+       count(c.feed) FILTER (WHERE c.feed = 'lte'  AND c.frequency_band = 2100) AS frequency_band_L2100,
+       count(c.feed) FILTER (WHERE c.feed = 'lte'  AND c.frequency_band = 2600) AS frequency_band_L2600,
+       s.year, s.month, s.day
+FROM (SELECT DISTINCT year, month, day, site_id FROM site_rows WHERE site_id IS NOT NULL) s
+LEFT JOIN cell_rows c
+  ON s.site_id = c.site_id AND s.year = c.year AND s.month = c.month AND s.day = c.day
+GROUP BY s.site_id, s.year, s.month, s.day
+"""
+
 SITE_COUNTS_BY_ROW_DATE_SQL = """
 WITH s AS (SELECT row_year AS year, row_month AS month, row_day AS day, site_id FROM site_rows
            WHERE row_year IS NOT NULL AND row_month IS NOT NULL AND row_day IS NOT NULL),
@@ -103,6 +121,11 @@ def site_technology_counts_dedup(spark: SparkSession, root: str) -> DataFrame:
     return counts.site_technology_counts_dedup(cell_rows(spark, root), site_rows(spark, root))
 
 
+def site_band_counts_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Band counts with repeated site rows counted once and null site rows dropped."""
+    return counts.site_band_counts_dedup(cell_rows(spark, root), site_rows(spark, root))
+
+
 def site_counts_by_row_date(spark: SparkSession, root: str) -> DataFrame:
     """Technology counts keyed by each row's own date instead of its folder's day."""
     return counts.site_counts_by_row_date(cell_rows(spark, root), site_rows(spark, root))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellcensus.functions.columns import day_in
-from cellcensus.functions.paths import parse_path
 from cellcensus.model import (
     CELL_FEEDS,
     CELL_FILE_SCHEMA,
@@ -110,38 +109,6 @@ def read_sites(
     return read_feed(spark, root, SITE_FEED, SITE_FILE_SCHEMA, days).select(*SITE_ROW_COLUMNS)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read every ``.csv`` file below ``path`` inferring column types from the data.
-
-    Partition discovery is switched off so that the files' own date columns are
-    kept; they are renamed ``row_year, row_month, row_day`` and the feed, path day
-    and file name are taken from each file's path (relative to ``path``). Types
-    are whatever inference finds, so a feed with a malformed value gets a string
-    column where the declared schema would give an integer with nulls.
-    """
-    df = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("inferSchema", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .csv(path)
-    )
-    base = path.rstrip("/")
-    renames = {c: f"row_{c}" for c in ("year", "month", "day") if c in df.columns}
-    df = df.withColumnsRenamed(renames)
-    rel = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _escape(base.split(":", 1)[-1]) + "/", "")
-    parsed = df.withColumn("rel_path", rel).select("*", *parse_path("rel_path"))
-    data_cols = [c for c in df.columns]
-    return parsed.select("feed", *DAY, "file_name", *data_cols)
-
-
-def _escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
-    return "".join(out)
-
-
 def empty_cells(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], CELL_ROWS_SCHEMA)
 

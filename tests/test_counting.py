@@ -16,6 +16,7 @@ CASES = [
     ("site_band_presence", counting.site_band_presence, counting.SITE_BAND_PRESENCE_SQL),
     ("site_technology_counts_dedup", counting.site_technology_counts_dedup, counting.SITE_TECHNOLOGY_COUNTS_DEDUP_SQL),
     ("site_counts_by_row_date", counting.site_counts_by_row_date, counting.SITE_COUNTS_BY_ROW_DATE_SQL),
+    ("site_band_counts_dedup", counting.site_band_counts_dedup, counting.SITE_BAND_COUNTS_DEDUP_SQL),
 ]
 
 
