@@ -5,11 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from cellcensus.model import DEVICE_COUNT, DEVICE_COUNT_SCHEMA
+from cellcensus.model import DAY, DEVICE_COUNT, DEVICE_COUNT_SCHEMA
 from cellcensus.operators import archive as archive_ops
 from cellcensus.operators import counts
 from cellcensus.operators import quality as ops
+from cellcensus.sources.sinks import write_days
+from cellcensus.sources.workspace import new_run_dir
 from cellcensus.sources.tables import (
     cell_rows,
     prior_device_count,
@@ -227,9 +230,29 @@ def cross_feed_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return ops.cross_feed_identity_conflicts(cell_rows(spark, root))
 
 
+QUALITY_REPORT_SCHEMA = T.StructType([
+    T.StructField("check_name", T.StringType()),
+    T.StructField("violations", T.LongType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("day", T.IntegerType()),
+])
+
+
+def write_quality_report(report: DataFrame, target: str) -> None:
+    """Store a quality report as Parquet partitioned by day; only the days in ``report`` are replaced."""
+    write_days(report, target, fmt="parquet")
+
+
+def read_quality_report(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(QUALITY_REPORT_SCHEMA).parquet(target).select(*DAY, "check_name", "violations")
+
+
 def snapshot_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Violations per day and check over cells and sites (see ``write_quality_report`` to store it)."""
-    return ops.snapshot_quality_report(cell_rows(spark, root), site_rows(spark, root))
+    """Violations per day and check over cells and sites, written partitioned by day and read back."""
+    target = new_run_dir(spark, "snapshot_quality_report")
+    write_quality_report(ops.snapshot_quality_report(cell_rows(spark, root), site_rows(spark, root)), target)
+    return read_quality_report(spark, target)
 
 
 def feed_volume_drops(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ def _formatted(df) -> str:
 
 BATCH_QUERIES = [
     counting.site_technology_counts, counting.site_band_counts, counting.site_band_presence,
-    quality.orphan_cells, quality.snapshot_quality_report, quality.result_reconciliation,
+    quality.orphan_cells, quality.result_reconciliation,
     rollups.top_sites_by_cells, rollups.cells_per_site_quantiles, rollups.approx_sites_per_band,
     history.cell_history_scd2, history.site_cells_moving_average, archive.pending_work,
 ]
@@ -54,7 +54,12 @@ def test_top_k_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_quality_report_has_no_cartesian_product(spark, sf001):
-    for query in (quality.snapshot_quality_report, quality.feed_volume_drops, history.site_presence_gaps):
-        plan = _formatted(query(spark, sf001))
-        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, query.__name__
+def test_no_cartesian_products(spark, sf001):
+    from cellcensus.operators import quality as quality_ops
+    from cellcensus.sources.tables import cell_rows, site_rows
+
+    report = quality_ops.snapshot_quality_report(cell_rows(spark, sf001), site_rows(spark, sf001))
+    for df in (report, quality.feed_volume_drops(spark, sf001), history.site_presence_gaps(spark, sf001)):
+        plan = _formatted(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
