@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cellcensus.operators import graph
 from cellcensus.operators import history as ops
 from cellcensus.sources.tables import cell_rows, site_rows
+from cellcensus.sources.workspace import cut_lineage, new_run_dir
 
 # Reference SQL. Cells are (feed, trimmed identity); a cell's value on a day is
 # its smallest band and site.
@@ -113,11 +116,6 @@ def cell_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
     return ops.cell_attribute_changes(cell_rows(spark, root))
 
 
-def cell_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned cell dimension with validity dates (``merge_cell_history`` adds new days)."""
-    return ops.cell_history_scd2(cell_rows(spark, root))
-
-
 def site_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
     """First and last listed day of each site, and on how many days it was listed."""
     return ops.site_first_last_seen(site_rows(spark, root))
@@ -151,3 +149,43 @@ def sudden_site_changes(spark: SparkSession, root: str) -> DataFrame:
 def site_rehoming_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of sites linked, transitively, by cells that moved between them."""
     return graph.site_components(cell_rows(spark, root))
+
+
+DIMENSION_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()),
+    T.StructField("cell_identity", T.StringType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("valid_to", T.DateType()),
+    T.StructField("frequency_band", T.IntegerType()),
+    T.StructField("site_id", T.IntegerType()),
+    T.StructField("is_current", T.BooleanType()),
+])
+
+
+def read_dimension(spark: SparkSession, path: str) -> DataFrame:
+    """The stored cell dimension at ``path``; empty when none has been stored yet."""
+    try:
+        return spark.read.schema(DIMENSION_SCHEMA).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err):
+            return spark.createDataFrame([], DIMENSION_SCHEMA)
+        raise
+
+
+def update_cell_history(spark: SparkSession, cells: DataFrame, path: str) -> None:
+    """Merge the days in ``cells`` into the dimension stored at ``path``.
+
+    Changed versions are closed and new ones opened; days already merged are
+    ignored, so a rerun with the same days changes nothing. The merged table is
+    checkpointed to the shared folder first, which cuts its dependency on the
+    stored files, and then replaces them.
+    """
+    merged = cut_lineage(ops.merge_cell_history(read_dimension(spark, path), cells))
+    merged.write.mode("overwrite").parquet(path)
+
+
+def cell_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned cell dimension with validity dates, stored by merging the days into a new dimension."""
+    path = f"{new_run_dir(spark, 'cell_history_scd2')}/dimension"
+    update_cell_history(spark, cell_rows(spark, root), path)
+    return read_dimension(spark, path)

@@ -111,3 +111,16 @@ def test_components_match_union_find_on_odd_rows(spark):
              .where("i IS NOT NULL AND site_id IS NOT NULL").distinct().collect()]
     got = sorted(tuple(r) for r in history.site_rehoming_components(spark, root).collect())
     assert got == _brute_components(edges)
+
+
+def test_stored_dimension_update_is_incremental_and_idempotent(spark, sf001, tmp_path):
+    from cellcensus.sources.tables import cell_rows
+
+    cells = cell_rows(spark, sf001)
+    path = str(tmp_path / "dimension")
+    history.update_cell_history(spark, cells.where("month = 2"), path)
+    history.update_cell_history(spark, cells, path)
+    stored = rows_of(history.read_dimension(spark, path))
+    assert stored == rows_of(ops.cell_history_scd2(cells))
+    history.update_cell_history(spark, cells.where("month = 3"), path)
+    assert rows_of(history.read_dimension(spark, path)) == stored
