@@ -60,9 +60,17 @@ def salted_join(
     if hot is None:
         counts = big.where(_keys_not_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
         hot = hot_keys(counts, keys, "_rows", hot_rows, max_hot_keys)
-    flagged_hot = F.broadcast(hot.withColumn(_HOT, F.lit(True)))
-
+    # The hot-key list is resolved once, up front: it holds at most max_hot_keys
+    # rows, so it is small by construction, and the join plan then carries a
+    # literal table instead of re-deriving it on both sides.
+    found = hot.limit(max_hot_keys).collect()
     big_cols = big.columns
+    if not found:
+        joined = big.join(small, keys, how)
+        return joined.select(*big_cols) if how in ("left_semi", "left_anti") else joined
+    spark = big.sparkSession
+    flagged_hot = F.broadcast(spark.createDataFrame(found, hot.schema).withColumn(_HOT, F.lit(True)))
+
     b = big.join(flagged_hot, keys, "left")
     b = b.withColumn(
         _SALT,
