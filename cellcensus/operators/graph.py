@@ -3,11 +3,13 @@
 The graph is bipartite: a cell is linked to every site it was ever reported
 on. Components are found by iterative minimum-label propagation over the edge
 list with DataFrame joins and aggregations: each round, a cell takes the
-smallest label of its sites and a site the smallest label of its cells. No
-pairs of sites are ever enumerated, so a cell or site with many links costs a
-partially aggregated ``min``, not a quadratic blow-up. The loop stops when no
-label changes; each round is checkpointed to the shared folder, which cuts
-the lineage and lets a lost executor resume from the last round.
+smallest label of its sites and a site the smallest label of its cells, then
+each site also takes the label of its label (pointer jumping), so long chains
+converge in few rounds. No pairs of sites are ever enumerated, so a cell or
+site with many links costs a partially aggregated ``min``, not a quadratic
+blow-up; hub sites and large components are salted in the joins. The loop
+stops when no label changes; each round is checkpointed to the shared folder,
+which cuts the lineage and lets a lost executor resume from the last round.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcensus.functions.columns import identity_key
+from cellcensus.operators.joins import hot_keys, salted_join
 from cellcensus.sources.workspace import cut_lineage
 
 
@@ -41,25 +44,37 @@ def cell_site_edges(cells: DataFrame) -> DataFrame:
     return multi_site_edges(all_cell_site_edges(cells))
 
 
-def site_components(cells: DataFrame, max_rounds: int = 100) -> DataFrame:
+def site_components(cells: DataFrame, max_rounds: int = 100, hot_rows: int | None = None) -> DataFrame:
     """``site_id, component_id, sites`` for every site in a linked group of two or more sites."""
+    kw = {} if hot_rows is None else {"hot_rows": hot_rows}
     edges = cut_lineage(multi_site_edges(cut_lineage(all_cell_site_edges(cells))))
+    # Sites carrying many links (a catch-all site) are salted in the edge join.
+    per_site = edges.groupBy("site_id").agg(F.count(F.lit(1)).alias("_links"))
+    hub_sites = hot_keys(per_site, ["site_id"], "_links", **kw)
     labels = cut_lineage(edges.select("site_id").distinct().withColumn("label", F.col("site_id")))
     for _ in range(max_rounds):
-        cell_label = edges.join(labels, "site_id").groupBy("feed", "cell_identity").agg(
-            F.min("label").alias("label")
-        )
+        linked = salted_join(edges, labels, ["site_id"], "inner", hot=hub_sites)
+        cell_label = linked.groupBy("feed", "cell_identity").agg(F.min("label").alias("label"))
         proposed = edges.join(cell_label, ["feed", "cell_identity"]).groupBy("site_id").agg(
             F.min("label").alias("_new")
         )
+        stepped = labels.join(proposed, "site_id", "left").select(
+            "site_id", "label", F.least("label", F.coalesce("_new", "label")).alias("_stepped")
+        )
+        # Pointer jumping: a site also takes the label of its label, so long
+        # chains shrink geometrically instead of by one link per round. Large
+        # components make their label a hot key, which is salted.
+        jump = labels.select(F.col("site_id").alias("_stepped"), F.col("label").alias("_jump"))
+        jumped = salted_join(stepped, jump, ["_stepped"], "left", **kw)
         updated = cut_lineage(
-            labels.join(proposed, "site_id", "left").select(
-                "site_id", F.least("label", F.coalesce("_new", "label")).alias("label"),
-                (F.coalesce(F.col("_new"), F.col("label")) < F.col("label")).alias("_changed"),
+            jumped.select(
+                "site_id",
+                F.least("_stepped", F.coalesce("_jump", "_stepped")).alias("label"),
+                F.col("label").alias("_old"),
             )
         )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
+        changed = updated.where(F.col("label") < F.col("_old")).limit(1).count()
+        labels = updated.drop("_old")
         if changed == 0:
             break
     else:

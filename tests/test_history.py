@@ -124,3 +124,20 @@ def test_stored_dimension_update_is_incremental_and_idempotent(spark, sf001, tmp
     assert stored == rows_of(ops.cell_history_scd2(cells))
     history.update_cell_history(spark, cells.where("month = 3"), path)
     assert rows_of(history.read_dimension(spark, path)) == stored
+
+
+def test_components_long_chain_and_salted_hubs(spark):
+    # Made-up cells forming a 40-site chain plus a hub site linked to many others.
+    def row(ident, site):
+        return Row(feed="lte", year=2024, month=1, day=1, file_name="f", row_year=2024, row_month=1, row_day=1,
+                   cell_identity=ident, frequency_band=800, site_id=site)
+
+    rows = []
+    for i in range(40):
+        rows += [row(f"chain{i}", 1000 - i), row(f"chain{i}", 1000 - i - 1)]
+    for i in range(30):
+        rows += [row(f"hub{i}", 5), row(f"hub{i}", 100 + i)]
+    cells = spark.createDataFrame(rows, CELL_ROWS_SCHEMA)
+    got = sorted(tuple(r) for r in graph.site_components(cells, hot_rows=3).collect())
+    edges = [((r.feed, r.cell_identity), r.site_id) for r in rows]
+    assert got == _brute_components(edges)
