@@ -163,7 +163,8 @@ def merge_days(current: DataFrame, updates: DataFrame) -> DataFrame:
     key can repeat (site 0). Applying the same updates twice gives the same result.
     """
     updated_days = updates.select(*DAY).distinct()
-    return current.join(updated_days, DAY, "left_anti").unionByName(updates)
+    kept = current.join(updated_days, DAY, "left_anti").select(*current.columns)
+    return kept.unionByName(updates)
 
 
 def upsert_days(updates: DataFrame, result_path: str) -> None:

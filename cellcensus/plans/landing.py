@@ -81,7 +81,7 @@ _LATEST = """
    FROM latest)
 """
 
-LANDING_INGEST_SQL = _LABELS + "," + _LATEST + """
+_CELL_ROWS_SELECT = """
 SELECT feed, y AS year, m AS month, d AS day, file_name, line_no,
        TRY_CAST(NULLIF(trim(fs[1]), '') AS INTEGER) AS row_year, TRY_CAST(NULLIF(trim(fs[2]), '') AS INTEGER) AS row_month,
        TRY_CAST(NULLIF(trim(fs[3]), '') AS INTEGER) AS row_day,
@@ -89,13 +89,15 @@ SELECT feed, y AS year, m AS month, d AS day, file_name, line_no,
        TRY_CAST(NULLIF(trim(fs[5]), '') AS INTEGER) AS frequency_band, TRY_CAST(NULLIF(trim(fs[6]), '') AS INTEGER) AS site_id
 FROM parts WHERE in_layout AND feed IN ('gsm', 'umts', 'lte', 'nr') AND line_no <> 1 AND status = 'ok'
 """
+LANDING_INGEST_SQL = _LABELS + "," + _LATEST + _CELL_ROWS_SELECT
 
-LANDING_SITE_INGEST_SQL = _LABELS + "," + _LATEST + """
+_SITE_ROWS_SELECT = """
 SELECT y AS year, m AS month, d AS day, file_name, line_no,
        TRY_CAST(NULLIF(trim(fs[1]), '') AS INTEGER) AS row_year, TRY_CAST(NULLIF(trim(fs[2]), '') AS INTEGER) AS row_month,
        TRY_CAST(NULLIF(trim(fs[3]), '') AS INTEGER) AS row_day, TRY_CAST(NULLIF(trim(fs[4]), '') AS INTEGER) AS site_id
 FROM parts WHERE in_layout AND feed = 'site' AND line_no <> 1 AND status = 'ok'
 """
+LANDING_SITE_INGEST_SQL = _LABELS + "," + _LATEST + _SITE_ROWS_SELECT
 
 
 @dataclass

@@ -334,7 +334,8 @@ def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
     refresh_stream(spark, table_stream(spark, root), cell_rows(spark, root), site_rows(spark, root),
                    f"{run}/work", f"{run}/out", f"{run}/checkpoint")
     touched = read_batches(spark, f"{run}/work/touched", TOUCHED_SCHEMA).distinct()
-    return jobs.read_result(spark, f"{run}/out", DEVICE_COUNT).join(touched, DAY, "left_semi")
+    result = jobs.read_result(spark, f"{run}/out", DEVICE_COUNT)
+    return result.join(touched, DAY, "left_semi").select(*result.columns)
 
 
 def counts_for(cells: DataFrame, sites: DataFrame) -> DataFrame:
@@ -383,3 +384,21 @@ FROM labelled WHERE line_no <> 1 GROUP BY path, arrived_at
 """
 
 STREAM_LANDING_INGEST_SQL = landing_jobs.LANDING_INGEST_SQL
+
+STREAM_REFRESH_SQL = landing_jobs._LABELS + "," + landing_jobs._LATEST + """,
+ lc AS (""" + landing_jobs._CELL_ROWS_SELECT + """),
+ ls AS (""" + landing_jobs._SITE_ROWS_SELECT + """),
+ all_cells AS (SELECT feed, year, month, day, site_id FROM cell_rows
+               UNION ALL SELECT feed, year, month, day, site_id FROM lc),
+ all_sites AS (SELECT year, month, day, site_id FROM site_rows UNION ALL SELECT year, month, day, site_id FROM ls),
+ touched AS (SELECT DISTINCT year, month, day FROM lc UNION SELECT DISTINCT year, month, day FROM ls)
+SELECT CAST(coalesce(s.site_id, 0) AS INT) AS site_id,
+       count(c.feed) FILTER (WHERE c.feed = 'gsm')  AS site_2g_cnt,
+       count(c.feed) FILTER (WHERE c.feed = 'umts') AS site_3g_cnt,
+       count(c.feed) FILTER (WHERE c.feed = 'lte')  AS site_4g_cnt,
+       s.year, s.month, s.day
+FROM all_sites s
+LEFT JOIN all_cells c ON s.site_id = c.site_id AND s.year = c.year AND s.month = c.month AND s.day = c.day
+WHERE (s.year, s.month, s.day) IN (SELECT year, month, day FROM touched)
+GROUP BY s.site_id, s.year, s.month, s.day
+"""

@@ -143,3 +143,17 @@ def test_stamp_day(spark):
 
     df = spark.createDataFrame([(1, 2024, 1, 1)], "site_id int, year int, month int, day int")
     assert [tuple(r) for r in counts.stamp_day(df, datetime.date(2019, 10, 1)).collect()] == [(1, 2019, 10, 1)]
+
+
+def test_merge_days_replaces_whole_days_and_keeps_column_order(spark):
+    from cellcensus.model import DEVICE_COUNT_SCHEMA
+    from cellcensus.plans.jobs import merge_days
+
+    current = spark.createDataFrame([(0, 1, 1, 1, 2024, 1, 1), (0, 2, 2, 2, 2024, 1, 1), (5, 1, 0, 0, 2024, 1, 2)],
+                                    DEVICE_COUNT_SCHEMA)
+    updates = spark.createDataFrame([(0, 9, 9, 9, 2024, 1, 1)], DEVICE_COUNT_SCHEMA)
+    merged = merge_days(current, updates)
+    assert merged.columns == current.columns
+    assert sorted(tuple(r) for r in merged.collect()) == [(0, 9, 9, 9, 2024, 1, 1), (5, 1, 0, 0, 2024, 1, 2)]
+    assert sorted(tuple(r) for r in merge_days(merged, updates).collect()) == sorted(
+        tuple(r) for r in merged.collect())

@@ -97,3 +97,10 @@ def test_stream_refresh_restart_with_late_file(spark, tmp_path):
     assert [tuple(r) for r in jobs.read_result(spark, out, "deviceCount").collect()] == [(7, 0, 0, 2, 2024, 3, 18)]
     bands = [tuple(r) for r in jobs.read_result(spark, out, "frequencyCount").collect()]
     assert bands == [(7, 0, 0, 0, 0, 0, 2, 0, 0, 0, 2024, 3, 18)]
+
+
+def test_stream_refresh_matches_reference_sql(spark, sf001, duck):
+    from tests.conftest import duck_rows
+
+    got = streams.stream_refresh(spark, sf001)
+    assert normalise(rows_of(got)) == normalise(duck_rows(duck, streams.STREAM_REFRESH_SQL))
