@@ -63,3 +63,22 @@ def test_no_cartesian_products(spark, sf001):
         plan = _formatted(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_day_scan_prunes_partitions_of_the_parquet_archive(spark, sf001, tmp_path):
+    from datetime import date
+
+    from cellcensus.operators.quality import day_snapshot_scan
+    from cellcensus.plans import jobs
+    from cellcensus.sources.tables import cell_rows, site_rows
+
+    target = str(tmp_path / "archive")
+    jobs.convert_to_parquet(cell_rows(spark, sf001), site_rows(spark, sf001), target)
+    archive = jobs.read_parquet_archive(spark, target)
+    days = [date(2024, 2, 24), date(2024, 2, 25)]
+    scan = day_snapshot_scan(archive, "umts", days)
+    plan = _formatted(scan)
+    assert "PartitionFilters: [isnotnull(feed" in plan and "(feed#" in plan
+    assert "year#" in plan.split("PartitionFilters:")[1].split("\n")[0]
+    expected = day_snapshot_scan(cell_rows(spark, sf001), "umts", days)
+    assert sorted(tuple(r) for r in scan.collect()) == sorted(tuple(r) for r in expected.collect())
