@@ -114,3 +114,20 @@ def test_inferred_read_takes_types_from_the_data(spark, tmp_path):
     assert sorted(tuple(r) for r in gsm.select("feed", "cell_identity", "site_id", "year", "day").collect()) == [
         ("gsm", "Z", 5, 2024, 23)]
     assert read_feed_inferred(spark, root, "umts") is None
+
+
+def test_rerun_rebuilds_only_a_lost_result_day(spark, tmp_path):
+    import shutil
+
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    write_tree(src, SAMPLE)
+    jobs.run_daily(spark, src, out)
+    before = sorted(tuple(r) for r in jobs.read_result(spark, out, "deviceCount").collect())
+    untouched = sorted(tuple(r) for r in list_files(spark, out).where("path LIKE 'frequencyCount/%'").collect())
+    # Simulate a run that stopped after writing only part of its output: one day folder of the
+    # first result is gone (the test removes a folder it wrote itself).
+    shutil.rmtree(os.path.join(out, "deviceCount", "year=2018", "month=10", "day=25"))
+    report = jobs.run_daily(spark, src, out)
+    assert report.written == {"deviceCount": [date(2018, 10, 25)]}
+    assert sorted(tuple(r) for r in jobs.read_result(spark, out, "deviceCount").collect()) == before
+    assert sorted(tuple(r) for r in list_files(spark, out).where("path LIKE 'frequencyCount/%'").collect()) == untouched
