@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellcensus.model import BAND_CATALOG, DAY, GENERATIONS, catalog_bands
+from cellcensus.model import BAND_CATALOG, GENERATIONS
 
 
 def day_date(year: str = "year", month: str = "month", day: str = "day") -> Column:
@@ -100,16 +100,3 @@ def in_catalog(feed: str = "feed", band: str = "frequency_band") -> Column:
         lambda acc, c: acc | c,
         [(F.col(feed) == f) & F.col(band).isin(bands) for f, bands in BAND_CATALOG.items()],
     )
-
-
-def catalog_condition(b, feed: str = "feed", band: str = "frequency_band") -> Column:
-    """Rows that fall into one catalog band entry."""
-    return (F.col(feed) == b.feed) & (F.col(band) == b.mhz)
-
-
-def all_catalog_bands():
-    return catalog_bands()
-
-
-def path_day_columns() -> list[Column]:
-    return [F.col(c) for c in DAY]

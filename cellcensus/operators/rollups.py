@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcensus.functions.columns import day_date, identity_key
-from cellcensus.model import CELL_FEEDS, DAY, GENERATIONS, KEY, catalog_bands
+from cellcensus.model import DAY, GENERATIONS, KEY, catalog_bands
 from cellcensus.operators.counts import counted_cells_per_site, listed_sites
 
 
@@ -115,7 +115,3 @@ def approx_sites_per_band(cells: DataFrame, sites: DataFrame, rsd: float = 0.01)
     return on_listed.groupBy(*DAY, "band_label").agg(
         F.approx_count_distinct("site_id", rsd).cast("long").alias("sites")
     )
-
-
-def counted_feeds() -> list[str]:
-    return list(CELL_FEEDS)

@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from cellcensus.functions.columns import day_in
 from cellcensus.functions.paths import parse_path
 from cellcensus.model import CELL_ROW_COLUMNS, DAY, DEVICE_COUNT, LANDING_SCHEMA, SITE_ROW_COLUMNS
-from cellcensus.operators import counts
 from cellcensus.operators import landing as ops
 from cellcensus.plans import jobs
 from cellcensus.plans import landing as landing_jobs
@@ -338,10 +337,6 @@ def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
     return result.join(touched, DAY, "left_semi").select(*result.columns)
 
 
-def counts_for(cells: DataFrame, sites: DataFrame) -> DataFrame:
-    return counts.site_technology_counts(cells, sites)
-
-
 # Reference SQL for the streams' final content over the whole landing table.
 STREAM_ARRIVAL_LOG_SQL = """
 WITH d AS (SELECT path, arrived_at, count(*) AS lines FROM landing_lines GROUP BY path, arrived_at),
