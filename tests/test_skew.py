@@ -43,3 +43,17 @@ def test_catch_all_site_is_found_hot(spark):
     total = cells.count()
     hot = hot_keys(per_key, KEY, "count", hot_rows=max(1, total // 1000)).collect()
     assert any(r.site_id == 1000000000 for r in hot)
+
+
+def test_salted_latest_delivery_selection_is_exact(spark, sf001):
+    from cellcensus.operators import landing
+    from cellcensus.sources.tables import landing_lines
+
+    lines = landing_lines(spark, sf001)
+    plain = landing.latest_deliveries(lines)
+    salted = landing.latest_deliveries(lines, hot_rows=100)
+    assert rows_of(salted) == rows_of(plain)
+    with_parts = landing.latest_deliveries(lines, hot_rows=100, path_parts=True)
+    assert rows_of(with_parts.select(*lines.columns)) == rows_of(plain)
+    superseded = lines.join(plain.select("path", "arrived_at").distinct(), ["path", "arrived_at"], "left_anti")
+    assert superseded.count() > 0
