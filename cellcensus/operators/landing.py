@@ -80,9 +80,24 @@ def latest_deliveries(lines: DataFrame, hot_rows: int | None = None, path_parts:
 
 
 def landed_lines(lines: DataFrame) -> DataFrame:
-    """Labelled lines of every path's latest delivery in the day layout, headers excluded."""
+    """Labelled lines of every path's latest delivery in the day layout (headers keep status ``header``)."""
     labelled = label_lines(latest_deliveries(lines, path_parts=True))
-    return labelled.where(F.col("in_layout") & (F.col("line_no") != 1))
+    return labelled.where(F.col("in_layout"))
+
+
+MARKER_LINE = 0
+
+
+def with_file_markers(rows: DataFrame, labelled: DataFrame, file_columns: list[str]) -> DataFrame:
+    """``rows`` plus one marker row (line 0, values null) per delivered file.
+
+    Stores partitioned by file replace a file's partition only when rows for it
+    are written; the marker guarantees that, so a redelivery without a single
+    good line still replaces the rows of the earlier delivery. Readers skip
+    line 0.
+    """
+    markers = labelled.select(*file_columns).distinct().withColumn("line_no", F.lit(MARKER_LINE))
+    return rows.unionByName(markers, allowMissingColumns=True)
 
 
 def cell_part(landed: DataFrame) -> DataFrame:

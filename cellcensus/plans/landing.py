@@ -118,8 +118,7 @@ def ingest_cells(lines: DataFrame, archive_root: str, quarantine_root: str) -> I
     """
     labelled = cell_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_days(ops.typed_cells(labelled), archive_root, fmt="parquet", partition_by=CELL_PARTITIONS)
-        write_days(ops.quarantined(labelled), quarantine_root, fmt="parquet", partition_by=CELL_PARTITIONS)
+        write_cells(labelled, archive_root, quarantine_root)
     finally:
         labelled.unpersist()
     return IngestResult(archive_root, quarantine_root, ops.per_delivery_counts(cell_lines(lines)))
@@ -129,9 +128,7 @@ def ingest_sites(lines: DataFrame, archive_root: str, quarantine_root: str) -> I
     """As ``ingest_cells`` for landed site files, into the typed site archive."""
     labelled = ops.site_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_days(ops.typed_sites(labelled), archive_root, fmt="parquet", partition_by=SITE_PARTITIONS)
-        write_days(ops.quarantined(labelled).drop("feed"), quarantine_root, fmt="parquet",
-                   partition_by=SITE_PARTITIONS)
+        write_sites(labelled, archive_root, quarantine_root)
     finally:
         labelled.unpersist()
     return IngestResult(archive_root, quarantine_root, ops.per_delivery_counts(ops.site_lines(lines)))
@@ -141,15 +138,34 @@ def cell_lines(lines: DataFrame) -> DataFrame:
     return ops.cell_lines(lines)
 
 
+def write_cells(labelled: DataFrame, archive_root: str, quarantine_root: str) -> None:
+    """Store labelled cell lines: good rows in the archive, bad ones in quarantine, per delivered file."""
+    files = CELL_PARTITIONS
+    write_days(ops.with_file_markers(ops.typed_cells(labelled), labelled, files), archive_root, fmt="parquet",
+               partition_by=files)
+    write_days(ops.with_file_markers(ops.quarantined(labelled), labelled, files), quarantine_root,
+               fmt="parquet", partition_by=files)
+
+
+def write_sites(labelled: DataFrame, archive_root: str, quarantine_root: str) -> None:
+    """Store labelled site lines: good rows in the site archive, bad ones in quarantine, per delivered file."""
+    files = SITE_PARTITIONS
+    write_days(ops.with_file_markers(ops.typed_sites(labelled), labelled, files), archive_root, fmt="parquet",
+               partition_by=files)
+    write_days(ops.with_file_markers(ops.quarantined(labelled).drop("feed"), labelled, files), quarantine_root,
+               fmt="parquet", partition_by=files)
+
+
 def read_cell_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The typed cell archive written by ``ingest_cells``, in its column order."""
+    """The typed cell archive written by ``ingest_cells``, in its column order (file markers skipped)."""
     df = spark.read.schema(CELL_ARCHIVE_SCHEMA).parquet(root)
-    return df.select(*ops.CELL_OUTPUT)
+    return df.where(F.col("line_no") != ops.MARKER_LINE).select(*ops.CELL_OUTPUT)
 
 
 def read_site_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The typed site archive written by ``ingest_sites`` (file markers skipped)."""
     df = spark.read.schema(SITE_ARCHIVE_SCHEMA).parquet(root)
-    return df.select(*ops.SITE_OUTPUT)
+    return df.where(F.col("line_no") != ops.MARKER_LINE).select(*ops.SITE_OUTPUT)
 
 
 def landing_ingest(spark: SparkSession, root: str) -> DataFrame:

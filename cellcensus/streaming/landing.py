@@ -276,7 +276,7 @@ def refresh_stream(spark: SparkSession, stream: DataFrame, base_cells: DataFrame
     """Keep both results current as cell and site files land, late files included.
 
     Per micro-batch: good landed lines are added to typed cell and site
-    archives (a redelivered path replaces its rows); the path days with a good
+    archives and bad ones quarantined (a redelivered path replaces its rows); the path days with a good
     line are *touched*; every touched day is recomputed from the base data plus
     the landed files (a landed file replaces a base file of the same name) and
     overwritten in both results. Replaying a batch redoes the same overwrite, so
@@ -287,10 +287,8 @@ def refresh_stream(spark: SparkSession, stream: DataFrame, base_cells: DataFrame
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = ops.landed_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            good_cells = ops.typed_cells(ops.cell_part(landed))
-            good_sites = ops.typed_sites(ops.site_part(landed))
-            write_days(good_cells, cells_root, fmt="parquet", partition_by=landing_jobs.CELL_PARTITIONS)
-            write_days(good_sites, sites_root, fmt="parquet", partition_by=landing_jobs.SITE_PARTITIONS)
+            landing_jobs.write_cells(ops.cell_part(landed), cells_root, f"{work}/quarantine/cells")
+            landing_jobs.write_sites(ops.site_part(landed), sites_root, f"{work}/quarantine/sites")
             good = ops.cell_part(landed).unionByName(ops.site_part(landed)).where(F.col("status") == "ok")
             touched = sorted(date(r.year, r.month, r.day) for r in good.select(*DAY).distinct().collect())
         finally:
@@ -306,7 +304,8 @@ def refresh_stream(spark: SparkSession, stream: DataFrame, base_cells: DataFrame
 
 def _landed(spark: SparkSession, root: str, schema: T.StructType, columns: list[str]) -> DataFrame:
     try:
-        return spark.read.schema(schema).parquet(root).select(*columns)
+        stored = spark.read.schema(schema).parquet(root)
+        return stored.where(F.col("line_no") != ops.MARKER_LINE).select(*columns)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema).select(*columns)

@@ -75,3 +75,21 @@ def test_ingest_is_idempotent_and_redelivery_replaces(spark, tmp_path):
 def test_file_counts_match_reference_sql(spark, sf001, duck):
     got = landing.landing_file_counts(spark, sf001)
     assert normalise(rows_of(got)) == normalise(duck_rows(duck, landing.LANDING_FILE_COUNTS_SQL))
+
+
+def test_redelivery_without_good_lines_still_replaces(spark, tmp_path):
+    # Made-up deliveries: the second delivery of a.csv has only a header and a broken line.
+    p = "umts/year=2024/month=3/day=18/a.csv"
+    first = spark.createDataFrame([(p, 1, "h", T1), (p, 2, "2024;3;18;A;900;1", T1)], LANDING_SCHEMA)
+    broken = spark.createDataFrame([(p, 1, "h", T2), (p, 2, "2024;3;18;A;9OO;1", T2)], LANDING_SCHEMA)
+    header_only = spark.createDataFrame([(p, 1, "h", T2)], LANDING_SCHEMA)
+    arch, quar = str(tmp_path / "a"), str(tmp_path / "q")
+    landing.ingest_cells(first, arch, quar)
+    assert [r.cell_identity for r in landing.read_cell_archive(spark, arch).collect()] == ["A"]
+    landing.ingest_cells(broken, arch, quar)
+    assert landing.read_cell_archive(spark, arch).count() == 0
+    quarantine = spark.read.parquet(quar).where("line_no <> 0").collect()
+    assert [(r.line_no, r.reason) for r in quarantine] == [(2, "bad_value")]
+    landing.ingest_cells(first, arch, quar)
+    landing.ingest_cells(header_only, arch, quar)
+    assert landing.read_cell_archive(spark, arch).count() == 0
