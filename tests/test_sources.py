@@ -131,3 +131,17 @@ def test_rerun_rebuilds_only_a_lost_result_day(spark, tmp_path):
     assert report.written == {"deviceCount": [date(2018, 10, 25)]}
     assert sorted(tuple(r) for r in jobs.read_result(spark, out, "deviceCount").collect()) == before
     assert sorted(tuple(r) for r in list_files(spark, out).where("path LIKE 'frequencyCount/%'").collect()) == untouched
+
+
+def test_site_only_day_is_not_computed_and_padded_folders_are_the_same_day(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    files = dict(SAMPLE)
+    files["site/year=2018/month=10/day=26/part-3.csv"] = ["year;month;day;site_id", "2018;10;26;1"]
+    files["gsm/year=2018/month=09/day=07/part-1.csv"] = [CELL_HEADER, "2018;9;7;P;900;8"]
+    files["site/year=2018/month=9/day=7/part-1.csv"] = ["year;month;day;site_id", "2018;9;7;8"]
+    write_tree(src, files)
+    report = jobs.run_daily(spark, src, out)
+    assert report.written["deviceCount"] == [date(2018, 9, 7), date(2018, 10, 24), date(2018, 10, 25)]
+    device = sorted(tuple(r) for r in jobs.read_result(spark, out, "deviceCount").collect())
+    assert (8, 1, 0, 0, 2018, 9, 7) in device
+    assert all(r[-1] != 26 for r in device)
