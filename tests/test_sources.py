@@ -145,3 +145,21 @@ def test_site_only_day_is_not_computed_and_padded_folders_are_the_same_day(spark
     device = sorted(tuple(r) for r in jobs.read_result(spark, out, "deviceCount").collect())
     assert (8, 1, 0, 0, 2018, 9, 7) in device
     assert all(r[-1] != 26 for r in device)
+
+
+def test_archive_line_report_counts_good_bad_and_empty_lines(spark, tmp_path):
+    from cellcensus.plans.archive_read import archive_line_report
+
+    root = str(tmp_path)
+    # Made-up files with broken lines.
+    write_tree(root, {
+        "lte/year=2024/month=2/day=23/a.csv": [CELL_HEADER, "2024;2;23;X;800;5", "2024;2;23;Y;18OO;6", "",
+                                               "2024;2;23;Z;800"],
+        "lte/year=2024/month=2/day=24/b.csv": [CELL_HEADER, "2024;2;24; W ;-1;7"],
+        "site/year=2024/month=2/day=23/s.csv": ["year;month;day;site_id", "2024;2;23;5", "2024;2;23;5;x"],
+    })
+    lte = sorted(tuple(r) for r in archive_line_report(spark, root, "lte").collect())
+    assert lte == [("lte", 2024, 2, 23, "a.csv", 1, 2, 1), ("lte", 2024, 2, 24, "b.csv", 1, 0, 0)]
+    site = [tuple(r) for r in archive_line_report(spark, root, "site").collect()]
+    assert site == [("site", 2024, 2, 23, "s.csv", 1, 1, 0)]
+    assert archive_line_report(spark, root, "gsm").count() == 0
