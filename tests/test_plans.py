@@ -82,3 +82,20 @@ def test_day_scan_prunes_partitions_of_the_parquet_archive(spark, sf001, tmp_pat
     assert "year#" in plan.split("PartitionFilters:")[1].split("\n")[0]
     expected = day_snapshot_scan(cell_rows(spark, sf001), "umts", days)
     assert sorted(tuple(r) for r in scan.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_flagship_join_reuses_the_aggregation_partitioning(spark, sf001):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            counting.site_technology_counts(spark, sf001).explain()
+        plan = out.getvalue()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("partial_count") >= 2
