@@ -94,9 +94,12 @@ def band_label(feed: str = "feed", band: str = "frequency_band") -> Column:
     return F.concat(F.lit("frequency_band_"), letter, F.col(band).cast("string"))
 
 
-def in_catalog(feed: str = "feed", band: str = "frequency_band") -> Column:
+def in_catalog(feed: str = "feed", band: str = "frequency_band",
+               catalog: dict[str, list[int]] | None = None) -> Column:
     """True when the row's feed is a counted technology and its band is in that feed's catalog."""
+    catalog = BAND_CATALOG if catalog is None else catalog
     return reduce(
         lambda acc, c: acc | c,
-        [(F.col(feed) == f) & F.col(band).isin(bands) for f, bands in BAND_CATALOG.items()],
+        [(F.col(feed) == f) & F.col(band).isin(bands) for f, bands in catalog.items()],
+        F.lit(False),
     )

@@ -58,10 +58,11 @@ class Band:
         return f"frequency_band_{self.label}"
 
 
-def catalog_bands() -> list[Band]:
-    """The catalog as ordered ``Band`` entries (gsm, umts, lte; bands ascending)."""
+def catalog_bands(catalog: dict[str, list[int]] | None = None) -> list[Band]:
+    """A band catalog (default ``BAND_CATALOG``) as ordered ``Band`` entries, in feed order."""
+    catalog = BAND_CATALOG if catalog is None else catalog
     letters = {feed: letter for feed, _, letter in GENERATIONS}
-    return [Band(feed, letters[feed], mhz) for feed in CELL_FEEDS for mhz in BAND_CATALOG[feed]]
+    return [Band(feed, letters[feed], mhz) for feed in CELL_FEEDS for mhz in catalog.get(feed, [])]
 
 
 GENERATION_COLUMNS = [f"site_{gen}_cnt" for _, gen, _ in GENERATIONS]

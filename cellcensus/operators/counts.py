@@ -41,13 +41,14 @@ def technology_categories(feed: str = "feed") -> dict[str, Column]:
     return {f"site_{gen}_cnt": F.col(feed) == name for name, gen, _ in GENERATIONS}
 
 
-def band_categories(feed: str = "feed", band: str = "frequency_band") -> dict[str, Column]:
-    """The nine catalog ``frequency_band_XB`` columns: rows of that feed and band."""
-    return {b.column: (F.col(feed) == b.feed) & (F.col(band) == b.mhz) for b in catalog_bands()}
+def band_categories(feed: str = "feed", band: str = "frequency_band",
+                    catalog: dict[str, list[int]] | None = None) -> dict[str, Column]:
+    """One ``frequency_band_XB`` column per catalog band (nine by default): rows of that feed and band."""
+    return {b.column: (F.col(feed) == b.feed) & (F.col(band) == b.mhz) for b in catalog_bands(catalog)}
 
 
-def all_categories() -> dict[str, Column]:
-    return {**technology_categories(), **band_categories()}
+def all_categories(catalog: dict[str, list[int]] | None = None) -> dict[str, Column]:
+    return {**technology_categories(), **band_categories(catalog=catalog)}
 
 
 def cell_counts_per_key(cells: DataFrame, categories: dict[str, Column], keys: list[str] = KEY) -> DataFrame:
@@ -90,9 +91,9 @@ def count_by_category(
     return joined.select(F.coalesce(F.col(id_col), F.lit(0)).cast("int").alias(id_col), *counts, *other_keys)
 
 
-def site_profile(cells: DataFrame, sites: DataFrame) -> DataFrame:
-    """All twelve counts (technology and catalog band) per listed site and day, in one pass."""
-    return count_by_category(sites, cells, all_categories())
+def site_profile(cells: DataFrame, sites: DataFrame, catalog: dict[str, list[int]] | None = None) -> DataFrame:
+    """All technology and catalog band counts (twelve by default) per listed site and day, in one pass."""
+    return count_by_category(sites, cells, all_categories(catalog))
 
 
 def device_counts_from_profile(profile: DataFrame) -> DataFrame:
@@ -120,21 +121,24 @@ def site_technology_counts_dedup(cells: DataFrame, sites: DataFrame) -> DataFram
     )
 
 
-def site_band_counts(cells: DataFrame, sites: DataFrame) -> DataFrame:
-    """frequencyCount: cells per listed site and day in each of the nine catalog bands."""
-    return count_by_category(sites, cells, band_categories())
+def site_band_counts(cells: DataFrame, sites: DataFrame, catalog: dict[str, list[int]] | None = None) -> DataFrame:
+    """frequencyCount: cells per listed site and day in each catalog band (nine by default)."""
+    return count_by_category(sites, cells, band_categories(catalog=catalog))
 
 
-def site_band_counts_dedup(cells: DataFrame, sites: DataFrame) -> DataFrame:
+def site_band_counts_dedup(cells: DataFrame, sites: DataFrame,
+                           catalog: dict[str, list[int]] | None = None) -> DataFrame:
     """Band counts with each listed site counted once and null site rows dropped."""
-    return count_by_category(sites, cells, band_categories(), multiply_by_listings=False, drop_null_parents=True)
+    return count_by_category(sites, cells, band_categories(catalog=catalog), multiply_by_listings=False,
+                             drop_null_parents=True)
 
 
-def site_band_presence(cells: DataFrame, sites: DataFrame) -> DataFrame:
+def site_band_presence(cells: DataFrame, sites: DataFrame, catalog: dict[str, list[int]] | None = None) -> DataFrame:
     """Which catalog bands exist on each listed site and day, as 0/1 integers."""
-    counts = count_by_category(sites, cells, band_categories(), multiply_by_listings=False)
+    bands = band_categories(catalog=catalog)
+    counts = count_by_category(sites, cells, bands, multiply_by_listings=False)
     return counts.select(
-        "site_id", *[(F.col(c) > 0).cast("int").alias(c) for c in BAND_COLUMNS], *DAY
+        "site_id", *[(F.col(c) > 0).cast("int").alias(c) for c in bands], *DAY
     )
 
 

@@ -62,10 +62,11 @@ def empty_sites(cells: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def off_catalog_cells(cells: DataFrame) -> DataFrame:
+def off_catalog_cells(cells: DataFrame, catalog: dict[str, list[int]] | None = None) -> DataFrame:
     """gsm/umts/lte rows whose band is null (``null_band``) or outside the feed's catalog (``off_catalog``)."""
     counted = cells.where(F.col("feed").isin(CELL_FEEDS))
-    reason = F.when(F.col("frequency_band").isNull(), F.lit("null_band")).when(~in_catalog(), F.lit("off_catalog"))
+    reason = F.when(F.col("frequency_band").isNull(), F.lit("null_band")) \
+        .when(~in_catalog(catalog=catalog), F.lit("off_catalog"))
     return counted.select(*CELL_ROW_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 

@@ -157,3 +157,17 @@ def test_merge_days_replaces_whole_days_and_keeps_column_order(spark):
     assert sorted(tuple(r) for r in merged.collect()) == [(0, 9, 9, 9, 2024, 1, 1), (5, 1, 0, 0, 2024, 1, 2)]
     assert sorted(tuple(r) for r in merge_days(merged, updates).collect()) == sorted(
         tuple(r) for r in merged.collect())
+
+
+def test_band_catalog_is_a_parameter(spark):
+    cells = [_cell("lte", 3500, 1), _cell("lte", 700, 1), _cell("gsm", 900, 1)]
+    c, s = _frames(spark, cells, [_site(1)])
+    custom = {"gsm": [900], "lte": [700, 3500]}
+    got = counts.site_band_counts(c, s, catalog=custom)
+    assert got.columns == ["site_id", "frequency_band_G900", "frequency_band_L700", "frequency_band_L3500",
+                           "year", "month", "day"]
+    assert [tuple(r) for r in got.collect()] == [(1, 1, 1, 1, 2019, 10, 1)]
+    from cellcensus.operators.quality import off_catalog_cells
+
+    assert off_catalog_cells(c, catalog=custom).count() == 0
+    assert off_catalog_cells(c).count() == 1
