@@ -138,22 +138,24 @@ def cell_lines(lines: DataFrame) -> DataFrame:
     return ops.cell_lines(lines)
 
 
-def write_cells(labelled: DataFrame, archive_root: str, quarantine_root: str) -> None:
-    """Store labelled cell lines: good rows in the archive, bad ones in quarantine, per delivered file."""
+def write_cells(labelled: DataFrame, archive_root: str, quarantine_root: str | None) -> None:
+    """Store labelled cell lines: good rows in the archive, bad ones in quarantine (when given), per file."""
     files = CELL_PARTITIONS
     write_days(ops.with_file_markers(ops.typed_cells(labelled), labelled, files), archive_root, fmt="parquet",
                partition_by=files)
-    write_days(ops.with_file_markers(ops.quarantined(labelled), labelled, files), quarantine_root,
-               fmt="parquet", partition_by=files)
+    if quarantine_root:
+        write_days(ops.with_file_markers(ops.quarantined(labelled), labelled, files), quarantine_root,
+                   fmt="parquet", partition_by=files)
 
 
-def write_sites(labelled: DataFrame, archive_root: str, quarantine_root: str) -> None:
-    """Store labelled site lines: good rows in the site archive, bad ones in quarantine, per delivered file."""
+def write_sites(labelled: DataFrame, archive_root: str, quarantine_root: str | None) -> None:
+    """Store labelled site lines: good rows in the site archive, bad ones in quarantine (when given), per file."""
     files = SITE_PARTITIONS
     write_days(ops.with_file_markers(ops.typed_sites(labelled), labelled, files), archive_root, fmt="parquet",
                partition_by=files)
-    write_days(ops.with_file_markers(ops.quarantined(labelled).drop("feed"), labelled, files), quarantine_root,
-               fmt="parquet", partition_by=files)
+    if quarantine_root:
+        write_days(ops.with_file_markers(ops.quarantined(labelled).drop("feed"), labelled, files),
+                   quarantine_root, fmt="parquet", partition_by=files)
 
 
 def read_cell_archive(spark: SparkSession, root: str) -> DataFrame:

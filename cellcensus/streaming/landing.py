@@ -276,7 +276,7 @@ def refresh_stream(spark: SparkSession, stream: DataFrame, base_cells: DataFrame
     """Keep both results current as cell and site files land, late files included.
 
     Per micro-batch: good landed lines are added to typed cell and site
-    archives and bad ones quarantined (a redelivered path replaces its rows); the path days with a good
+    archives (a redelivered path replaces its rows; quarantine is the ingest's job); the path days with a good
     line are *touched*; every touched day is recomputed from the base data plus
     the landed files (a landed file replaces a base file of the same name) and
     overwritten in both results. Replaying a batch redoes the same overwrite, so
@@ -287,8 +287,8 @@ def refresh_stream(spark: SparkSession, stream: DataFrame, base_cells: DataFrame
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = ops.landed_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            landing_jobs.write_cells(ops.cell_part(landed), cells_root, f"{work}/quarantine/cells")
-            landing_jobs.write_sites(ops.site_part(landed), sites_root, f"{work}/quarantine/sites")
+            landing_jobs.write_cells(ops.cell_part(landed), cells_root, None)
+            landing_jobs.write_sites(ops.site_part(landed), sites_root, None)
             good = ops.cell_part(landed).unionByName(ops.site_part(landed)).where(F.col("status") == "ok")
             touched = sorted(date(r.year, r.month, r.day) for r in good.select(*DAY).distinct().collect())
         finally:
