@@ -34,22 +34,30 @@ def cell_days(cells: DataFrame) -> DataFrame:
 
 
 def cell_churn_daily(cells: DataFrame) -> DataFrame:
-    """Per feed and day (when the feed also delivered the day before): cells, added and removed."""
-    present = cell_days(cells).select(*CELL, "date")
-    prev = present.select(*CELL, F.date_add("date", 1).alias("date"), F.lit(True).alias("_was"))
-    both = present.withColumn("_is", F.lit(True)).join(prev, CELL + ["date"], "full")
-    per_day = both.groupBy("feed", "date").agg(
-        F.count_if(F.col("_is")).alias("cells"),
-        F.count_if(F.col("_is") & F.col("_was").isNull()).alias("added"),
-        F.count_if(F.col("_was") & F.col("_is").isNull()).alias("removed"),
+    """Per feed and day (when the feed also delivered the day before): cells, added and removed.
+
+    One window per cell gives each present day its previous and next present
+    day: a cell is added on a day not preceded by the calendar day before, and
+    removed on the day after a present day not followed by it.
+    """
+    w = _by_cell()
+    days = cell_days(cells).select(
+        *CELL, "date", F.lag("date").over(w).alias("_prev"), F.lead("date").over(w).alias("_next")
+    )
+    present = days.groupBy("feed", "date").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if(F.col("_prev").isNull() | (F.col("_prev") != F.date_sub("date", 1))).alias("added"),
     )
+    gone = days.where(F.col("_next").isNull() | (F.col("_next") != F.date_add("date", 1))) \
+        .groupBy("feed", F.date_add("date", 1).alias("date")).agg(F.count(F.lit(1)).alias("removed"))
     feed_days = cells.select("feed", day_date().alias("date")).distinct()
     eligible = feed_days.join(
         feed_days.select("feed", F.date_add("date", 1).alias("date")), ["feed", "date"], "left_semi"
     )
-    return per_day.join(eligible, ["feed", "date"], "inner").select(
-        "feed", *date_parts("date"), F.col("cells").cast("long"), F.col("added").cast("long"),
-        F.col("removed").cast("long"),
+    joined = eligible.join(present, ["feed", "date"], "left").join(gone, ["feed", "date"], "left")
+    return joined.select(
+        "feed", *date_parts("date"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("cells", "added", "removed")],
     )
 
 
