@@ -104,3 +104,15 @@ def test_stream_refresh_matches_reference_sql(spark, sf001, duck):
 
     got = streams.stream_refresh(spark, sf001)
     assert normalise(rows_of(got)) == normalise(duck_rows(duck, streams.STREAM_REFRESH_SQL))
+
+
+def test_older_redelivery_arriving_later_is_ignored(spark, tmp_path):
+    # Made-up deliveries of one path reaching the landing area out of order.
+    src = str(tmp_path / "landing")
+    arch, quar, ckpt = str(tmp_path / "a"), str(tmp_path / "q"), str(tmp_path / "c")
+    p = "lte/year=2024/month=3/day=18/a.csv"
+    _write(spark, [(p, 1, "h", T2), (p, 2, "2024;3;18;NEW;800;1", T2)], src)
+    streams.ingest_stream(spark, streams.landing_stream(spark, src), arch, quar, ckpt)
+    _write(spark, [(p, 1, "h", T1), (p, 2, "2024;3;18;OLD;800;1", T1)], src)
+    streams.ingest_stream(spark, streams.landing_stream(spark, src), arch, quar, ckpt)
+    assert [r.cell_identity for r in landing.read_cell_archive(spark, arch).collect()] == ["NEW"]
