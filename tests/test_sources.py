@@ -163,3 +163,20 @@ def test_archive_line_report_counts_good_bad_and_empty_lines(spark, tmp_path):
     site = [tuple(r) for r in archive_line_report(spark, root, "site").collect()]
     assert site == [("site", 2024, 2, 23, "s.csv", 1, 1, 0)]
     assert archive_line_report(spark, root, "gsm").count() == 0
+
+
+def test_day_selection_prunes_csv_day_folders(spark, tmp_path):
+    import contextlib
+    import io
+
+    from cellcensus.functions.columns import day_in
+
+    write_tree(str(tmp_path), SAMPLE)
+    df = read_cells(spark, str(tmp_path)).where(day_in([date(2018, 10, 25)]))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    plan = out.getvalue()
+    filters = [ln for ln in plan.splitlines() if ln.startswith("PartitionFilters:")]
+    assert len(filters) == 3 and all("day#" in ln and "25" in ln for ln in filters)
+    assert sorted(r.cell_identity for r in df.collect()) == ["A", "B", "G", "H", "N"]
