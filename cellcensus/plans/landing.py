@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,6 +101,43 @@ FROM parts WHERE in_layout AND feed = 'site' AND line_no <> 1 AND status = 'ok'
 LANDING_SITE_INGEST_SQL = _LABELS + "," + _LATEST + _SITE_ROWS_SELECT
 
 
+DELIVERY_INDEX_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
+
+def current_deliveries(spark: SparkSession, lines: DataFrame, index_root: str) -> DataFrame:
+    """``lines`` minus deliveries older than one already recorded for the same path in ``index_root``.
+
+    A delivery that shows up after a newer delivery of its path was stored is
+    skipped, so an out-of-order redelivery can never overwrite newer rows. A
+    repeated run with the same deliveries still passes: a delivery is not older
+    than itself.
+    """
+    try:
+        recorded = spark.read.schema(DELIVERY_INDEX_SCHEMA).parquet(index_root)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err):
+            return lines
+        raise
+    newest = recorded.groupBy("path").agg(F.max("arrived_at").alias("_stored"))
+    deliveries = lines.select("path", "arrived_at").distinct()
+    stale = deliveries.join(newest, "path").where(F.col("arrived_at") < F.col("_stored")).select("path", "arrived_at")
+    return lines.join(stale, ["path", "arrived_at"], "left_anti").select(*lines.columns)
+
+
+def record_deliveries(lines: DataFrame, index_root: str, batch_id: int | str) -> None:
+    """Add the deliveries of ``lines`` to the index, under their own ``batch_id`` partition.
+
+    Call it after the output of those lines is written; writing the same
+    batch again replaces its entries.
+    """
+    (lines.select("path", "arrived_at").distinct().withColumn("batch_id", F.lit(str(batch_id)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+     .parquet(index_root))
+
+
 @dataclass
 class IngestResult:
     """Where an ingest wrote, and per-delivery good/bad/empty line counts."""
@@ -109,18 +147,25 @@ class IngestResult:
     counts: DataFrame
 
 
-def ingest_cells(lines: DataFrame, archive_root: str, quarantine_root: str) -> IngestResult:
+def ingest_cells(lines: DataFrame, archive_root: str, quarantine_root: str,
+                 index_root: str | None = None, run_id: str | None = None) -> IngestResult:
     """Parse landed cell files, quarantine bad lines and add good rows to the typed archive.
 
     The archive is Parquet partitioned by feed, day and file; writing replaces
     only the files being ingested, so other files of the same day are kept and a
-    redelivered file replaces its earlier rows. Re-running is idempotent.
+    redelivered file replaces its earlier rows. Re-running is idempotent. With
+    ``index_root``, deliveries are recorded there under ``run_id`` and a later
+    run skips any delivery older than one already stored for its path.
     """
+    if index_root:
+        lines = current_deliveries(lines.sparkSession, lines, index_root)
     labelled = cell_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_cells(labelled, archive_root, quarantine_root)
     finally:
         labelled.unpersist()
+    if index_root:
+        record_deliveries(lines, index_root, run_id or "batch")
     return IngestResult(archive_root, quarantine_root, ops.per_delivery_counts(cell_lines(lines)))
 
 

@@ -245,33 +245,6 @@ def hourly_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- continuous ingest ---------------------------------------------------------
 
-DELIVERY_INDEX_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("arrived_at", T.TimestampType()),
-])
-
-
-def current_deliveries(spark: SparkSession, batch: DataFrame, index_root: str) -> DataFrame:
-    """The batch's lines minus deliveries older than one already recorded for the same path.
-
-    A delivery that reaches the stream after a newer delivery of its path was
-    stored is skipped, so an out-of-order redelivery can never overwrite newer
-    rows. A replayed batch still passes: its own deliveries are not older than
-    themselves.
-    """
-    newest = read_batches(spark, index_root, DELIVERY_INDEX_SCHEMA).groupBy("path").agg(
-        F.max("arrived_at").alias("_stored")
-    )
-    deliveries = batch.select("path", "arrived_at").distinct()
-    stale = deliveries.join(newest, "path").where(F.col("arrived_at") < F.col("_stored")).select("path", "arrived_at")
-    return batch.join(stale, ["path", "arrived_at"], "left_anti").select(*batch.columns)
-
-
-def record_deliveries(batch: DataFrame, index_root: str, batch_id: int) -> None:
-    """Add the batch's deliveries to the index (after the batch's output is written)."""
-    write_batch(batch.select("path", "arrived_at").distinct(), index_root, batch_id)
-
-
 def ingest_stream(spark: SparkSession, stream: DataFrame, archive_root: str, quarantine_root: str,
                   checkpoint: str):
     """Continuously parse landed cell files into the typed archive, quarantining bad lines.
@@ -283,8 +256,8 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, archive_root: str, qua
     index_root = f"{checkpoint.rstrip('/')}-deliveries"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landing_jobs.ingest_cells(current_deliveries(spark, batch, index_root), archive_root, quarantine_root)
-        record_deliveries(batch, index_root, batch_id)
+        landing_jobs.ingest_cells(landing_jobs.current_deliveries(spark, batch, index_root), archive_root, quarantine_root)
+        landing_jobs.record_deliveries(batch, index_root, batch_id)
 
     return run_batches(stream, handle, checkpoint)
 
@@ -317,7 +290,7 @@ def refresh_stream(spark: SparkSession, stream: DataFrame, base_cells: DataFrame
     index_root = f"{work}/deliveries"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = ops.landed_lines(current_deliveries(spark, batch, index_root)).persist(StorageLevel.MEMORY_AND_DISK)
+        landed = ops.landed_lines(landing_jobs.current_deliveries(spark, batch, index_root)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             landing_jobs.write_cells(ops.cell_part(landed), cells_root, None)
             landing_jobs.write_sites(ops.site_part(landed), sites_root, None)
@@ -325,7 +298,7 @@ def refresh_stream(spark: SparkSession, stream: DataFrame, base_cells: DataFrame
             touched = sorted(date(r.year, r.month, r.day) for r in good.select(*DAY).distinct().collect())
         finally:
             landed.unpersist()
-        record_deliveries(batch, index_root, batch_id)
+        landing_jobs.record_deliveries(batch, index_root, batch_id)
         # One row per touched day: a small list that is recorded and then recomputed.
         days_df = spark.createDataFrame([(d.year, d.month, d.day) for d in touched], TOUCHED_SCHEMA)
         write_batch(days_df, f"{work}/touched", batch_id)

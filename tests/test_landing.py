@@ -93,3 +93,15 @@ def test_redelivery_without_good_lines_still_replaces(spark, tmp_path):
     landing.ingest_cells(first, arch, quar)
     landing.ingest_cells(header_only, arch, quar)
     assert landing.read_cell_archive(spark, arch).count() == 0
+
+
+def test_batch_ingest_with_delivery_index_skips_an_older_delivery(spark, tmp_path):
+    # Made-up deliveries ingested in two runs, the newer one first.
+    p = "gsm/year=2024/month=3/day=18/a.csv"
+    newer = spark.createDataFrame([(p, 1, "h", T2), (p, 2, "2024;3;18;NEW;900;1", T2)], LANDING_SCHEMA)
+    older = spark.createDataFrame([(p, 1, "h", T1), (p, 2, "2024;3;18;OLD;900;1", T1)], LANDING_SCHEMA)
+    arch, quar, idx = str(tmp_path / "a"), str(tmp_path / "q"), str(tmp_path / "i")
+    landing.ingest_cells(newer, arch, quar, index_root=idx, run_id="1")
+    landing.ingest_cells(older, arch, quar, index_root=idx, run_id="2")
+    landing.ingest_cells(newer, arch, quar, index_root=idx, run_id="1")
+    assert [r.cell_identity for r in landing.read_cell_archive(spark, arch).collect()] == ["NEW"]
