@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from cellcensus.operators import landing as ops
 from cellcensus.sources.sinks import write_days
 from cellcensus.sources.tables import landing_lines
-from cellcensus.sources.workspace import new_run_dir
+from cellcensus.sources.workspace import cut_lineage, new_run_dir
 
 CELL_ARCHIVE_SCHEMA = T.StructType([
     T.StructField("line_no", T.IntegerType()),
@@ -124,6 +124,9 @@ def current_deliveries(spark: SparkSession, lines: DataFrame, index_root: str) -
     newest = recorded.groupBy("path").agg(F.max("arrived_at").alias("_stored"))
     deliveries = lines.select("path", "arrived_at").distinct()
     stale = deliveries.join(newest, "path").where(F.col("arrived_at") < F.col("_stored")).select("path", "arrived_at")
+    # Materialised (one row per skipped delivery) so that nothing read later still
+    # depends on the index files, which the caller rewrites afterwards.
+    stale = cut_lineage(stale)
     return lines.join(stale, ["path", "arrived_at"], "left_anti").select(*lines.columns)
 
 
@@ -157,6 +160,7 @@ def ingest_cells(lines: DataFrame, archive_root: str, quarantine_root: str,
     ``index_root``, deliveries are recorded there under ``run_id`` and a later
     run skips any delivery older than one already stored for its path.
     """
+    source = lines
     if index_root:
         lines = current_deliveries(lines.sparkSession, lines, index_root)
     labelled = cell_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
@@ -165,7 +169,7 @@ def ingest_cells(lines: DataFrame, archive_root: str, quarantine_root: str,
     finally:
         labelled.unpersist()
     if index_root:
-        record_deliveries(lines, index_root, run_id or "batch")
+        record_deliveries(source, index_root, run_id or "batch")
     return IngestResult(archive_root, quarantine_root, ops.per_delivery_counts(cell_lines(lines)))
 
 
