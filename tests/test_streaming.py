@@ -116,3 +116,21 @@ def test_older_redelivery_arriving_later_is_ignored(spark, tmp_path):
     _write(spark, [(p, 1, "h", T1), (p, 2, "2024;3;18;OLD;800;1", T1)], src)
     streams.ingest_stream(spark, streams.landing_stream(spark, src), arch, quar, ckpt)
     assert [r.cell_identity for r in landing.read_cell_archive(spark, arch).collect()] == ["NEW"]
+
+
+def test_hourly_windows_are_emitted_once_the_watermark_passes(spark, tmp_path):
+    # Made-up deliveries landing hours apart, one landed file per micro-batch.
+    src, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "windows"), str(tmp_path / "ckpt")
+    early = datetime.datetime(2024, 3, 19, 1, 10)
+    late = datetime.datetime(2024, 3, 19, 12, 30)
+    _write(spark, [("gsm/year=2024/month=3/day=18/a.csv", i, "x", early) for i in range(1, 4)], src)
+    _write(spark, [("lte/year=2024/month=3/day=18/b.csv", i, "x", late) for i in range(1, 3)], src)
+    stream = streams.landing_stream(spark, src, max_files_per_trigger=1)
+    mark = streams.hourly_arrivals(spark, stream, sink, ckpt, watermark="2 hours")
+    emitted = [(r.feed, r.lines) for r in spark.read.parquet(sink).collect()]
+    assert emitted == [("gsm", 3)]
+    assert mark.startswith("2024-03-19T10:30")
+    report = streams.hourly_report(spark, sink, spark.read.parquet(src), mark)
+    got = sorted((r.window_start, r.feed, r.deliveries, r.lines) for r in report.collect())
+    assert got == [(datetime.datetime(2024, 3, 19, 1, 0), "gsm", 1, 3),
+                   (datetime.datetime(2024, 3, 19, 12, 0), "lte", 1, 2)]
