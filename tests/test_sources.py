@@ -180,3 +180,16 @@ def test_day_selection_prunes_csv_day_folders(spark, tmp_path):
     filters = [ln for ln in plan.splitlines() if ln.startswith("PartitionFilters:")]
     assert len(filters) == 3 and all("day#" in ln and "25" in ln for ln in filters)
     assert sorted(r.cell_identity for r in df.collect()) == ["A", "B", "G", "H", "N"]
+
+
+def test_listing_gives_relative_paths_and_sizes_and_skips_hidden_files(spark, tmp_path):
+    root = str(tmp_path / "archive")
+    write_tree(root, {
+        "gsm/year=2024/month=3/day=1/part-0.csv": [CELL_HEADER],
+        "gsm/year=2024/month=3/day=1/_SUCCESS": [""],
+        "gsm/year=2024/month=3/day=1/.part-0.csv.crc": ["x"],
+        "site/notes.txt": ["abc"],
+    })
+    got = sorted((r.path, r.size_bytes) for r in list_files(spark, root).collect())
+    assert got == [("gsm/year=2024/month=3/day=1/part-0.csv", len(CELL_HEADER) + 1), ("site/notes.txt", 4)]
+    assert list_files(spark, str(tmp_path / "absent")).count() == 0
