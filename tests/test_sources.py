@@ -193,3 +193,25 @@ def test_listing_gives_relative_paths_and_sizes_and_skips_hidden_files(spark, tm
     got = sorted((r.path, r.size_bytes) for r in list_files(spark, root).collect())
     assert got == [("gsm/year=2024/month=3/day=1/part-0.csv", len(CELL_HEADER) + 1), ("site/notes.txt", 4)]
     assert list_files(spark, str(tmp_path / "absent")).count() == 0
+
+
+def test_parquet_conversion_rerun_replaces_only_that_day(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cellcensus.sources.tables import cell_rows, site_rows
+
+    cells, sites = cell_rows(spark, sf001), site_rows(spark, sf001)
+    target = str(tmp_path / "parquet")
+    jobs.convert_to_parquet(cells, sites, target)
+    before = jobs.read_parquet_archive(spark, target)
+    from tests.conftest import rows_of
+
+    other_days = rows_of(before.where("NOT (month = 3 AND day = 1)"))
+    day = "month = 3 AND day = 1"
+    changed = cells.where(day).withColumn("cell_identity", F.concat(F.lit("x-"), "cell_identity"))
+    jobs.convert_to_parquet(changed, sites.where(day), target)
+    after = jobs.read_parquet_archive(spark, target)
+    assert rows_of(after.where("NOT (month = 3 AND day = 1)")) == other_days
+    day_cells = after.where(day + " AND feed <> 'site'")
+    assert day_cells.count() == cells.where(day).count()
+    assert day_cells.where("cell_identity IS NOT NULL AND NOT cell_identity LIKE 'x-%'").count() == 0
