@@ -14,6 +14,7 @@ from cellcensus.operators import quality as ops
 from cellcensus.sources.sinks import write_days
 from cellcensus.sources.workspace import new_run_dir
 from cellcensus.sources.tables import (
+    archive_files,
     cell_rows,
     prior_device_count,
     prior_frequency_count,
@@ -294,3 +295,58 @@ FROM cell_rows GROUP BY year, month, day
 def wrong_day_report(spark: SparkSession, root: str) -> DataFrame:
     """Per path day, cell rows kept and dropped by ``drop_wrong_day_rows``."""
     return ops.wrong_day_report(cell_rows(spark, root))
+
+
+def _stale_days_sql() -> str:
+    from cellcensus.plans.archive import _COUNTING, _PARSED
+
+    return f"""
+ a AS ({_PARSED.format(table='archive_files')}),
+ rf AS ({_PARSED.format(table='result_files')}),
+ w AS (SELECT year, month, day, max(modified_at) AS written_at FROM rf
+       WHERE {_COUNTING} AND feed = 'deviceCount' GROUP BY ALL),
+ i AS (SELECT year, month, day, max(modified_at) AS latest_input_at FROM a
+       WHERE {_COUNTING} AND feed IN ('gsm', 'umts', 'lte', 'site') GROUP BY ALL),
+ stale AS (SELECT w.year, w.month, w.day FROM w JOIN i USING (year, month, day)
+           WHERE i.latest_input_at > w.written_at)"""
+
+
+STALE_DAY_CHANGES_SQL = "WITH " + _stale_days_sql() + """,
+ r AS (SELECT CAST(coalesce(s.site_id, 0) AS INT) AS site_id,
+              count(c.feed) FILTER (WHERE c.feed = 'gsm')  AS site_2g_cnt,
+              count(c.feed) FILTER (WHERE c.feed = 'umts') AS site_3g_cnt,
+              count(c.feed) FILTER (WHERE c.feed = 'lte')  AS site_4g_cnt, s.year, s.month, s.day
+       FROM site_rows s LEFT JOIN cell_rows c
+         ON s.site_id = c.site_id AND s.year = c.year AND s.month = c.month AND s.day = c.day
+       GROUP BY s.site_id, s.year, s.month, s.day),
+ p AS (SELECT site_id, site_2g_cnt, site_3g_cnt, site_4g_cnt, year, month, day, count(*) AS np
+       FROM prior_device_count WHERE (year, month, day) IN (SELECT year, month, day FROM stale) GROUP BY ALL),
+ rc AS (SELECT site_id, site_2g_cnt, site_3g_cnt, site_4g_cnt, year, month, day, count(*) AS nr FROM r
+        WHERE (year, month, day) IN (SELECT year, month, day FROM p) GROUP BY ALL),
+ j AS (SELECT coalesce(p.year, rc.year) AS year, coalesce(p.month, rc.month) AS month,
+              coalesce(p.day, rc.day) AS day, coalesce(np, 0) AS np, coalesce(nr, 0) AS nr
+       FROM p FULL JOIN rc ON p.site_id = rc.site_id AND p.site_2g_cnt = rc.site_2g_cnt
+         AND p.site_3g_cnt = rc.site_3g_cnt AND p.site_4g_cnt = rc.site_4g_cnt
+         AND p.year = rc.year AND p.month = rc.month AND p.day = rc.day)
+SELECT year, month, day, CAST(sum(least(np, nr)) AS BIGINT) AS matched,
+       CAST(sum(np - least(np, nr)) AS BIGINT) AS prior_only, CAST(sum(nr - least(np, nr)) AS BIGINT) AS recomputed_only
+FROM j GROUP BY year, month, day
+"""
+
+
+def stale_day_changes(spark: SparkSession, root: str) -> DataFrame:
+    """For deviceCount days whose input changed after they were written: stored rows versus a fresh count.
+
+    Only the stale days are read (their list, one row per day, comes from the
+    file listings); per day it reports rows that still match, stored-only rows
+    and recomputed-only rows, i.e. what a forced recompute of the day would change.
+    """
+    from cellcensus.functions.columns import day_in
+
+    stale = archive_ops.stale_result_days(archive_files(spark, root), result_files(spark, root), [DEVICE_COUNT])
+    days = sorted({date(r.year, r.month, r.day) for r in stale.select(*DAY).distinct().collect()})
+    recomputed = counts.site_technology_counts(
+        cell_rows(spark, root).where(day_in(days)), site_rows(spark, root).where(day_in(days))
+    )
+    prior = prior_device_count(spark, root).where(day_in(days)).select(*[f.name for f in DEVICE_COUNT_SCHEMA.fields])
+    return ops.multiset_compare(prior, recomputed, prior.columns)

@@ -84,6 +84,7 @@ def test_quantiles_within_one_percent_of_rank(spark, sf001, duck):
 
 EXTRA = [
     ("wrong_day_report", quality.wrong_day_report, quality.WRONG_DAY_REPORT_SQL),
+    ("stale_day_changes", quality.stale_day_changes, quality.STALE_DAY_CHANGES_SQL),
 ]
 
 
