@@ -215,3 +215,20 @@ def test_parquet_conversion_rerun_replaces_only_that_day(spark, sf001, tmp_path)
     day_cells = after.where(day + " AND feed <> 'site'")
     assert day_cells.count() == cells.where(day).count()
     assert day_cells.where("cell_identity IS NOT NULL AND NOT cell_identity LIKE 'x-%'").count() == 0
+
+
+def test_enriched_export_is_partitioned_by_day_in_the_given_folder(spark, sf001, tmp_path):
+    import glob
+
+    from cellcensus.operators import counts
+    from cellcensus.sources.tables import cell_rows, site_rows
+    from tests.conftest import rows_of
+
+    cells, sites = cell_rows(spark, sf001), site_rows(spark, sf001)
+    target = str(tmp_path / "export")
+    jobs.export_enriched_cells(cells, sites, target)
+    day_dirs = {p.split("/export/")[1].rsplit("/", 1)[0] for p in glob.glob(f"{target}/year=*/month=*/day=*/*.parquet")}
+    days = {f"year={r.year}/month={r.month}/day={r.day}" for r in cells.select("year", "month", "day").distinct()
+            .join(sites.select("year", "month", "day").distinct(), ["year", "month", "day"]).collect()}
+    assert day_dirs and day_dirs <= days
+    assert rows_of(jobs.read_enriched(spark, target)) == rows_of(counts.enrich_cells(cells, sites))
