@@ -9,8 +9,8 @@ bits are kept, packed into four numbers; counting the equal ones, less those
 equal by chance, estimates a pair's similarity and drops most candidates. The
 rest is confirmed on the full sets.
 
-No group is expanded into all its pairs. First each class meets only the
-smallest class that it shares a band with. Then only classes that share a band
+No group is expanded into all its pairs. First each class meets only the most
+central class that it shares a band with. Then only classes that share a band
 but are still in different groups meet each other.
 
 Letters A-Z are lower-cased; shorter texts form one run of all their words. A
@@ -128,6 +128,25 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     return right.join(left, ["a", "_block"]).where(similar("_left", "_right")).select("a", "b")
 
 
+def nearest_centres(members: DataFrame, packed: DataFrame) -> DataFrame:
+    """``a, b``: for each class ``b``, the most similar centre ``a`` of the bands that it is in.
+
+    A band's centre is the class that shares most bands with most others. In a
+    group of edited copies that is the text closest to their common original,
+    so it links to most of them even where they hardly link to each other.
+    """
+    scores = members.groupBy("class").agg(F.sum("_size").alias("_score"))
+    centres = members.join(scores, "class").groupBy("band").agg(F.max(F.struct("_score", "class"))["class"].alias("a"))
+    pairs = members.join(centres, "band").select("a", F.col("class").alias("b")).where("a != b").distinct()
+    estimate = estimated_similarity(F.col("packed"), F.col("_packed"))
+    return (
+        pairs.join(packed.withColumnRenamed("class", "b"), "b")
+        .join(packed.select(F.col("class").alias("a"), F.col("packed").alias("_packed")), "a")
+        .withColumn("_estimate", estimate).where(F.col("_estimate") >= LEAST_ESTIMATE)
+        .groupBy("b").agg(F.max(F.struct("_estimate", "a"))["a"].alias("a")).select("a", "b")
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
@@ -140,27 +159,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             F.min("doc_id").alias("doc_id"), F.min("bands").alias("bands"), F.min("packed").alias("packed")
         )
     )
-    members = classes.select("class", "packed", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("class").alias("a"), F.max("class").alias("_last")).where("a < _last")
-    packed = classes.select(F.col("class").alias("a"), F.col("packed").alias("_packed"))
-    near = estimated_similarity(F.col("packed"), F.col("_packed")) >= LEAST_ESTIMATE
-    first = (
-        members.join(shared.select("band", "a"), "band").where(F.col("a") < F.col("class"))
-        .select("a", F.col("class").alias("b"), "packed").distinct()
-        .join(packed, "a").where(near).groupBy("b").agg(F.min("a").alias("a"))
-    )
-    links = cut_lineage(confirmed(first.select("a", "b"), classes, docs))
+    members = classes.select("class", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
+    members = cut_lineage(members.join(sizes, "band"))
+    packed = classes.select("class", "packed")
+    first = cut_lineage(nearest_centres(members, packed))
+    links = cut_lineage(confirmed(first, classes, docs))
     groups = connected_components(links)
 
     # Classes that share a band and are still apart.
-    placed = members.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn(
+    placed = members.select("class", "band").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class")
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi")).where("_lo < _hi")
-    apart = cut_lineage(placed.join(mixed.select("band"), "band", "left_semi"))
+    apart = cut_lineage(placed.join(mixed.select("band"), "band", "left_semi").join(packed, "class"))
     other = apart.select("band", F.col("class").alias("a"), F.col("packed").alias("_packed"), F.col("component").alias("_other"))
     second = apart.withColumnRenamed("class", "b").join(other, "band").where(
-        (F.col("a") < F.col("b")) & (F.col("component") != F.col("_other")) & near
+        (F.col("a") < F.col("b")) & (F.col("component") != F.col("_other"))
+        & (estimated_similarity(F.col("packed"), F.col("_packed")) >= LEAST_ESTIMATE)
     ).select("a", "b").distinct()
     more = confirmed(second, classes, docs)
     groups = connected_components(links.union(more))
