@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def clean_line(line: str = "line") -> Column:
     """Remove a leading byte-order mark and one final carriage return."""
     no_bom = F.regexp_replace(F.col(line), "^\ufeff", "")
-    return F.regexp_replace(no_bom, "\r$", "")
+    return F.regexp_replace(no_bom, r"\r\z", "")
 
 
 def line_fields(cleaned: Column) -> Column:
@@ -37,5 +37,5 @@ def int_or_null(field: Column) -> Column:
 
 def identity_text(field: Column) -> Column:
     """A cell identity as written: surrounding double quotes removed, empty as null."""
-    unquoted = F.regexp_replace(field, r'^"(.*)"$', "$1")
+    unquoted = F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1")
     return F.when(unquoted != "", unquoted)

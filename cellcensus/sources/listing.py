@@ -8,28 +8,37 @@ which are never data files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcensus.model import LISTING_SCHEMA
 
 
+_SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+
+
+def path_below(path: Column, root: str) -> Column:
+    """``path`` relative to the absolute ``root``, however each of them writes its scheme and host."""
+    folder = re.sub(_SCHEME_AND_HOST, "", root).rstrip("/")
+    return F.substring(F.regexp_replace(path, _SCHEME_AND_HOST, ""), len(folder) + 2, 1 << 30)
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every (non-hidden) file below ``root`` with its path relative to ``root``; empty when absent."""
-    base = root.rstrip("/")
+    base = root.rstrip("/") or "/"
     try:
         df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err):
             return spark.createDataFrame([], LISTING_SCHEMA)
         raise
-    local = base.split(":", 1)[-1] if base.startswith("file:") else base
-    prefix = local if local.startswith("/") else "/" + local
-    rel = F.regexp_replace(F.col("path"), r"^[a-zA-Z]+:", "")
-    rel = F.substring(rel, len(prefix) + 2, 1 << 30) if prefix else rel
+    folder = spark._jvm.org.apache.hadoop.fs.Path(base)
+    whole = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString()
     return df.select(
-        rel.alias("path"),
+        path_below(F.col("path"), whole).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )

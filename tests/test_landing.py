@@ -6,6 +6,7 @@ import datetime
 
 import pytest
 
+from cellcensus.functions import lines
 from cellcensus.model import LANDING_SCHEMA
 from cellcensus.operators import landing as ops
 from cellcensus.plans import landing
@@ -105,3 +106,10 @@ def test_batch_ingest_with_delivery_index_skips_an_older_delivery(spark, tmp_pat
     landing.ingest_cells(older, arch, quar, index_root=idx, run_id="2")
     landing.ingest_cells(newer, arch, quar, index_root=idx, run_id="1")
     assert [r.cell_identity for r in landing.read_cell_archive(spark, arch).collect()] == ["NEW"]
+
+
+def test_only_one_final_carriage_return_is_dropped(spark):
+    lines_in = spark.createDataFrame([("1;2\r",), ("1;2\r\r",), ("1\r;2",)], "line string")
+    fields = lines.line_fields(lines.clean_line())
+    assert [tuple(r) for r in lines_in.select(lines.is_int_text(fields[0]), lines.is_int_text(fields[1])).collect()] == [
+        (True, True), (True, False), (False, True)]

@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from cellcensus.model import CELL_FILE_SCHEMA
 from cellcensus.plans import jobs
 from cellcensus.sources.csv_archive import read_cells, read_csv_typed, read_feed, read_sites
-from cellcensus.sources.listing import list_files
+from cellcensus.sources.listing import list_files, path_below
 from cellcensus.sources.sinks import read_days, write_days
 from cellcensus.model import DEVICE_COUNT_SCHEMA
 
@@ -232,3 +235,24 @@ def test_enriched_export_is_partitioned_by_day_in_the_given_folder(spark, sf001,
             .join(sites.select("year", "month", "day").distinct(), ["year", "month", "day"]).collect()}
     assert day_dirs and day_dirs <= days
     assert rows_of(jobs.read_enriched(spark, target)) == rows_of(counts.enrich_cells(cells, sites))
+
+
+def test_daily_job_finds_its_input_under_every_form_of_root(spark, tmp_path):
+    src = tmp_path / "in"
+    write_tree(str(src), SAMPLE)
+    roots = [str(src), f"file://{src}", f"file:{src}/", os.path.relpath(src)]
+    for i, root in enumerate(roots):
+        assert {r.path for r in list_files(spark, root).collect()} == set(SAMPLE)
+        written = jobs.run_daily(spark, root, os.path.relpath(tmp_path / f"out{i}")).written
+        assert written["deviceCount"] == [date(2018, 10, 24), date(2018, 10, 25)]
+
+
+@pytest.mark.parametrize("root, path", [
+    ("hdfs://name:8020/data/archive", "hdfs://name:8020/data/archive/lte/a.csv"),
+    ("hdfs:///data/archive/", "hdfs://name:8020/data/archive/lte/a.csv"),
+    ("s3a://bucket/archive", "s3a://bucket/archive/lte/a.csv"),
+    ("s3a://bucket/", "s3a://bucket/lte/a.csv"),
+    ("file:/data", "file:///data/lte/a.csv"),
+])
+def test_path_below_root(spark, root, path):
+    assert spark.createDataFrame([(path,)], "path string").select(path_below(F.col("path"), root)).first()[0] == "lte/a.csv"
