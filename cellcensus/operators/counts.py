@@ -33,7 +33,6 @@ from cellcensus.model import (
     KEY,
     catalog_bands,
 )
-from cellcensus.operators.joins import salted_join
 
 
 def technology_categories(feed: str = "feed") -> dict[str, Column]:
@@ -174,29 +173,21 @@ def counted_cells_per_site(cells: DataFrame, sites: DataFrame) -> DataFrame:
 ENRICHED_COLUMNS = ["feed", "cell_identity", "frequency_band", "site_id", *GENERATION_COLUMNS, *BAND_COLUMNS, *DAY]
 
 
-def enrich_cells(cells: DataFrame, sites: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def enrich_cells(cells: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per cell row on a listed site, carrying that site's twelve counts for the day.
 
     Counts describe the site that day with each cell row counted once (repeated
     site rows do not multiply). Cells with a null or unlisted site are dropped;
     every feed is kept. The per-site counts are aggregated first and joined back
-    to the raw cells with hot sites salted, so a site holding a large share of
-    the cells does not become one task.
+    to the raw cells; Spark's adaptive skew join splits a site that holds a large
+    share of the cells.
     """
     cats = all_categories()
-    counted = cell_counts_per_key(cells, {**cats, "_rows": F.lit(True)})
+    counted = cell_counts_per_key(cells, cats)
     site_info = listed_sites(sites).join(counted, KEY, "inner")
-    kw = {} if hot_rows is None else {"hot_rows": hot_rows}
-    from cellcensus.operators.joins import hot_keys
-
-    hot = hot_keys(site_info, KEY, "_rows", **kw)
-    joined = salted_join(
-        cells.where(F.col("site_id").isNotNull()).select("feed", "cell_identity", "frequency_band", *KEY),
-        site_info.drop("_rows"),
-        KEY,
-        "inner",
-        hot=hot,
-    )
+    raw = cells.where(F.col("site_id").isNotNull()).select("feed", "cell_identity", "frequency_band", *KEY)
+    # Adaptive joins split a hot key only between two fresh shuffles; the sites' own one is small.
+    joined = raw.join(site_info.repartition(*KEY), KEY)
     return joined.select(*ENRICHED_COLUMNS)
 
 

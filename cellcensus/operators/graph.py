@@ -7,7 +7,7 @@ smallest label of its sites and a site the smallest label of its cells, then
 each site also takes the label of its label (pointer jumping), so long chains
 converge in few rounds. No pairs of sites are ever enumerated, so a cell or
 site with many links costs a partially aggregated ``min``, not a quadratic
-blow-up; hub sites and large components are salted in the joins. The loop
+blow-up, and adaptive skew joins split hub sites and large components. The loop
 stops when no label changes; each round is checkpointed to the shared folder,
 which cuts the lineage and lets a lost executor resume from the last round.
 """
@@ -18,42 +18,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcensus.functions.columns import identity_key
-from cellcensus.operators.joins import hot_keys, salted_join
 from cellcensus.sources.workspace import cut_lineage
 
 
-def all_cell_site_edges(cells: DataFrame) -> DataFrame:
-    """Distinct ``(feed, cell_identity, site_id)`` links, null and blank identities and null sites left out."""
-    return (
-        cells.select(F.col("feed"), identity_key().alias("cell_identity"), "site_id")
-        .where(F.col("cell_identity").isNotNull() & F.col("site_id").isNotNull())
-        .distinct()
-    )
-
-
-def multi_site_edges(edges: DataFrame) -> DataFrame:
-    """Only the links of cells that were on at least two sites (the others link nothing)."""
-    spread = edges.groupBy("feed", "cell_identity").agg(
-        F.min("site_id").alias("_lo"), F.max("site_id").alias("_hi")
-    ).where(F.col("_lo") < F.col("_hi"))
-    return edges.join(spread.select("feed", "cell_identity"), ["feed", "cell_identity"], "left_semi")
-
-
 def cell_site_edges(cells: DataFrame) -> DataFrame:
-    """Distinct ``(cell, site_id)`` links for cells that were on at least two sites."""
-    return multi_site_edges(all_cell_site_edges(cells))
+    """Distinct ``(feed, cell_identity, site_id)`` links of cells that were on at least two sites.
+
+    Cells that never moved link nothing and are left out before the links are
+    made distinct. Null and blank identities and null sites are ignored.
+    """
+    cell = ["feed", "cell_identity"]
+    links = cells.select("feed", identity_key().alias("cell_identity"), "site_id").where(
+        F.col("cell_identity").isNotNull() & F.col("site_id").isNotNull()
+    )
+    moved = links.groupBy(*cell).agg(F.min("site_id").alias("_lo"), F.max("site_id").alias("_hi")).where("_lo < _hi")
+    return links.join(moved.select(*cell), cell, "left_semi").distinct()
 
 
-def site_components(cells: DataFrame, max_rounds: int = 100, hot_rows: int | None = None) -> DataFrame:
+def site_components(cells: DataFrame) -> DataFrame:
     """``site_id, component_id, sites`` for every site in a linked group of two or more sites."""
-    kw = {} if hot_rows is None else {"hot_rows": hot_rows}
-    edges = cut_lineage(multi_site_edges(cut_lineage(all_cell_site_edges(cells))))
-    # Sites carrying many links (a catch-all site) are salted in the edge join.
-    per_site = edges.groupBy("site_id").agg(F.count(F.lit(1)).alias("_links"))
-    hub_sites = hot_keys(per_site, ["site_id"], "_links", **kw)
+    edges = cut_lineage(cell_site_edges(cells))
     labels = cut_lineage(edges.select("site_id").distinct().withColumn("label", F.col("site_id")))
-    for _ in range(max_rounds):
-        linked = salted_join(edges, labels, ["site_id"], "inner", hot=hub_sites)
+    while True:
+        linked = edges.join(labels, "site_id")
         cell_label = linked.groupBy("feed", "cell_identity").agg(F.min("label").alias("label"))
         proposed = edges.join(cell_label, ["feed", "cell_identity"]).groupBy("site_id").agg(
             F.min("label").alias("_new")
@@ -62,10 +49,9 @@ def site_components(cells: DataFrame, max_rounds: int = 100, hot_rows: int | Non
             "site_id", "label", F.least("label", F.coalesce("_new", "label")).alias("_stepped")
         )
         # Pointer jumping: a site also takes the label of its label, so long
-        # chains shrink geometrically instead of by one link per round. Large
-        # components make their label a hot key, which is salted.
+        # chains shrink geometrically instead of by one link per round.
         jump = labels.select(F.col("site_id").alias("_stepped"), F.col("label").alias("_jump"))
-        jumped = salted_join(stepped, jump, ["_stepped"], "left", **kw)
+        jumped = stepped.join(jump, "_stepped", "left")
         updated = cut_lineage(
             jumped.select(
                 "site_id",
@@ -73,12 +59,9 @@ def site_components(cells: DataFrame, max_rounds: int = 100, hot_rows: int | Non
                 F.col("label").alias("_old"),
             )
         )
-        changed = updated.where(F.col("label") < F.col("_old")).limit(1).count()
         labels = updated.drop("_old")
-        if changed == 0:
+        if updated.where(F.col("label") < F.col("_old")).isEmpty():
             break
-    else:
-        raise RuntimeError(f"site components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("sites"))
     return labels.join(sizes, "label").where(F.col("sites") >= 2).select(
         "site_id", F.col("label").alias("component_id"), F.col("sites").cast("long")

@@ -111,20 +111,31 @@ def cell_history_scd2(cells: DataFrame) -> DataFrame:
     return _versions(items)
 
 
-def merge_cell_history(dimension: DataFrame, cells: DataFrame) -> DataFrame:
-    """Merge newly delivered days into a stored dimension.
+def merge_cell_days(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Two tables of cell days as one; a day in both takes the smallest band and site, as if its rows came together."""
+    return earlier.unionByName(later).groupBy(*CELL, "date").agg(
+        F.min("frequency_band").alias("frequency_band"), F.min("site_id").alias("site_id")
+    )
+
+
+def merge_cell_history(dimension: DataFrame, merged_days: DataFrame, new_days: DataFrame) -> DataFrame:
+    """Merge ``new_days`` into a stored dimension; the result equals a full build over all days.
 
-    Days after a cell's last ``valid_to`` extend its current version when the
-    value is unchanged, or close it and open a new version. Days on or before
-    that point were already merged and are ignored, so re-running a merge with
-    the same days changes nothing.
+    Both day tables are as from ``cell_days``; ``merged_days`` holds those that
+    ``dimension`` was built from. Days after a cell's last ``valid_to`` extend its
+    current version or open a new one. Cells with any other new day are rebuilt
+    from all of their days, since a late day can split a version.
     """
-    stored = dimension.select(*CELL, "valid_from", "valid_to", "frequency_band", "site_id")
-    high = stored.groupBy(*CELL).agg(F.max("valid_to").alias("_high"))
-    new_days = cell_days(cells).join(high, CELL, "left").where(
-        F.col("_high").isNull() | (F.col("date") > F.col("_high"))
-    ).select(*CELL, F.col("date").alias("valid_from"), F.col("date").alias("valid_to"), "frequency_band", "site_id")
-    return _versions(stored.unionByName(new_days))
+    ends = dimension.where("is_current").select(*CELL, F.col("valid_to").alias("_end"))
+    late = new_days.join(ends, CELL).where(F.col("date") <= F.col("_end")).select(*CELL).distinct()
+
+    def single_days(days: DataFrame) -> DataFrame:
+        return days.select(*CELL, F.col("date").alias("valid_from"), F.col("date").alias("valid_to"),
+                           "frequency_band", "site_id")
+
+    kept = dimension.drop("is_current").unionByName(single_days(new_days)).join(late, CELL, "left_anti")
+    rebuilt = merge_cell_days(merged_days.join(late, CELL, "left_semi"), new_days.join(late, CELL, "left_semi"))
+    return _versions(kept.unionByName(single_days(rebuilt)))
 
 
 def cell_presence_streaks(cells: DataFrame) -> DataFrame:

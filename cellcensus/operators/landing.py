@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from cellcensus.functions.lines import clean_line, identity_text, int_or_null, is_int_text, line_fields
 from cellcensus.functions.paths import parse_path
 from cellcensus.model import CELL_HEADER, DAY, LANDING_CELL_FEEDS, SITE_FEED, SITE_HEADER
-from cellcensus.operators.joins import salted_join
 
 CELL_NUMERIC = [0, 1, 2, 4, 5]
 SITE_NUMERIC = [0, 1, 2, 3]
@@ -59,24 +58,18 @@ def label_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_deliveries(lines: DataFrame, hot_rows: int | None = None, path_parts: bool = False) -> DataFrame:
+def latest_deliveries(lines: DataFrame, path_parts: bool = False) -> DataFrame:
     """Only the lines of each path's latest delivery; earlier deliveries are superseded.
 
-    Deliveries (one row each, with their line count) are aggregated once; the
-    latest per path and the hot deliveries both come from that small table, and
-    the lines are joined to it with large deliveries salted, so one huge file
-    does not become one task. With ``path_parts`` the path is parsed once per
-    delivery and its parts (feed, day, file name, layout flag) ride along the join.
+    The few latest deliveries get a shuffle of their own, so that adaptive joins
+    can split a file that holds most lines. With ``path_parts`` the path is
+    parsed once per file and its parts (feed, day, file name, layout flag) ride
+    along the join.
     """
-    from cellcensus.operators.joins import HOT_ROWS, hot_keys
-
-    deliveries = lines.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("_rows"))
-    latest = deliveries.groupBy("path").agg(F.max("arrived_at").alias("arrived_at"))
-    hot = hot_keys(deliveries, DELIVERY, "_rows", hot_rows or HOT_ROWS)
+    latest = lines.groupBy("path").agg(F.max("arrived_at").alias("arrived_at")).repartition(*DELIVERY)
     if not path_parts:
-        return salted_join(lines, latest, DELIVERY, "left_semi", hot=hot)
-    parts = latest.select(*DELIVERY, *parse_path("path")).drop("month_text", "day_text")
-    return salted_join(lines, parts, DELIVERY, "inner", hot=hot)
+        return lines.join(latest, DELIVERY, "left_semi").select(*lines.columns)
+    return lines.join(latest.select(*DELIVERY, *parse_path("path")).drop("month_text", "day_text"), DELIVERY)
 
 
 def landed_lines(lines: DataFrame) -> DataFrame:
@@ -85,19 +78,10 @@ def landed_lines(lines: DataFrame) -> DataFrame:
     return labelled.where(F.col("in_layout"))
 
 
-MARKER_LINE = 0
-
-
-def with_file_markers(rows: DataFrame, labelled: DataFrame, file_columns: list[str]) -> DataFrame:
-    """``rows`` plus one marker row (line 0, values null) per delivered file.
-
-    Stores partitioned by file replace a file's partition only when rows for it
-    are written; the marker guarantees that, so a redelivery without a single
-    good line still replaces the rows of the earlier delivery. Readers skip
-    line 0.
-    """
-    markers = labelled.select(*file_columns).distinct().withColumn("line_no", F.lit(MARKER_LINE))
-    return rows.unionByName(markers, allowMissingColumns=True)
+def delivered_lines(lines: DataFrame) -> DataFrame:
+    """Labelled lines in the day layout of every delivery, superseded ones included."""
+    parsed = lines.select("*", *parse_path("path")).drop("month_text", "day_text")
+    return label_lines(parsed.where(F.col("in_layout")))
 
 
 def cell_part(landed: DataFrame) -> DataFrame:
@@ -135,24 +119,24 @@ CELL_OUTPUT = ["feed", "year", "month", "day", "file_name", "line_no", "row_year
 SITE_OUTPUT = ["year", "month", "day", "file_name", "line_no", "row_year", "row_month", "row_day", "site_id"]
 
 
-def typed_cells(labelled: DataFrame) -> DataFrame:
-    """Good cell lines as typed rows (identity as written, quotes removed, empty as null)."""
+def typed_cells(labelled: DataFrame, *more: str) -> DataFrame:
+    """Good cell lines as typed rows (identity as written, quotes removed, empty as null), then the columns ``more``."""
     good = labelled.where(F.col("status") == "ok")
     return good.select(
         "feed", *DAY, "file_name", F.col("line_no").cast("int").alias("line_no"),
         int_or_null(_field(0)).alias("row_year"), int_or_null(_field(1)).alias("row_month"),
         int_or_null(_field(2)).alias("row_day"), identity_text(_field(3)).alias("cell_identity"),
-        int_or_null(_field(4)).alias("frequency_band"), int_or_null(_field(5)).alias("site_id"),
+        int_or_null(_field(4)).alias("frequency_band"), int_or_null(_field(5)).alias("site_id"), *more,
     )
 
 
-def typed_sites(labelled: DataFrame) -> DataFrame:
-    """Good site lines as typed rows."""
+def typed_sites(labelled: DataFrame, *more: str) -> DataFrame:
+    """Good site lines as typed rows, then the columns ``more``."""
     good = labelled.where(F.col("status") == "ok")
     return good.select(
         *DAY, "file_name", F.col("line_no").cast("int").alias("line_no"),
         int_or_null(_field(0)).alias("row_year"), int_or_null(_field(1)).alias("row_month"),
-        int_or_null(_field(2)).alias("row_day"), int_or_null(_field(3)).alias("site_id"),
+        int_or_null(_field(2)).alias("row_day"), int_or_null(_field(3)).alias("site_id"), *more,
     )
 
 

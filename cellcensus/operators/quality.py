@@ -3,8 +3,8 @@
 Each check counts or lists the rows that the counting jobs silently drop,
 multiply or misattribute. Checks that relate cells to sites aggregate the cells
 per site and day before joining, so a site with a huge share of the cells
-never becomes one task; the only raw-row join (listing orphan rows) salts hot
-sites.
+never becomes one task; the only raw-row join (listing orphan rows) leaves hot
+sites to adaptive skew joins, which need a fresh shuffle on both sides.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cellcensus.functions.columns import day_date, identity_key, in_catalog, trim_blank
 from cellcensus.model import CELL_FEEDS, CELL_ROW_COLUMNS, DAY, KEY, ROW_DAY, SITE_FEED
 from cellcensus.operators.counts import listed_sites
-from cellcensus.operators.joins import salted_join
 
 
 def right_day(df: DataFrame) -> F.Column:
@@ -36,13 +35,11 @@ def wrong_day_report(df: DataFrame) -> DataFrame:
     return df.groupBy(*DAY).agg(F.count_if(ok).alias("kept_rows"), F.count_if(~ok).alias("dropped_rows"))
 
 
-def orphan_cells(cells: DataFrame, sites: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def orphan_cells(cells: DataFrame, sites: DataFrame) -> DataFrame:
     """Cell rows that no listed site of their day can take: ``null_site`` or ``unknown_site``."""
     null_site = cells.where(F.col("site_id").isNull()).withColumn("reason", F.lit("null_site"))
-    kw = {} if hot_rows is None else {"hot_rows": hot_rows}
-    unknown = salted_join(
-        cells.where(F.col("site_id").isNotNull()), listed_sites(sites), KEY, "left_anti", **kw
-    ).withColumn("reason", F.lit("unknown_site"))
+    unknown = cells.where(F.col("site_id").isNotNull()).join(listed_sites(sites).repartition(*KEY), KEY, "left_anti") \
+        .withColumn("reason", F.lit("unknown_site"))
     return null_site.unionByName(unknown).select(*CELL_ROW_COLUMNS, "reason")
 
 
@@ -217,10 +214,11 @@ def feed_volume_drops(cells: DataFrame, sites: DataFrame, ratio: float = 0.5) ->
 def multiset_compare(prior: DataFrame, recomputed: DataFrame, columns: list[str]) -> DataFrame:
     """Per day: rows in both (with multiplicity), only in ``prior``, only in ``recomputed``.
 
-    Only days present in ``prior`` are reported.
+    Only days present in ``prior`` are reported; their list has one row per
+    calendar day and is broadcast.
     """
     p = prior.groupBy(*columns).agg(F.count(F.lit(1)).alias("_p"))
-    r = recomputed.join(prior.select(*DAY).distinct(), DAY, "left_semi") \
+    r = recomputed.join(F.broadcast(prior.select(*DAY).distinct()), DAY, "left_semi") \
         .groupBy(*columns).agg(F.count(F.lit(1)).alias("_r"))
     cond = reduce(lambda a, b: a & b, [p[c].eqNullSafe(r[c]) for c in columns])
     both = p.join(r, cond, "full").select(
@@ -263,11 +261,11 @@ def content_delta(cells: DataFrame, done_days: DataFrame) -> DataFrame:
     done = done_days.select(
         F.col("year").alias("row_year"), F.col("month").alias("row_month"), F.col("day").alias("row_day")
     )
-    pending = own.join(done, ROW_DAY, "left_anti")
-    return pending.groupBy(*ROW_DAY).agg(
+    per_day = own.groupBy(*ROW_DAY).agg(
         F.count(F.lit(1)).alias("cell_rows"),
-        F.count_if(~right_day(pending)).alias("misfiled_rows"),
+        F.count_if(~right_day(own)).alias("misfiled_rows"),
     )
+    return per_day.join(done, ROW_DAY, "left_anti")
 
 
 def day_snapshot_scan(cells: DataFrame, feed: str, days) -> DataFrame:

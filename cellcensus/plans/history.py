@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from cellcensus.operators import graph
 from cellcensus.operators import history as ops
@@ -151,37 +151,49 @@ def site_rehoming_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.site_components(cell_rows(spark, root))
 
 
-DIMENSION_SCHEMA = T.StructType([
-    T.StructField("feed", T.StringType()),
-    T.StructField("cell_identity", T.StringType()),
-    T.StructField("valid_from", T.DateType()),
-    T.StructField("valid_to", T.DateType()),
-    T.StructField("frequency_band", T.IntegerType()),
-    T.StructField("site_id", T.IntegerType()),
-    T.StructField("is_current", T.BooleanType()),
-])
+_VALUE = "frequency_band int, site_id int"
+DIMENSION_SCHEMA = f"feed string, cell_identity string, valid_from date, valid_to date, {_VALUE}, is_current boolean"
+CELL_DAYS_SCHEMA = f"feed string, cell_identity string, {_VALUE}, date date"
 
 
-def read_dimension(spark: SparkSession, path: str) -> DataFrame:
-    """The stored cell dimension at ``path``; empty when none has been stored yet."""
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; empty when none has been stored yet."""
     try:
-        return spark.read.schema(DIMENSION_SCHEMA).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err):
-            return spark.createDataFrame([], DIMENSION_SCHEMA)
-        raise
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _last_merge(spark: SparkSession, path: str) -> int:
+    return _stored(spark, f"{path}/merges", "merge int").agg(F.max("merge")).first()[0] or 0
+
+
+def read_dimension(spark: SparkSession, path: str) -> DataFrame:
+    """The stored cell dimension at ``path``; empty when none has been stored yet."""
+    return _stored(spark, f"{path}/dimension-{_last_merge(spark, path)}", DIMENSION_SCHEMA)
 
 
 def update_cell_history(spark: SparkSession, cells: DataFrame, path: str) -> None:
-    """Merge the days in ``cells`` into the dimension stored at ``path``.
+    """Merge the days in ``cells`` into the dimension stored at ``path``; they may come in any order.
 
-    Changed versions are closed and new ones opened; days already merged are
-    ignored, so a rerun with the same days changes nothing. The merged table is
-    checkpointed to the shared folder first, which cuts its dependency on the
-    stored files, and then replaces them.
+    Each merge writes a new dimension beside the last one and lists it once it is
+    complete, so a failed merge leaves the last one in use and can be repeated.
+    Older dimensions stay until someone removes them. The days merged so far are
+    kept as well: one row per cell and day.
     """
-    merged = cut_lineage(ops.merge_cell_history(read_dimension(spark, path), cells))
-    merged.write.mode("overwrite").parquet(path)
+    days = cut_lineage(ops.cell_days(cells))
+    merged = _stored(spark, f"{path}/days", CELL_DAYS_SCHEMA)
+    number = _last_merge(spark, path) + 1
+    ops.merge_cell_history(read_dimension(spark, path), merged, days).write.mode("overwrite").parquet(
+        f"{path}/dimension-{number}"
+    )
+    same_dates = merged.join(F.broadcast(days.select("date").distinct()), "date", "left_semi")
+    cut_lineage(ops.merge_cell_days(same_dates, days)).repartitionByRange("date", "cell_identity").write.mode(
+        "overwrite"
+    ).option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(f"{path}/days")
+    spark.createDataFrame([(number,)], "merge int").coalesce(1).write.mode("append").parquet(f"{path}/merges")
 
 
 def cell_history_scd2(spark: SparkSession, root: str) -> DataFrame:

@@ -58,6 +58,11 @@ def _as_date(row) -> date:
     return date(row["year"], row["month"], row["day"])
 
 
+#: Name and columns of the table that lists the days a run could not compute.
+REPORT = "refreshReport"
+REPORT_SCHEMA = "result string, date date, state string"
+
+
 def due_days(
     input_listing: DataFrame,
     result_listing: DataFrame | None,
@@ -97,8 +102,36 @@ def refresh_results(
 
     ``cells`` and ``sites`` may cover any number of days; only the due days are
     read (the day predicate reaches the scan as a partition or row-group filter).
-    ``result_listing`` defaults to a listing of ``output_root``.
+    ``result_listing`` defaults to a listing of ``output_root``. Days that could not
+    be computed are also stored, for ``read_report``.
+    """
+    report = _refresh(spark, cells, sites, output_root, input_listing, result_listing, mode, force_days, results)
+    days = [(r, d, state) for state in ("pending", "stale") for r, d in getattr(report, state)]
+    spark.createDataFrame(days, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        f"{output_root.rstrip('/')}/{REPORT}"
+    )
+    return report
+
+
+def read_report(spark: SparkSession, output_root: str) -> DataFrame:
+    """``result, date, state`` for each day that the last run could not compute for lack of site rows.
+
+    ``pending`` days were due; ``stale`` ones were to be recomputed, so older counts may remain.
     """
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{output_root.rstrip('/')}/{REPORT}")
+
+
+def clear_days(spark: SparkSession, output_root: str, days: list[tuple[str, date]]) -> None:
+    """Empty those of the ``(result, day)`` pairs that are stored; they count as not written afterwards."""
+    for result in sorted({r for r, _ in days}):
+        chosen = [d for r, d in days if r == result]
+        for row in read_result(spark, output_root, result).where(day_in(chosen)).select(*DAY).distinct().collect():
+            folder = f"{output_root.rstrip('/')}/{result}/year={row.year}/month={row.month}/day={row.day}"
+            # Without a header the file is empty, as listings of finished days expect.
+            spark.createDataFrame([], "line string").write.mode("overwrite").text(folder)
+
+
+def _refresh(spark, cells, sites, output_root, input_listing, result_listing, mode, force_days, results) -> RefreshReport:
     if mode == "missing" and result_listing is None:
         result_listing = list_files(spark, output_root)
     due = due_days(input_listing, result_listing, mode, force_days, results)

@@ -2,46 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from cellcensus.functions.columns import day_in
+from cellcensus.model import DAY
 from cellcensus.operators import landing as ops
-from cellcensus.sources.sinks import write_days
 from cellcensus.sources.tables import landing_lines
-from cellcensus.sources.workspace import cut_lineage, new_run_dir
-
-CELL_ARCHIVE_SCHEMA = T.StructType([
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("row_year", T.IntegerType()),
-    T.StructField("row_month", T.IntegerType()),
-    T.StructField("row_day", T.IntegerType()),
-    T.StructField("cell_identity", T.StringType()),
-    T.StructField("frequency_band", T.IntegerType()),
-    T.StructField("site_id", T.IntegerType()),
-    T.StructField("feed", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("day", T.IntegerType()),
-    T.StructField("file_name", T.StringType()),
-])
-SITE_ARCHIVE_SCHEMA = T.StructType([
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("row_year", T.IntegerType()),
-    T.StructField("row_month", T.IntegerType()),
-    T.StructField("row_day", T.IntegerType()),
-    T.StructField("site_id", T.IntegerType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("day", T.IntegerType()),
-    T.StructField("file_name", T.StringType()),
-])
-CELL_PARTITIONS = ["feed", "year", "month", "day", "file_name"]
-SITE_PARTITIONS = ["year", "month", "day", "file_name"]
+from cellcensus.sources.workspace import new_run_dir
+
+_DELIVERY = "path string, arrived_at timestamp"
+_DAY = "year int, month int, day int"
+CELL_ARCHIVE_SCHEMA = (
+    "file_name string, line_no int, row_year int, row_month int, row_day int, cell_identity string, "
+    f"frequency_band int, site_id int, {_DELIVERY}, feed string, {_DAY}"
+)
+SITE_ARCHIVE_SCHEMA = (
+    f"file_name string, line_no int, row_year int, row_month int, row_day int, site_id int, {_DELIVERY}, {_DAY}"
+)
+QUARANTINE_SCHEMA = f"file_name string, line_no int, line string, reason string, {_DELIVERY}, feed string, {_DAY}"
 
 # Reference SQL for the line labels.
 _LABELS = r"""
@@ -101,122 +85,91 @@ FROM parts WHERE in_layout AND feed = 'site' AND line_no <> 1 AND status = 'ok'
 LANDING_SITE_INGEST_SQL = _LABELS + "," + _LATEST + _SITE_ROWS_SELECT
 
 
-DELIVERY_INDEX_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("arrived_at", T.TimestampType()),
-])
-
-
-def current_deliveries(spark: SparkSession, lines: DataFrame, index_root: str) -> DataFrame:
-    """``lines`` minus deliveries older than one already recorded for the same path in ``index_root``.
-
-    A delivery that shows up after a newer delivery of its path was stored is
-    skipped, so an out-of-order redelivery can never overwrite newer rows. A
-    repeated run with the same deliveries still passes: a delivery is not older
-    than itself.
-    """
-    try:
-        recorded = spark.read.schema(DELIVERY_INDEX_SCHEMA).parquet(index_root)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err):
-            return lines
-        raise
-    newest = recorded.groupBy("path").agg(F.max("arrived_at").alias("_stored"))
-    deliveries = lines.select("path", "arrived_at").distinct()
-    stale = deliveries.join(newest, "path").where(F.col("arrived_at") < F.col("_stored")).select("path", "arrived_at")
-    # Materialised (one row per skipped delivery) so that nothing read later still
-    # depends on the index files, which the caller rewrites afterwards.
-    stale = cut_lineage(stale)
-    return lines.join(stale, ["path", "arrived_at"], "left_anti").select(*lines.columns)
-
-
-def record_deliveries(lines: DataFrame, index_root: str, batch_id: int | str) -> None:
-    """Add the deliveries of ``lines`` to the index, under their own ``batch_id`` partition.
-
-    Call it after the output of those lines is written; writing the same
-    batch again replaces its entries.
-    """
-    (lines.select("path", "arrived_at").distinct().withColumn("batch_id", F.lit(str(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-     .parquet(index_root))
-
-
 @dataclass
 class IngestResult:
-    """Where an ingest wrote, and per-delivery good/bad/empty line counts."""
+    """Where an ingest wrote, and the good, bad and empty lines of each delivery that it was given."""
 
     archive: str
-    quarantine: str
+    quarantine: str | None
     counts: DataFrame
 
 
-def ingest_cells(lines: DataFrame, archive_root: str, quarantine_root: str,
-                 index_root: str | None = None, run_id: str | None = None) -> IngestResult:
-    """Parse landed cell files, quarantine bad lines and add good rows to the typed archive.
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; empty when nothing was stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
-    The archive is Parquet partitioned by feed, day and file; writing replaces
-    only the files being ingested, so other files of the same day are kept and a
-    redelivered file replaces its earlier rows. Re-running is idempotent. With
-    ``index_root``, deliveries are recorded there under ``run_id`` and a later
-    run skips any delivery older than one already stored for its path.
+def _add_lines(rows: DataFrame, path: str, schema: str, partition_by: list[str], days: list[tuple[int, int, int]]) -> None:
+    """Append those of ``rows`` that the table does not hold yet.
+
+    A line is known by its delivery and number, so a repeated or resumed run adds
+    only what is missing. Tasks take ranges of lines: many tasks write a large file.
     """
-    source = lines
-    if index_root:
-        lines = current_deliveries(lines.sparkSession, lines, index_root)
-    labelled = cell_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_cells(labelled, archive_root, quarantine_root)
-    finally:
-        labelled.unpersist()
-    if index_root:
-        record_deliveries(source, index_root, run_id or "batch")
-    return IngestResult(archive_root, quarantine_root, ops.per_delivery_counts(cell_lines(lines)))
+    line = [*DAY, "path", "arrived_at", "line_no"]
+    known = _stored(rows.sparkSession, path, schema).where(day_in(days)).select(*line)
+    new = rows.join(known, line, "left_anti").select(*rows.columns)
+    new.repartitionByRange(*partition_by, "path", "line_no").write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def ingest_sites(lines: DataFrame, archive_root: str, quarantine_root: str) -> IngestResult:
-    """As ``ingest_cells`` for landed site files, into the typed site archive."""
-    labelled = ops.site_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+def _ingest(labelled: DataFrame, typed: Callable[..., DataFrame], schema: str, partition_by: list[str],
+            archive_root: str, quarantine_root: str | None) -> IngestResult:
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_sites(labelled, archive_root, quarantine_root)
+        # One row per path day; it limits what is read of the stored lines.
+        days = [tuple(r) for r in labelled.select(*DAY).distinct().collect()]
+        if days:
+            _add_lines(typed(labelled, "path", "arrived_at"), f"{archive_root}/rows", schema, partition_by, days)
+            if quarantine_root:
+                _add_lines(ops.quarantined(labelled), quarantine_root, QUARANTINE_SCHEMA, ["feed", *DAY], days)
+            # Readers see a delivery once it is listed here, also when none of its lines is good.
+            labelled.select("path", "arrived_at").distinct().write.mode("append").parquet(f"{archive_root}/deliveries")
     finally:
         labelled.unpersist()
-    return IngestResult(archive_root, quarantine_root, ops.per_delivery_counts(ops.site_lines(lines)))
+    return IngestResult(archive_root, quarantine_root, ops.per_delivery_counts(labelled))
 
 
-def cell_lines(lines: DataFrame) -> DataFrame:
-    return ops.cell_lines(lines)
+def ingest_cells(lines: DataFrame, archive_root: str, quarantine_root: str | None) -> IngestResult:
+    """Parse landed cell files: good lines go to the typed archive, the others to quarantine.
 
+    All deliveries are kept with their arrival time, and readers take the latest
+    of each path. Deliveries may thus come in parts, repeatedly or out of order.
+    """
+    return _ingest(ops.cell_part(ops.delivered_lines(lines)), ops.typed_cells, CELL_ARCHIVE_SCHEMA, ["feed", *DAY],
+                   archive_root, quarantine_root)
 
-def write_cells(labelled: DataFrame, archive_root: str, quarantine_root: str | None) -> None:
-    """Store labelled cell lines: good rows in the archive, bad ones in quarantine (when given), per file."""
-    files = CELL_PARTITIONS
-    write_days(ops.with_file_markers(ops.typed_cells(labelled), labelled, files), archive_root, fmt="parquet",
-               partition_by=files)
-    if quarantine_root:
-        write_days(ops.with_file_markers(ops.quarantined(labelled), labelled, files), quarantine_root,
-                   fmt="parquet", partition_by=files)
+
+def ingest_sites(lines: DataFrame, archive_root: str, quarantine_root: str | None) -> IngestResult:
+    """As ``ingest_cells`` for landed site files, into the typed site archive."""
+    return _ingest(ops.site_part(ops.delivered_lines(lines)), ops.typed_sites, SITE_ARCHIVE_SCHEMA, DAY,
+                   archive_root, quarantine_root)
 
 
-def write_sites(labelled: DataFrame, archive_root: str, quarantine_root: str | None) -> None:
-    """Store labelled site lines: good rows in the site archive, bad ones in quarantine (when given), per file."""
-    files = SITE_PARTITIONS
-    write_days(ops.with_file_markers(ops.typed_sites(labelled), labelled, files), archive_root, fmt="parquet",
-               partition_by=files)
-    if quarantine_root:
-        write_days(ops.with_file_markers(ops.quarantined(labelled).drop("feed"), labelled, files),
-                   quarantine_root, fmt="parquet", partition_by=files)
+def _current(spark: SparkSession, rows: DataFrame, archive_root: str) -> DataFrame:
+    """Those of ``rows`` that belong to the latest delivery of their path."""
+    latest = _stored(spark, f"{archive_root}/deliveries", _DELIVERY).groupBy("path").agg(
+        F.max("arrived_at").alias("arrived_at")
+    )
+    return rows.join(latest.repartition(*ops.DELIVERY), ops.DELIVERY, "left_semi")
 
 
 def read_cell_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The typed cell archive written by ``ingest_cells``, in its column order (file markers skipped)."""
-    df = spark.read.schema(CELL_ARCHIVE_SCHEMA).parquet(root)
-    return df.where(F.col("line_no") != ops.MARKER_LINE).select(*ops.CELL_OUTPUT)
+    """The rows of each cell file's latest delivery in the archive that ``ingest_cells`` writes."""
+    return _current(spark, _stored(spark, f"{root}/rows", CELL_ARCHIVE_SCHEMA), root).select(*ops.CELL_OUTPUT)
 
 
 def read_site_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The typed site archive written by ``ingest_sites`` (file markers skipped)."""
-    df = spark.read.schema(SITE_ARCHIVE_SCHEMA).parquet(root)
-    return df.where(F.col("line_no") != ops.MARKER_LINE).select(*ops.SITE_OUTPUT)
+    """The rows of each site file's latest delivery in the archive that ``ingest_sites`` writes."""
+    return _current(spark, _stored(spark, f"{root}/rows", SITE_ARCHIVE_SCHEMA), root).select(*ops.SITE_OUTPUT)
+
+
+def read_quarantine(spark: SparkSession, quarantine_root: str, archive_root: str) -> DataFrame:
+    """The bad lines of each file's latest delivery, with their reason."""
+    return _current(spark, _stored(spark, quarantine_root, QUARANTINE_SCHEMA), archive_root)
 
 
 def landing_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -266,4 +219,4 @@ GROUP BY path, arrived_at
 
 def landing_file_counts(spark: SparkSession, root: str) -> DataFrame:
     """Good, bad and empty lines per landed cell file (latest delivery), as counted by the ingest."""
-    return ops.per_delivery_counts(cell_lines(landing_lines(spark, root)))
+    return ops.per_delivery_counts(ops.cell_lines(landing_lines(spark, root)))

@@ -3,9 +3,9 @@
 Landed lines (``path, line_no, line, arrived_at``) are read as a file stream.
 Each job checkpoints its progress, so a restart neither loses nor repeats a
 micro-batch. Jobs that write through ``foreachBatch`` make every write
-idempotent: a batch's output goes to its own ``batch_id`` partition (or to the
-day/file partitions it recomputes) with dynamic overwrite, so a batch that is
-replayed after a failure replaces what it wrote the first time.
+idempotent: a batch's output goes to its own ``batch_id`` partition, overwrites
+the days that it recomputes, or adds only lines not stored yet. A batch that is
+replayed after a failure thus leaves the same content as one that ran once.
 
 The queries here run each stream with ``availableNow`` (process everything
 that has landed, then stop) and return the final content of its output.
@@ -14,21 +14,21 @@ that has landed, then stop) and return the final content of its output.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, datetime, timedelta, timezone
+from datetime import date
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellcensus.functions.columns import day_in
+from cellcensus.functions.columns import day_date
 from cellcensus.functions.paths import parse_path
-from cellcensus.model import CELL_ROW_COLUMNS, DAY, DEVICE_COUNT, LANDING_SCHEMA, SITE_ROW_COLUMNS
+from cellcensus.model import (
+    CELL_ROW_COLUMNS, DAY, DEVICE_COUNT, LANDING_CELL_FEEDS, LANDING_SCHEMA, SITE_FEED, SITE_ROW_COLUMNS,
+)
 from cellcensus.operators import landing as ops
 from cellcensus.plans import jobs
 from cellcensus.plans import landing as landing_jobs
-from cellcensus.sources.sinks import write_days
-from cellcensus.sources.tables import cell_rows, site_rows
+from cellcensus.sources.tables import cell_rows, landing_lines, site_rows
 from cellcensus.sources.workspace import new_run_dir
 
 
@@ -205,42 +205,32 @@ def hourly_arrivals(spark: SparkSession, stream: DataFrame, sink: str, checkpoin
     return (progress.get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
 
 
-def hourly_report(spark: SparkSession, sink: str, source_batch: DataFrame, watermark: str) -> DataFrame:
-    """Final hourly counts: windows the stream emitted, plus the still-open windows past the watermark.
+def hourly_report(spark: SparkSession, sink: str, source_batch: DataFrame) -> DataFrame:
+    """Hourly counts over all of ``source_batch``: what the stream emitted, plus the lines it has not.
 
-    When the input ends, windows newer than the watermark are still open in the
-    stream's state; they are closed here with one batch pass over the lines
-    after the watermark, so the report covers the whole stream.
+    Windows that are still open, and lines that landed after their window was
+    emitted, are missing in ``sink``. Comparing the line count of each delivery
+    finds them, whatever restarts lie in between, so every line counts once.
     """
-    mark = datetime.strptime(watermark.replace("Z", ""), "%Y-%m-%dT%H:%M:%S.%f").replace(tzinfo=timezone.utc)
-    schema = T.StructType([
-        T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-        T.StructField("feed", T.StringType()), T.StructField("path", T.StringType()),
-        T.StructField("arrived_at", T.TimestampType()), T.StructField("lines", T.LongType()),
-    ])
-    emitted = spark.read.schema(schema).parquet(sink)
-    tail = (
-        source_batch.withColumn("feed", F.split("path", "/", 2).getItem(0))
-        .where(F.col("arrived_at") >= F.lit(mark - timedelta(hours=1)))
-        .withColumn("window", F.window("arrived_at", "1 hour"))
-        .where(F.col("window.end") > F.lit(mark))
-        .groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                 "feed", "path", "arrived_at")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-    both = emitted.unionByName(tail)
-    return both.groupBy("window_start", "window_end", "feed").agg(
+    delivery = ["path", "arrived_at"]
+    emitted = spark.read.schema("path string, arrived_at timestamp, lines long").parquet(sink) \
+        .groupBy(*delivery).agg(F.sum("lines").alias("lines"))
+    landed = source_batch.groupBy(*delivery).agg(F.count(F.lit(1)).alias("_landed"))
+    missing = landed.join(emitted, delivery, "left").select(
+        *delivery, (F.col("_landed") - F.coalesce("lines", F.lit(0))).alias("lines")
+    ).where("lines > 0")
+    counted = emitted.unionByName(missing).groupBy(*delivery).agg(F.sum("lines").alias("lines"))
+    return counted.groupBy(F.window("arrived_at", "1 hour").alias("window"), F.split("path", "/", 2)[0].alias("feed")).agg(
         F.count(F.lit(1)).alias("deliveries"), F.sum("lines").cast("long").alias("lines")
-    )
+    ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+             "feed", "deliveries", "lines")
 
 
 def hourly_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries and lines per feed in hourly arrival windows over the whole landing stream."""
     run = new_run_dir(spark, "hourly_arrival_counts")
-    mark = hourly_arrivals(spark, table_stream(spark, root), f"{run}/windows", f"{run}/checkpoint")
-    from cellcensus.sources.tables import landing_lines
-
-    return hourly_report(spark, f"{run}/windows", landing_lines(spark, root), mark)
+    hourly_arrivals(spark, table_stream(spark, root), f"{run}/windows", f"{run}/checkpoint")
+    return hourly_report(spark, f"{run}/windows", landing_lines(spark, root))
 
 
 # --- continuous ingest ---------------------------------------------------------
@@ -249,15 +239,12 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, archive_root: str, qua
                   checkpoint: str):
     """Continuously parse landed cell files into the typed archive, quarantining bad lines.
 
-    Each batch writes the files it carries (their latest delivery); a later
-    delivery of the same path replaces the file's rows, and an older delivery
-    arriving after a newer one is ignored.
+    A delivery may spread over several batches. The archive adds only lines that
+    it lacks, so a replayed batch changes nothing.
     """
-    index_root = f"{checkpoint.rstrip('/')}-deliveries"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landing_jobs.ingest_cells(landing_jobs.current_deliveries(spark, batch, index_root), archive_root, quarantine_root)
-        landing_jobs.record_deliveries(batch, index_root, batch_id)
+        landing_jobs.ingest_cells(batch, archive_root, quarantine_root)
 
     return run_batches(stream, handle, checkpoint)
 
@@ -271,75 +258,53 @@ def stream_landing_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streaming refresh of the results -------------------------------------------
 
-TOUCHED_SCHEMA = T.StructType([T.StructField(c, T.IntegerType()) for c in DAY])
-
-
 def refresh_stream(spark: SparkSession, stream: DataFrame, base_cells: DataFrame, base_sites: DataFrame,
                    work: str, output_root: str, checkpoint: str):
     """Keep both results current as cell and site files land, late files included.
 
-    Per micro-batch: good landed lines are added to typed cell and site
-    archives (a redelivered path replaces its rows; quarantine is the ingest's job); the path days with a good
-    line are *touched*; every touched day is recomputed from the base data plus
-    the landed files (a landed file replaces a base file of the same name) and
-    overwritten in both results. Replaying a batch redoes the same overwrite, so
-    restarts are harmless.
+    Each micro-batch adds its lines to typed archives under ``work``. Then the day
+    of every landed path is recomputed from the base rows plus the good lines of
+    the latest deliveries, and overwritten in both results. Replaying a batch
+    redoes the same overwrite, so restarts are harmless.
     """
-    cells_root, sites_root = f"{work}/cells", f"{work}/sites"
-
-    index_root = f"{work}/deliveries"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = ops.landed_lines(landing_jobs.current_deliveries(spark, batch, index_root)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            landing_jobs.write_cells(ops.cell_part(landed), cells_root, None)
-            landing_jobs.write_sites(ops.site_part(landed), sites_root, None)
-            good = ops.cell_part(landed).unionByName(ops.site_part(landed)).where(F.col("status") == "ok")
-            touched = sorted(date(r.year, r.month, r.day) for r in good.select(*DAY).distinct().collect())
-        finally:
-            landed.unpersist()
-        landing_jobs.record_deliveries(batch, index_root, batch_id)
-        # One row per touched day: a small list that is recorded and then recomputed.
-        days_df = spark.createDataFrame([(d.year, d.month, d.day) for d in touched], TOUCHED_SCHEMA)
-        write_batch(days_df, f"{work}/touched", batch_id)
-        if touched:
-            recompute_days(spark, touched, base_cells, base_sites, cells_root, sites_root, output_root)
+        landing_jobs.ingest_cells(batch, f"{work}/cells", None)
+        landing_jobs.ingest_sites(batch, f"{work}/sites", None)
+        paths = batch.select("path").distinct().select(*parse_path("path"))
+        known = paths.where(F.col("in_layout") & F.col("feed").isin([*LANDING_CELL_FEEDS, SITE_FEED]))
+        # One row per landed day; folders like month=13 name none.
+        days = sorted(r.date for r in known.select(day_date().alias("date")).where("date IS NOT NULL").distinct().collect())
+        if days:
+            recompute_days(spark, days, base_cells, base_sites, work, output_root)
 
     return run_batches(stream, handle, checkpoint)
 
 
-def _landed(spark: SparkSession, root: str, schema: T.StructType, columns: list[str]) -> DataFrame:
-    try:
-        stored = spark.read.schema(schema).parquet(root)
-        return stored.where(F.col("line_no") != ops.MARKER_LINE).select(*columns)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema).select(*columns)
-        raise
-
-
 def recompute_days(spark: SparkSession, days: list[date], base_cells: DataFrame, base_sites: DataFrame,
-                   cells_root: str, sites_root: str, output_root: str) -> None:
+                   work: str, output_root: str) -> None:
     """Recompute ``days`` of both results from base rows plus landed rows and overwrite them."""
-    landed_cells = _landed(spark, cells_root, landing_jobs.CELL_ARCHIVE_SCHEMA, CELL_ROW_COLUMNS).where(day_in(days))
-    landed_sites = _landed(spark, sites_root, landing_jobs.SITE_ARCHIVE_SCHEMA, SITE_ROW_COLUMNS).where(day_in(days))
-    cell_files = landed_cells.select("feed", *DAY, "file_name").distinct()
-    site_files = landed_sites.select(*DAY, "file_name").distinct()
-    cells = base_cells.where(day_in(days)).select(*CELL_ROW_COLUMNS) \
-        .join(cell_files, ["feed", *DAY, "file_name"], "left_anti").unionByName(landed_cells)
-    sites = base_sites.where(day_in(days)).select(*SITE_ROW_COLUMNS) \
-        .join(site_files, [*DAY, "file_name"], "left_anti").unionByName(landed_sites)
-    jobs.refresh_results(spark, cells, sites, output_root, mode="force", force_days=days)
+    landed_cells = landing_jobs.read_cell_archive(spark, f"{work}/cells").select(*CELL_ROW_COLUMNS)
+    landed_sites = landing_jobs.read_site_archive(spark, f"{work}/sites").select(*SITE_ROW_COLUMNS)
+    cells = base_cells.select(*CELL_ROW_COLUMNS).unionByName(landed_cells)
+    sites = base_sites.select(*SITE_ROW_COLUMNS).unionByName(landed_sites)
+    report = jobs.refresh_results(spark, cells, sites, output_root, mode="force", force_days=days)
+    jobs.clear_days(spark, output_root, report.stale)
+
+
+def landed_days(spark: SparkSession, work: str) -> DataFrame:
+    """Days for which a latest delivery holds a good line."""
+    cells = landing_jobs.read_cell_archive(spark, f"{work}/cells").select(*DAY)
+    return cells.union(landing_jobs.read_site_archive(spark, f"{work}/sites").select(*DAY)).distinct()
 
 
 def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Run the streaming refresh over the landing stream; return deviceCount of every touched day."""
+    """Run the streaming refresh over the landing stream; return deviceCount of every day with landed rows."""
     run = new_run_dir(spark, "stream_refresh")
     refresh_stream(spark, table_stream(spark, root), cell_rows(spark, root), site_rows(spark, root),
                    f"{run}/work", f"{run}/out", f"{run}/checkpoint")
-    touched = read_batches(spark, f"{run}/work/touched", TOUCHED_SCHEMA).distinct()
     result = jobs.read_result(spark, f"{run}/out", DEVICE_COUNT)
-    return result.join(touched, DAY, "left_semi").select(*result.columns)
+    return result.join(F.broadcast(landed_days(spark, f"{run}/work")), DAY, "left_semi").select(*result.columns)
 
 
 # Reference SQL for the streams' final content over the whole landing table.

@@ -37,9 +37,9 @@ def test_scd2_merge_equals_full_build_and_is_idempotent(spark, sf001):
     cells = cell_rows(spark, sf001)
     first = cells.where("month = 2")
     full = ops.cell_history_scd2(cells)
-    merged = ops.merge_cell_history(ops.cell_history_scd2(first), cells)
+    merged = ops.merge_cell_history(ops.cell_history_scd2(first), ops.cell_days(first), ops.cell_days(cells))
     assert rows_of(merged) == rows_of(full)
-    again = ops.merge_cell_history(merged, cells.where("month = 3"))
+    again = ops.merge_cell_history(merged, ops.cell_days(cells), ops.cell_days(cells.where("month = 3")))
     assert rows_of(again) == rows_of(full)
 
 
@@ -126,7 +126,26 @@ def test_stored_dimension_update_is_incremental_and_idempotent(spark, sf001, tmp
     assert rows_of(history.read_dimension(spark, path)) == stored
 
 
-def test_components_long_chain_and_salted_hubs(spark):
+def test_days_merged_in_any_order_equal_a_full_build(spark, tmp_path):
+    # Made-up days of one cell: it is on site 2 only on the day that is merged last.
+    def on(day, site):
+        return Row(feed="lte", year=2024, month=1, day=day, file_name="f", row_year=2024, row_month=1, row_day=day,
+                   cell_identity="A", frequency_band=800, site_id=site)
+
+    days = [spark.createDataFrame([on(d, s)], CELL_ROWS_SCHEMA) for d, s in ((1, 1), (5, 1), (3, 2))]
+    path = str(tmp_path / "dimension")
+    for rows in days:
+        history.update_cell_history(spark, rows, path)
+    full = rows_of(ops.cell_history_scd2(days[0].union(days[1]).union(days[2])))
+    assert len(full) == 3 and rows_of(history.read_dimension(spark, path)) == full
+    # A write that never finished is not listed, so readers keep the last complete dimension.
+    days[0].write.parquet(f"{path}/dimension-4")
+    assert rows_of(history.read_dimension(spark, path)) == full
+    history.update_cell_history(spark, days[0], path)
+    assert rows_of(history.read_dimension(spark, path)) == full
+
+
+def test_components_long_chain_and_hubs(spark):
     # Made-up cells forming a 40-site chain plus a hub site linked to many others.
     def row(ident, site):
         return Row(feed="lte", year=2024, month=1, day=1, file_name="f", row_year=2024, row_month=1, row_day=1,
@@ -138,6 +157,6 @@ def test_components_long_chain_and_salted_hubs(spark):
     for i in range(30):
         rows += [row(f"hub{i}", 5), row(f"hub{i}", 100 + i)]
     cells = spark.createDataFrame(rows, CELL_ROWS_SCHEMA)
-    got = sorted(tuple(r) for r in graph.site_components(cells, hot_rows=3).collect())
+    got = sorted(tuple(r) for r in graph.site_components(cells).collect())
     edges = [((r.feed, r.cell_identity), r.site_id) for r in rows]
     assert got == _brute_components(edges)

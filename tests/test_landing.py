@@ -89,25 +89,43 @@ def test_redelivery_without_good_lines_still_replaces(spark, tmp_path):
     assert [r.cell_identity for r in landing.read_cell_archive(spark, arch).collect()] == ["A"]
     landing.ingest_cells(broken, arch, quar)
     assert landing.read_cell_archive(spark, arch).count() == 0
-    quarantine = spark.read.parquet(quar).where("line_no <> 0").collect()
+    quarantine = landing.read_quarantine(spark, quar, arch).collect()
     assert [(r.line_no, r.reason) for r in quarantine] == [(2, "bad_value")]
     landing.ingest_cells(first, arch, quar)
     landing.ingest_cells(header_only, arch, quar)
     assert landing.read_cell_archive(spark, arch).count() == 0
 
 
-def test_batch_ingest_with_delivery_index_skips_an_older_delivery(spark, tmp_path):
+def test_older_delivery_ingested_later_is_not_used(spark, tmp_path):
     # Made-up deliveries ingested in two runs, the newer one first.
     p = "gsm/year=2024/month=3/day=18/a.csv"
     newer = spark.createDataFrame([(p, 1, "h", T2), (p, 2, "2024;3;18;NEW;900;1", T2)], LANDING_SCHEMA)
     older = spark.createDataFrame([(p, 1, "h", T1), (p, 2, "2024;3;18;OLD;900;1", T1)], LANDING_SCHEMA)
-    arch, quar, idx = str(tmp_path / "a"), str(tmp_path / "q"), str(tmp_path / "i")
-    landing.ingest_cells(newer, arch, quar, index_root=idx, run_id="1")
-    landing.ingest_cells(older, arch, quar, index_root=idx, run_id="2")
-    landing.ingest_cells(newer, arch, quar, index_root=idx, run_id="1")
+    arch, quar = str(tmp_path / "a"), str(tmp_path / "q")
+    landing.ingest_cells(newer, arch, quar)
+    landing.ingest_cells(older, arch, quar)
+    landing.ingest_cells(newer, arch, quar)
     assert [r.cell_identity for r in landing.read_cell_archive(spark, arch).collect()] == ["NEW"]
 
 
+def test_delivery_in_parts_keeps_every_line_and_many_tasks_write_it(spark, tmp_path):
+    # Made-up delivery whose lines come in two runs that overlap.
+    p = "gsm/year=2024/month=3/day=18/a.csv"
+    lines = spark.range(1, 4001).selectExpr(f"'{p}' path", "CAST(id AS INT) line_no",
+                                            "concat('2024;3;18;C', id, ';900;1') line", "TIMESTAMP '2024-03-19' arrived_at")
+    arch, quar = str(tmp_path / "a"), str(tmp_path / "q")
+    # So few lines would otherwise be merged into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        landing.ingest_cells(lines.where("line_no <= 2500"), arch, quar)
+        landing.ingest_cells(lines.where("line_no > 1500"), arch, quar)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = landing.read_cell_archive(spark, arch)
+    assert sorted(r.line_no for r in stored.collect()) == list(range(2, 4001))
+    assert len(spark.read.parquet(f"{arch}/rows").inputFiles()) > 4
+
+
 def test_only_one_final_carriage_return_is_dropped(spark):
     lines_in = spark.createDataFrame([("1;2\r",), ("1;2\r\r",), ("1\r;2",)], "line string")
     fields = lines.line_fields(lines.clean_line())

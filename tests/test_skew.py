@@ -1,59 +1,35 @@
-"""Hot keys are salted without changing any result."""
+"""A site that holds most rows is split over tasks by adaptive joins."""
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import functions as F
-
-from cellcensus.model import KEY
+from cellcensus.model import CELL_ROWS_SCHEMA, SITE_ROWS_SCHEMA
 from cellcensus.operators import counts, quality
-from cellcensus.operators.joins import salted_join
-from cellcensus.sources.tables import cell_rows, site_rows
-from tests.conftest import rows_of
-
-
-def _odd(spark):
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    return cell_rows(spark, root), site_rows(spark, root)
-
-
-def test_salted_joins_equal_plain_joins(spark):
-    cells, sites = _odd(spark)
-    listed = counts.listed_sites(sites)
-    big = cells.where(F.col("site_id").isNotNull())
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        plain = big.join(listed.withColumn("flag", F.lit(1)) if how in ("inner", "left") else listed, KEY, how)
-        small = listed.withColumn("flag", F.lit(1)) if how in ("inner", "left") else listed
-        salted = salted_join(big, small, KEY, how, hot_rows=50, buckets=7)
-        assert rows_of(salted.select(*plain.columns)) == rows_of(plain), how
-
-
-def test_hot_site_salting_keeps_enrichment_and_orphans_exact(spark):
-    cells, sites = _odd(spark)
-    assert rows_of(counts.enrich_cells(cells, sites, hot_rows=20)) == rows_of(counts.enrich_cells(cells, sites))
-    assert rows_of(quality.orphan_cells(cells, sites, hot_rows=20)) == rows_of(quality.orphan_cells(cells, sites))
-
-
-def test_catch_all_site_is_found_hot(spark):
-    from cellcensus.operators.joins import hot_keys
-
-    cells, _ = _odd(spark)
-    per_key = cells.where("site_id IS NOT NULL").groupBy(*KEY).count()
-    total = cells.count()
-    hot = hot_keys(per_key, KEY, "count", hot_rows=max(1, total // 1000)).collect()
-    assert any(r.site_id == 1000000000 for r in hot)
-
-
-def test_salted_latest_delivery_selection_is_exact(spark, sf001):
-    from cellcensus.operators import landing
-    from cellcensus.sources.tables import landing_lines
 
-    lines = landing_lines(spark, sf001)
-    plain = landing.latest_deliveries(lines)
-    salted = landing.latest_deliveries(lines, hot_rows=100)
-    assert rows_of(salted) == rows_of(plain)
-    with_parts = landing.latest_deliveries(lines, hot_rows=100, path_parts=True)
-    assert rows_of(with_parts.select(*lines.columns)) == rows_of(plain)
-    superseded = lines.join(plain.select("path", "arrived_at").distinct(), ["path", "arrived_at"], "left_anti")
-    assert superseded.count() > 0
+SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
+
+
+def test_joins_of_raw_rows_split_a_hot_site(spark):
+    # Made-up rows: one site holds nine of ten cells.
+    cells = spark.range(0, 40_000, 1, 8).selectExpr(
+        "'lte' feed", "2024 year", "1 month", "1 day", "'f' file_name", "2024 row_year", "1 row_month", "1 row_day",
+        "uuid() cell_identity", "800 frequency_band", "CAST(if(id % 10 > 0, 7, id) AS INT) site_id",
+    ).select(*CELL_ROWS_SCHEMA.fieldNames())
+    sites = spark.createDataFrame([(2024, 1, 1, "s", 2024, 1, 1, 7)],
+                                  "year int, month int, day int, file_name string, row_year int, row_month int, "
+                                  "row_day int, site_id int").select(*SITE_ROWS_SCHEMA.fieldNames())
+    before = {name: spark.conf.get(name, None) for name in SMALL}
+    for name, value in SMALL.items():
+        spark.conf.set(name, value)
+    try:
+        for joined, rows in ((counts.enrich_cells(cells, sites), 36_000), (quality.orphan_cells(cells, sites), 4_000)):
+            assert len(joined.collect()) == rows
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -130,7 +130,39 @@ def test_hourly_windows_are_emitted_once_the_watermark_passes(spark, tmp_path):
     emitted = [(r.feed, r.lines) for r in spark.read.parquet(sink).collect()]
     assert emitted == [("gsm", 3)]
     assert mark.startswith("2024-03-19T10:30")
-    report = streams.hourly_report(spark, sink, spark.read.parquet(src), mark)
+    streams.hourly_arrivals(spark, stream, sink, ckpt, watermark="2 hours")
+    report = streams.hourly_report(spark, sink, spark.read.parquet(src))
     got = sorted((r.window_start, r.feed, r.deliveries, r.lines) for r in report.collect())
     assert got == [(datetime.datetime(2024, 3, 19, 1, 0), "gsm", 1, 3),
                    (datetime.datetime(2024, 3, 19, 12, 0), "lte", 1, 2)]
+    # A late file, and later lines of a delivery that was emitted already, land after a restart.
+    _write(spark, [("gsm/year=2024/month=3/day=18/c.csv", 1, "x", early)], src)
+    _write(spark, [("gsm/year=2024/month=3/day=18/a.csv", 4, "x", early)], src)
+    streams.hourly_arrivals(spark, stream, sink, ckpt, watermark="2 hours")
+    report = streams.hourly_report(spark, sink, spark.read.parquet(src))
+    assert sorted((r.feed, r.deliveries, r.lines) for r in report.collect()) == [("gsm", 2, 5), ("lte", 1, 2)]
+
+
+def test_redelivery_without_good_lines_removes_counts(spark, tmp_path):
+    # Made-up files: first the cells, then the sites are delivered again without a good line.
+    from cellcensus.model import CELL_ROWS_SCHEMA, SITE_ROWS_SCHEMA
+    from cellcensus.plans import jobs
+
+    src, work, out, ckpt = (str(tmp_path / n) for n in ("landing", "work", "out", "ckpt"))
+    cells = "lte/year=2024/month=3/day=18/part-0.csv"
+    sites = "site/year=2024/month=3/day=18/part-0.csv"
+
+    def land(*rows):
+        _write(spark, list(rows), src)
+        streams.refresh_stream(spark, streams.landing_stream(spark, src), spark.createDataFrame([], CELL_ROWS_SCHEMA),
+                               spark.createDataFrame([], SITE_ROWS_SCHEMA), work, out, ckpt)
+        return [[tuple(r)[:4] for r in jobs.read_result(spark, out, name).collect()]
+                for name in ("deviceCount", "frequencyCount")]
+
+    device, bands = land((cells, 2, "2024;3;18;A;800;7", T1), (sites, 2, "2024;3;18;7", T1))
+    assert device == [(7, 0, 0, 1)] and len(bands) == 1
+    device, bands = land((cells, 2, "broken", T2))
+    assert device == [(7, 0, 0, 0)] and len(bands) == 1
+    assert land((sites, 2, "broken", T2)) == [[], []]
+    assert {(r.result, r.state) for r in jobs.read_report(spark, out).collect()} == {
+        (name, state) for name in ("deviceCount", "frequencyCount") for state in ("pending", "stale")}
