@@ -88,7 +88,8 @@ def random_stretch(candidate: str, threshold: float, window: int = WINDOW) -> tu
 def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """``(start, end, kind index)`` of every secret, in order.
 
-    Random strings are reported only where no known shape covers them already.
+    Random strings are looked for in what the known shapes leave of the text, so
+    one that is joined to a known secret is found as if it stood alone.
     """
     if not text:
         return []
@@ -98,16 +99,16 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[int, int,
         found += [(m.start(), m.end(), 0) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), m.end(), 1) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), m.end(), 2) for m in HEX_RUN.finditer(text)]
-    known = list(found)
-    for m in CANDIDATE.finditer(text):
-        kind = character_class(m[0])
-        if kind is None or allowed.search(m[0]):
-            continue
-        stretch = random_stretch(m[0], THRESHOLDS[kind])
-        if stretch:
-            start, end = m.start() + stretch[0], m.start() + stretch[1]
-            if not any(s < end and start < e for s, e, _ in known):
-                found.append((start, end, 3))
+    at = 0
+    for known_start, known_end, _ in [*sorted(found), (len(text), len(text), 0)]:
+        for m in CANDIDATE.finditer(text, at, max(at, known_start)):
+            kind = character_class(m[0])
+            if kind is None or allowed.search(m[0]):
+                continue
+            stretch = random_stretch(m[0], THRESHOLDS[kind])
+            if stretch:
+                found.append((m.start() + stretch[0], m.start() + stretch[1], 3))
+        at = max(at, known_end)
     return sorted(found, key=lambda x: (x[0], x[2]))
 
 

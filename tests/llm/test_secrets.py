@@ -42,6 +42,13 @@ def test_random_strings_are_added_and_harmless_ones_are_not():
     assert spans("onthtionwhonattionnderstand") == []
 
 
+def test_random_strings_joined_to_known_secrets_are_found():
+    key, digits = "q9Zr3Lk8Vx2Wm7Tb5Yc1Hd6Pf4Ng0Js", "0a1b2c3d" * 4
+    assert spans(f"AKIAABCDEFGHIJKL/{key}") == [("access", "AKIAABCDEFGHIJKL"), ("entropy", f"/{key}")]
+    assert spans(f"{key}_{digits}-{key}") == [("entropy", f"{key}_"), ("hex", digits), ("entropy", f"-{key}")]
+    assert spans(f"client_secret={key}") == [("assign", f"secret={key}")]
+
+
 def test_window_entropy_matches_counting_anew():
     import math
     from collections import Counter
