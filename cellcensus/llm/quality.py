@@ -7,6 +7,10 @@ histograms to 1 for disjoint ones; the closest language counts. Symbol noise,
 shouting and word lists stray far in one or the other. Histograms of short
 texts say little, so the comparison starts at a least number of words.
 
+Other languages are not held against these references. Scripts without capitals
+have character shares of their own, and missing common words count only where
+the letters of a text are those of a language whose common words are known.
+
 Before that, texts that are too short or mostly repeat themselves fail outright.
 
 Everything is computed by Spark's own functions, one document at a time and
@@ -32,6 +36,8 @@ LEAST_FOR_CHARACTERS = 80
 LEAST_FOR_WORDS = 200
 MOST_CHARACTER_DIVERGENCE = 0.037
 MOST_WORD_DIVERGENCE = 0.07
+#: How far the letters of a text may be from those of a language that it counts as written in.
+MOST_LETTER_DIVERGENCE = 0.04
 
 #: Shares of lower-case letters, capitals, digits, white space, punctuation and other characters in prose.
 CHARACTER_SHARES = {
@@ -41,18 +47,37 @@ CHARACTER_SHARES = {
     "es": (0.780, 0.025, 0.005, 0.160, 0.029, 0.001),
 }
 
+#: The same for scripts without capitals, whose letters count as lower-case ones, with and without spaces between words.
+CASELESS_SHARES = {
+    "spaced": (0.795, 0.0, 0.005, 0.170, 0.029, 0.001),
+    "unspaced": (0.890, 0.0, 0.010, 0.035, 0.064, 0.001),
+}
+
 #: Shares in per cent that each language's most common words have of all words in prose.
 WORD_PERCENT = {
     "en": {"the": 6.5, "of": 3.4, "and": 2.9, "to": 2.6, "a": 2.2, "in": 2.0, "is": 1.2, "that": 1.1, "it": 1.0, "for": 0.9},
     "de": {"der": 3.5, "die": 3.4, "und": 2.8, "in": 1.9, "den": 1.3, "von": 1.1, "zu": 1.1, "das": 1.0, "sich": 0.8, "mit": 0.8},
     "fr": {"de": 5.0, "la": 3.0, "le": 2.5, "et": 2.2, "les": 2.0, "en": 1.5, "des": 1.4, "un": 1.2, "du": 1.1, "une": 1.0},
     "es": {"de": 6.0, "la": 3.8, "que": 3.2, "el": 2.8, "en": 2.6, "y": 2.5, "los": 1.7, "las": 1.1, "se": 1.1, "del": 1.1},
+    "it": {"di": 3.5, "e": 2.8, "che": 2.0, "la": 1.8, "il": 1.7, "a": 1.6, "in": 1.5, "un": 1.2, "per": 1.1, "del": 1.0},
+    "nl": {"de": 5.5, "van": 2.6, "en": 2.4, "het": 2.4, "een": 2.3, "in": 2.0, "is": 1.3, "dat": 1.1, "te": 1.1, "op": 1.0},
+    "pt": {"de": 4.6, "a": 3.4, "e": 3.0, "o": 3.0, "que": 2.6, "do": 2.0, "da": 1.9, "em": 1.6, "um": 1.1, "para": 1.0},
+}
+
+#: Shares in per cent of the letters a to z in prose; accented letters are the rest.
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+LETTER_PERCENT = {
+    "en": (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.2, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.3, 0.1, 1.9, 0.1),
+    "de": (6.5, 1.9, 2.7, 5.1, 16.4, 1.7, 3.0, 4.6, 6.6, 0.3, 1.4, 3.4, 2.5, 9.8, 2.6, 0.7, 0.0, 7.0, 7.3, 6.2, 4.2, 0.8, 1.9, 0.0, 0.0, 1.1),
+    "fr": (7.6, 0.9, 3.3, 3.7, 14.7, 1.1, 0.9, 0.7, 7.5, 0.6, 0.1, 5.5, 3.0, 7.1, 5.8, 2.5, 1.4, 6.7, 7.9, 7.2, 6.3, 1.8, 0.0, 0.4, 0.1, 0.3),
+    "es": (11.5, 2.2, 4.0, 5.0, 12.2, 0.7, 1.8, 0.7, 6.2, 0.5, 0.0, 5.0, 3.2, 6.7, 8.7, 2.5, 0.9, 6.9, 8.0, 4.6, 2.9, 1.1, 0.0, 0.2, 1.0, 0.5),
 }
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 #: Removed from the text in this order; what remains at the end is the last class.
-CLASSES = (r"\p{Ll}+", r"\p{Lu}+", r"\p{Nd}+", SPACE, r"[\p{L}\p{M}.,;:!?'\"()\-–—«»„“”’¿¡]+")
+CLASSES = (r"\p{Ll}+", r"\p{Lu}+", r"\p{Nd}+", SPACE, r"[\p{Lo}\p{Lm}\p{M}]+",
+           r"[\p{L}.,;:!?'\"()\-–—«»„“”’¿¡،؛؟۔।॥、。，；：！？「」『』《》（）]+")
 
 
 def divergence(counts: list[Column], total: Column, shares: list[float]) -> Column:
@@ -73,6 +98,21 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _in_known_language(text: Column) -> Column:
+    """Whether the letters of ``text`` occur as often as in a language whose common words are known."""
+    def distance(letters: Column, percent: tuple[float, ...]) -> Column:
+        total = F.greatest(F.length(letters), F.lit(1))
+        counts = F.transform(F.split(F.lit(LETTERS), ""), lambda c: F.length(letters) - F.length(F.replace(letters, c, F.lit(""))))
+        shares = F.array(*[F.lit(p / 100) for p in percent])
+        apart = F.zip_with(counts, shares, lambda count, share: divergence([count], total, [share]))
+        return F.aggregate(apart, F.lit(0.0), lambda a, b: a + b)
+
+    return _let(
+        F.regexp_replace(F.lower(text), r"\P{L}+", ""),
+        lambda letters: F.least(*[distance(letters, percent) for percent in LETTER_PERCENT.values()]) <= MOST_LETTER_DIVERGENCE,
+    )
+
+
 def _equals(word: str) -> Callable[[Column], Column]:
     return lambda other: other == word
 
@@ -149,9 +189,15 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     counted = _with_counts(docs.select(row.alias("_row"), F.col(text).alias("_source")), "_source")
 
     characters = F.greatest(F.length("_text"), F.lit(1))
-    classes = [F.col(f"_class{i}") for i in range(len(CLASSES) + 1)]
+    lower, capitals, digits, space, caseless, *others = [F.col(f"_class{i}") for i in range(len(CLASSES) + 1)]
+    classes = [lower + caseless, capitals, digits, space, *others]
+
+    def closest(references: dict[str, tuple[float, ...]]) -> Column:
+        return F.least(*[divergence(classes, characters, list(shares)) for shares in references.values()])
+
     counted = counted.withColumn(
-        "character_divergence", F.least(*[divergence(classes, characters, list(s)) for s in CHARACTER_SHARES.values()])
+        "character_divergence",
+        F.when(caseless > lower + capitals, closest(CASELESS_SHARES)).otherwise(closest(CHARACTER_SHARES)),
     )
     every = sorted({word for words in WORD_PERCENT.values() for word in words})
     names = {word: f"_word{i}" for i, word in enumerate(every)}
@@ -170,7 +216,8 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED_PERCENT),
     )
     odd_characters = (F.col("n_words") >= LEAST_FOR_CHARACTERS) & (F.col("character_divergence") > MOST_CHARACTER_DIVERGENCE)
-    odd_words = (F.col("n_words") >= LEAST_FOR_WORDS) & (F.col("word_divergence") > MOST_WORD_DIVERGENCE)
+    few_common = (F.col("n_words") >= LEAST_FOR_WORDS) & (F.col("word_divergence") > MOST_WORD_DIVERGENCE)
+    odd_words = F.when(few_common, _in_known_language(F.col("_text"))).otherwise(F.lit(False))
     fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
               "character_divergence", "word_divergence"]
     verdict = F.struct(*fields, (~F.col("base_failed") & ~odd_characters & ~odd_words).alias("kept"))

@@ -61,6 +61,38 @@ def test_text_that_strays_from_its_language(spark, spoil, kept):
     assert row.quality.kept == kept
 
 
+# Written for the tests; words are shuffled so that longer texts don't repeat themselves.
+SAMPLES = [
+    ("Był późny wieczór i droga do wsi zamieniła się w błoto. Wozy rolników stały w rzędzie, bo trudno jest przewieźć "
+     "siano o tej porze roku, a mężczyźni poszli szukać ognia. Stara kobieta siedziała przy oknie i patrzyła na deszcz.", True),
+    ("Yılın sonuydu ve köye giden yol çamura dönmüştü. Çiftçilerin arabaları bir sıra halinde duruyordu, çünkü bu mevsimde "
+     "saman taşımak zordur. Yaşlı kadın pencerenin yanında oturuyor ve sabahtan beri yağan yağmura bakıyordu.", True),
+    ("Была поздняя осень, и дорога в деревню превратилась в грязь. Телеги крестьян стояли в ряд, потому что в это время "
+     "года трудно возить сено, и мужчины ушли искать огонь. Старая женщина сидела у окна и смотрела на дождь.", True),
+    ("Era tardi e la strada per il villaggio era diventata fango. I carri dei contadini stavano in fila, perché è difficile "
+     "spostare un carico di fieno in quella stagione. La vecchia sedeva alla finestra e guardava la pioggia che cadeva.", True),
+    ("كان الوقت متأخرا في السنة، وكان الطريق إلى القرية قد تحول إلى طين. وقفت عربات الفلاحين في صف، لأنه من الصعب نقل "
+     "التبن في هذا الموسم، وذهب الرجال للبحث عن النار.", True),
+    ("साल का अंत था और गाँव की सड़क कीचड़ में बदल गई थी। किसानों की गाड़ियाँ एक कतार में खड़ी थीं, क्योंकि इस मौसम में घास "
+     "ले जाना कठिन है। बूढ़ी औरत खिड़की के पास बैठी थी और बारिश देख रही थी।", True),
+    ("Была # поздняя %% осень, | и *** дорога & в << деревню $$ превратилась ## в | грязь.", False),
+    ("Garden furniture, wooden chairs, outdoor tables, discount delivery, summer collection, kitchen storage, shelves, "
+     "bedroom lighting, curtains, carpets, bathroom mirrors, office desks, leather sofas, cushions, blankets, pillows, "
+     "mattress frames, dining benches, plants, pottery, baskets, candles, lamps. Cheap shipping on every order.", False),
+]
+
+
+def test_languages_without_reference_are_not_held_to_another(spark):
+    rng, rows = random.Random(3), []
+    for i, (sample, _) in enumerate(SAMPLES):
+        words = sample.split()
+        rows.append((i, " ".join(w for _ in range(-(-220 // len(words))) for w in rng.sample(words, len(words)))))
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string"))
+    for row in judged.select("doc_id", "quality.*").collect():
+        assert not row.base_failed
+        assert row.kept == SAMPLES[row.doc_id][1], row
+
+
 def test_divergence_is_zero_for_equal_and_one_for_disjoint(spark):
     from pyspark.sql import functions as F
 
