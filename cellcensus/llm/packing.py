@@ -38,6 +38,8 @@ SEQUENCE = 2048
 GRID = 8
 END_TOKEN = 1
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Stands for one token wherever a text holds it; its id follows those of the vocabulary.
+SPECIAL = "<|endoftext|>"
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The program stops when its patterns use at most this share more sequences than any could.
@@ -61,11 +63,13 @@ class TokenCache(dict):
         super().__init__()
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
         self.most = most
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        # Looking for special tokens costs time, and hardly any text has one.
+        ids = self.encoding.encode(text, allowed_special="all") if SPECIAL in text else self.encoding.encode_ordinary(text)
+        return np.array(ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():

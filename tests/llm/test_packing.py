@@ -16,18 +16,23 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.text(alphabet=st.sampled_from(list(" \n\tab'sZ1é ,.|<>漢")), max_size=40))
+@given(text=st.lists(st.sampled_from([*" \n\tab'sZ1é ,.|<>漢", packing.SPECIAL]), max_size=40).map("".join))
 def test_word_cache_gives_the_ids_of_the_whole_text(tokenizer, text):
     ids = np.frombuffer(packing._cache(VOCABULARY).encode(text), "<u4").tolist()
     assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_special_text_is_one_token(tokenizer):
+    text = "one <|endoftext|> two<|endoftext|>"
+    ids = np.frombuffer(packing._cache(VOCABULARY).encode(text), "<u4").tolist()
+    assert ids.count(50256) == 2
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("n", [1, 40, 5000])
 def test_patterns_hold_all_pieces(n):
     rng = random.Random(n)
