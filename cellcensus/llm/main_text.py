@@ -11,7 +11,9 @@ The template's elements nest, and what stands between its tokens are slots. The
 article is read from the slots inside ``article`` or ``main`` where a page has
 one, else from all slots. Text that is part of the template itself, outside an
 article, is dropped, and so are elements that by their name or class are menus,
-headers, footers, sidebars, notices, adverts, forms or reader comments.
+headers, footers, sidebars, notices, adverts, forms or reader comments. A form
+around the whole page is none of these, and an article inside such an element is
+read where the page has no other.
 
 White space inside a block becomes one space, blocks are joined by a line
 break, and character references are decoded. Null or empty pages give an empty
@@ -52,17 +54,25 @@ ASIDE_LABEL = re.compile(
     r"|comments?|disqus|cookies?|consent|notice|newsletter|popup|modal|share|social|related)(?![a-z])"
 )
 
+#: Names that say how a page is laid out around such an element, not that they are one.
+LAYOUT_LABEL = re.compile(r"(?i)(?:has|no|not|with|without|is|show|hide|sticky|fixed)[-_]")
+
+
+def _is_aside(labels: str) -> bool:
+    return any(ASIDE_LABEL.search(label) and not LAYOUT_LABEL.match(label) for label in labels.split())
+
 
 def blocks(page: str | None) -> tuple[list[tuple[str, bool]], Counter]:
     """The page's blocks outside set-aside elements, each with whether an article holds it, and how often each tag occurs."""
-    found, tags, parts = [], Counter(), []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    found, enclosed, tags, parts = [], [], Counter(), []
+    # Name, whether hidden, whether in an article, and whether that article is inside a set-aside element.
+    stack: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
     page = page or ""
 
     def finish() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, stack[-1][2]))
+            (enclosed if stack[-1][3] else found).append((text, stack[-1][2]))
         parts.clear()
 
     at = 0
@@ -93,15 +103,17 @@ def blocks(page: str | None) -> tuple[list[tuple[str, bool]], Counter]:
                 depth -= 1
             if stack[depth][0] == "p":
                 del stack[depth:]
-        _, hidden, article = stack[-1]
-        aside = name in ASIDE or (name == "header" and not article) or (
-            name not in ("html", "body", "article", "main") and bool(ASIDE_LABEL.search(labels))
+        parent, hidden, article, inner = stack[-1]
+        holds_page = name == "form" and parent in ("", "html", "body")
+        aside = name in ASIDE and not holds_page or (name == "header" and not article) or (
+            name not in ("html", "body", "article", "main") and _is_aside(labels)
         )
-        stack.append((name, hidden or aside, article or name in ("article", "main")))
+        starts = name in ("article", "main") and not article
+        stack.append((name, hidden and not starts or aside, article or starts, inner or hidden and starts))
     if not stack[-1][1]:
         parts.append(page[at:])
     finish()
-    return found, tags
+    return found if any(article for _, article in found) else found + enclosed, tags
 
 
 def _token(text: str) -> int:

@@ -19,3 +19,16 @@ def test_articles(spark):
     assert [got[i].text for i in range(6, 11)] == [f"Story {i}" for i in range(5)]
     assert all(r.n_chars == len(r.text) for r in got.values())
     assert main_text.extract_articles(pages.limit(0)).count() == 0
+
+
+def test_wrapped_pages_keep_their_text():
+    story = "<article><p>Story</p><div class='share'>Share</div></article>"
+    for wrapper in ("form", "div class='has-sidebar'", "div class='page no-sidebar'", "div class='sticky-footer'", "div class='sidebar-left'"):
+        page = f"<body><{wrapper}><nav>Menu</nav>{story}</{wrapper.split()[0]}></body>"
+        assert main_text.article_text(page, set()) == "Story", wrapper
+    assert main_text.article_text("<body><form><p>Story</p><select><option>One</select></form></body>", set()) == "Story"
+    assert main_text.article_text("<body><div class='has-sidebar'><p>Story</p></div></body>", set()) == "Story"
+    # Reader comments and teasers are often articles too.
+    for aside in ("<div id='comments'>%s</div>", "<aside>%s</aside>"):
+        page = f"<body>{story}{aside % '<article>Reader</article>'}<div><form>Search</form></div></body>"
+        assert main_text.article_text(page, set()) == "Story"
