@@ -7,13 +7,13 @@ host (three at least) belongs to its template. Vectors are never gathered:
 each is summed up into one number as pages are counted, so a host with most of
 all pages is no burden.
 
-The template's elements nest, and what stands between its tokens are slots. The
-article is read from the slots inside ``article`` or ``main`` where a page has
-one, else from all slots. Text that is part of the template itself, outside an
-article, is dropped, and so are elements that by their name or class are menus,
-headers, footers, sidebars, notices, adverts, forms or reader comments. A form
-around the whole page is none of these, and an article inside such an element is
-read where the page has no other.
+A template is a set of tokens without order. Where a page has an ``article`` or
+``main``, its text is the article and the template is not consulted. On other
+pages, text that is part of the template is dropped. On all pages, so are
+elements that by their name or class are menus, headers, footers, sidebars,
+notices, adverts, forms or reader comments. A form around the whole page is none
+of these, and an article inside such an element is read where the page has no
+other.
 
 White space inside a block becomes one space, blocks are joined by a line
 break, and character references are decoded. Null or empty pages give an empty
@@ -148,7 +148,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 
 def article_text(page: str | None, template: set[int]) -> str:
-    """The text of the page's slots: those of its article if it has one, else all that the template does not hold."""
+    """The text of the page's article if it has one, else all text that the template does not hold."""
     found, _ = blocks(page)
     inside = [text for text, article in found if article]
     return "\n".join(inside or [text for text, _ in found if _token(text) not in template])
