@@ -36,17 +36,21 @@ def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def word_hashes(data: bytes) -> np.ndarray:
-    """One hash for each word of a UTF-8 text, in order."""
-    starts, ends = word_spans(data)
+def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each part of ``data`` from a start to an end; equal parts have equal hashes. No part may be empty."""
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
-    # Bytes weigh rising powers, so a difference of running sums, scaled back by its start, depends on the word alone.
+    # Bytes weigh rising powers, so a difference of running sums, scaled back by its start, depends on the part alone.
     sums = np.cumsum(_BYTES[np.frombuffer(data, dtype=np.uint8)] * _powers(_BASE, len(data)), dtype=np.uint64)
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
     return mix((sums[ends - 1] - before) * _powers(_INVERSE, len(data))[starts])
 
 
+def word_hashes(data: bytes) -> np.ndarray:
+    """One hash for each word of a UTF-8 text, in order."""
+    return span_hashes(data, *word_spans(data))
+
+
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """One hash for each run of ``length`` consecutive words; empty if there are fewer."""
     count = len(words) - length + 1
