@@ -23,7 +23,10 @@ from cellcensus.sources.workspace import new_run_dir
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return judge_quality(docs).where("quality.kept").select(*docs.columns)
+    # Verdicts are stored first: a filter on a computed one would repeat all of its expressions.
+    judged = f"{new_run_dir(spark, 'quality')}/judged"
+    judge_quality(docs).write.parquet(judged)
+    return spark.read.parquet(judged).where("quality.kept").select(*docs.columns)
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
