@@ -101,21 +101,21 @@ class ShardIndex:
         return edges[kept], ends[kept]
 
 
-def shard_counts(words: list[bytes], depth: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-    """``length, phrases, counts`` for each length up to ``depth``, and for length 0 the number of words."""
+def shard_counts(words: list[bytes], depth: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Phrases and their counts, for each length up to ``depth``; first the empty phrase with the number of words."""
     # The first entry gets id 0.
     coded = pa.array([_END, *words], pa.binary()).dictionary_encode()
     ids = coded.indices.to_numpy()[1:]
-    yield 0, pa.array([""]), np.array([np.count_nonzero(ids)])
+    yield pa.array([b""]), np.array([np.count_nonzero(ids)])
     for found, counts in ShardIndex(ids, depth).phrases(depth):
-        columns = [coded.dictionary.take(pa.array(column)) for column in found.T]
-        yield found.shape[1], pc.binary_join_element_wise(*columns, b" ").view(pa.string()), counts
+        yield pc.binary_join_element_wise(*[coded.dictionary.take(pa.array(column)) for column in found.T], b" "), counts
 
 
 def count_phrases(docs: DataFrame, depth: int = LONGEST, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """``lang, length, phrase, n``: how often each phrase of up to ``depth`` words occurs in ``docs(text, lang)``.
+    """``key, n``: how often each phrase of up to ``depth`` words occurs in ``docs(text, lang)``.
 
-    One row of length 0 per language holds its number of words.
+    The key is the phrase, a tab and the language: one column, since most of what is shuffled are rare phrases. The
+    empty phrase counts a language's words.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,12 +127,9 @@ def count_phrases(docs: DataFrame, depth: int = LONGEST, shard_words: int = SHAR
                 while words:
                     # Only a piece that is longer than a shard makes a longer one.
                     end = len(words) if len(words) <= shard_words else words.index(_END, shard_words - 1) + 1
-                    for length, phrases, counts in shard_counts(words[:end], depth):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.repeat(lang, len(counts)), pa.repeat(pa.scalar(length, pa.int32()), len(counts)), phrases,
-                             pa.array(counts, pa.int64())],
-                            ["lang", "length", "phrase", "n"],
-                        )
+                    for phrases, counts in shard_counts(words[:end], depth):
+                        keys = pc.binary_join_element_wise(phrases, lang.encode(), b"\t").view(pa.string())
+                        yield pa.RecordBatch.from_arrays([keys, pa.array(counts, pa.int64())], ["key", "n"])
                     del words[:end]
             waiting.clear()
 
@@ -147,8 +144,14 @@ def count_phrases(docs: DataFrame, depth: int = LONGEST, shard_words: int = SHAR
         yield from emptied()
 
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where(F.length("text") > 0)
-    found = texts.mapInArrow(count, "lang string, length int, phrase string, n long")
-    return found.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def with_phrase(counts: DataFrame) -> DataFrame:
+    """``lang, length, phrase, n`` from counts by key; the empty phrase has length 0."""
+    key = F.split("key", "\t", 2)
+    length = F.when(key[0] == "", 0).otherwise(F.size(F.split(key[0], " ")))
+    return counts.select(key[1].alias("lang"), length.alias("length"), key[0].alias("phrase"), "n")
 
 
 def _part(first: Column, count: Column) -> Column:
@@ -168,7 +171,8 @@ def mine_collocations(docs: DataFrame, least: int = LEAST_COUNT, longest: int =
     ``a`` counts the phrase, ``l`` and ``r`` its parts, ``n`` all words; ``score`` is a*a / (l*r) in millionths.
     """
     # A part is at least as frequent as the phrase, so rarer phrases can't matter.
-    counts = cut_lineage(count_phrases(docs, longest).where((F.col("n") >= least) | (F.col("length") == 0)))
+    counts = count_phrases(docs, longest).where((F.col("n") >= least) | F.col("key").startswith("\t"))
+    counts = cut_lineage(with_phrase(counts))
     phrases = counts.where("length > 1").withColumnRenamed("n", "a")
     left = counts.select("lang", F.col("phrase").alias("_left"), F.col("n").alias("l"))
     right = counts.select("lang", F.col("phrase").alias("_right"), F.col("n").alias("r"))

@@ -51,7 +51,8 @@ def test_shards_add_up(spark, shard_words):
     texts = [" ".join(part) for part in np.array_split(words, 9)]
     rows = [("en", t) for t in texts] + [(None, texts[0])] * 2 + [("en", None), ("en", ""), ("de", " .\t. "), ("de", "x" * 300_000)]
     docs = spark.createDataFrame(rows, "lang string, text string").withColumn("phrase", F.lit("clash"))
-    got = {(r.lang, r.phrase): r.n for r in collocations.count_phrases(docs, 3, shard_words).where("length > 0").collect()}
+    counted = collocations.with_phrase(collocations.count_phrases(docs, 3, shard_words))
+    got = {(r.lang, r.phrase): r.n for r in counted.where("length > 0").collect()}
     want = Counter()
     for lang, text in rows:
         for piece in re.split(r"[.,\n]", (text or "").replace("B", "b")):
