@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcensus.functions.lines import clean_line, identity_text, int_or_null, is_int_text, line_fields
-from cellcensus.functions.paths import parse_path
+from cellcensus.functions.paths import name_is_csv, name_is_hidden, parse_path
 from cellcensus.model import CELL_HEADER, DAY, LANDING_CELL_FEEDS, SITE_FEED, SITE_HEADER
 
 CELL_NUMERIC = [0, 1, 2, 4, 5]
@@ -84,6 +84,27 @@ def delivered_lines(lines: DataFrame) -> DataFrame:
     return label_lines(parsed.where(F.col("in_layout")))
 
 
+def archived_lines(lines: DataFrame) -> DataFrame:
+    """Labelled lines of the archive's data files, whatever their feed; ``lines`` has ``path, line_no, line``.
+
+    Each path is parsed once. The paths get a shuffle of their own, so that
+    adaptive joins can split a file that holds most lines.
+    """
+    files = lines.select("path").distinct().select("path", *parse_path("path")).drop("month_text", "day_text")
+    data = files.where(F.col("in_layout") & name_is_csv() & ~name_is_hidden())
+    return label_lines(lines.select("path", "line_no", "line").join(data.repartition("path"), "path"))
+
+
+def file_quality(labelled: DataFrame) -> DataFrame:
+    """Good, bad and empty lines of each data file; line 1 is not counted, and a file with nothing else has zeros."""
+    body = F.col("line_no") != 1
+    return labelled.groupBy("path", "feed", *DAY, "file_name").agg(
+        F.count_if(body & (F.col("status") == "ok")).alias("good"),
+        F.count_if(body & F.col("status").isin("wrong_width", "bad_value")).alias("bad"),
+        F.count_if(body & (F.col("status") == "empty")).alias("empty_lines"),
+    )
+
+
 def cell_part(landed: DataFrame) -> DataFrame:
     return landed.where(F.col("feed").isin(LANDING_CELL_FEEDS))
 

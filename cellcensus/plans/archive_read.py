@@ -1,4 +1,4 @@
-"""Reading the delivered CSV archive with inferred column types."""
+"""Reading the delivered CSV archive with inferred column types, and how many of its lines are good."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellcensus.operators.landing import archived_lines, file_quality
 from cellcensus.sources.csv_archive import CSV_OPTIONS
+from cellcensus.sources.raw_lines import read_lines
 
 
 def read_feed_inferred(spark: SparkSession, root: str, feed: str, pattern: str = "*.csv") -> DataFrame | None:
@@ -37,35 +39,7 @@ def read_feed_inferred(spark: SparkSession, root: str, feed: str, pattern: str =
 def archive_line_report(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Per data file of one feed: good, bad and empty lines against the declared schema.
 
-    The files are read as text lines, so every line is seen, whatever Spark's
-    CSV parser would make of it. Lines are labelled with the same rules as
-    landed files; a line equal to the feed's header is the header and is not
-    counted. A feed that is absent gives no rows.
+    Lines are labelled with the same rules as landed files. A feed that is absent gives no rows.
     """
-    from cellcensus.functions.lines import clean_line
-    from cellcensus.model import CELL_HEADER, SITE_FEED, SITE_HEADER
-    from cellcensus.operators.landing import label_lines
-    from cellcensus.sources.csv_archive import DAY_GLOB
-
-    base = f"{root.rstrip('/')}/{feed}"
-    try:
-        text = spark.read.option("basePath", base).text(f"{base}/{DAY_GLOB}/*.csv")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err):
-            return spark.createDataFrame(
-                [], "feed string, year int, month int, day int, file_name string, good bigint, bad bigint, "
-                    "empty_lines bigint")
-        raise
-    header = SITE_HEADER if feed == SITE_FEED else CELL_HEADER
-    lines = text.select(
-        F.lit(f"{feed}/").alias("_prefix"), "year", "month", "day",
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"),
-    ).withColumn("path", F.concat("_prefix", "file_name"))
-    lines = lines.withColumn("line_no", F.when(clean_line() == header, F.lit(1)).otherwise(F.lit(2)))
-    labelled = label_lines(lines.withColumn("arrived_at", F.lit(None).cast("timestamp")))
-    body = labelled.where(F.col("line_no") != 1)
-    return body.groupBy(F.lit(feed).alias("feed"), "year", "month", "day", "file_name").agg(
-        F.count_if(F.col("status") == "ok").alias("good"),
-        F.count_if(F.col("status").isin("wrong_width", "bad_value")).alias("bad"),
-        F.count_if(F.col("status") == "empty").alias("empty_lines"),
-    )
+    lines = read_lines(spark, root, feeds=[feed])
+    return file_quality(archived_lines(lines)).drop("path")

@@ -16,8 +16,10 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellcensus.functions.columns import day_in
 from cellcensus.model import (
@@ -34,7 +36,9 @@ from cellcensus.model import (
 )
 from cellcensus.operators import archive as archive_ops
 from cellcensus.operators import counts
+from cellcensus.operators import landing as landing_ops
 from cellcensus.sources.listing import list_files
+from cellcensus.sources.raw_lines import read_lines
 from cellcensus.sources.sinks import read_days, write_days
 from cellcensus.sources.tables import archive_files, cell_rows, site_rows
 from cellcensus.sources.workspace import new_run_dir
@@ -61,6 +65,13 @@ def _as_date(row) -> date:
 #: Name and columns of the table that lists the days a run could not compute.
 REPORT = "refreshReport"
 REPORT_SCHEMA = "result string, date date, state string"
+#: Name and columns of the table that keeps the bad lines of each day written.
+QUARANTINE = "quarantine"
+QUARANTINE_SCHEMA = T.StructType(
+    [T.StructField("feed", T.StringType()), T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType()),
+     T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())]
+    + [T.StructField(c, T.IntegerType()) for c in DAY]
+)
 
 
 def due_days(
@@ -97,22 +108,39 @@ def refresh_results(
     mode: str = "missing",
     force_days: list[date] | None = None,
     results: list[str] = RESULTS,
+    due: list[tuple[str, date]] | None = None,
 ) -> RefreshReport:
     """Compute and write the due days of each result under ``output_root/<result>``.
 
     ``cells`` and ``sites`` may cover any number of days; only the due days are
     read (the day predicate reaches the scan as a partition or row-group filter).
     ``result_listing`` defaults to a listing of ``output_root``. Days that could not
-    be computed are also stored, for ``read_report``.
+    be computed are also stored, for ``read_report``. ``due`` spares a caller that knows
+    the ``due_days`` already from finding them twice.
     """
-    report = _refresh(spark, cells, sites, output_root, input_listing, result_listing, mode, force_days, results)
+    if due is None:
+        if mode == "missing" and result_listing is None:
+            result_listing = list_files(spark, output_root)
+        due = due_days(input_listing, result_listing, mode, force_days, results)
+    report = _refresh(cells, sites, output_root, due, mode, results)
     days = [(r, d, state) for state in ("pending", "stale") for r, d in getattr(report, state)]
-    spark.createDataFrame(days, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{output_root.rstrip('/')}/{REPORT}"
-    )
+    if _stored_report(spark, output_root) != sorted(days):
+        spark.createDataFrame(days, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{output_root.rstrip('/')}/{REPORT}"
+        )
     return report
 
 
+def _stored_report(spark: SparkSession, output_root: str) -> list[tuple] | None:
+    """The rows of the last run's report, or None before the first run."""
+    try:
+        return sorted(tuple(row) for row in read_report(spark, output_root).collect())
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_report(spark: SparkSession, output_root: str) -> DataFrame:
     """``result, date, state`` for each day that the last run could not compute for lack of site rows.
 
@@ -131,10 +159,8 @@ def clear_days(spark: SparkSession, output_root: str, days: list[tuple[str, date
             spark.createDataFrame([], "line string").write.mode("overwrite").text(folder)
 
 
-def _refresh(spark, cells, sites, output_root, input_listing, result_listing, mode, force_days, results) -> RefreshReport:
-    if mode == "missing" and result_listing is None:
-        result_listing = list_files(spark, output_root)
-    due = due_days(input_listing, result_listing, mode, force_days, results)
+def _refresh(cells: DataFrame, sites: DataFrame, output_root: str, due: list[tuple[str, date]], mode: str,
+             results: list[str]) -> RefreshReport:
     report = RefreshReport()
     all_days = sorted({d for _, d in due})
     if not all_days:
@@ -174,14 +200,54 @@ def run_daily(
     """The daily job on a delivered CSV archive: list both roots, compute what is due, write it.
 
     ``mode`` is ``missing`` (the days each result lacks), ``all`` (every input
-    day) or ``force`` (``force_days`` even if already written).
+    day) or ``force`` (``force_days`` even if already written). Only the files of due
+    days are read, line by line: bad lines are quarantined and count nowhere.
     """
-    from cellcensus.sources.csv_archive import read_cells, read_sites
+    listing = list_files(spark, input_root)
+    due = due_days(listing, list_files(spark, output_root), mode, force_days)
+    return refresh_from_lines(spark, read_lines(spark, input_root, {d for _, d in due}), output_root, due, mode)
 
-    return refresh_results(
-        spark, read_cells(spark, input_root), read_sites(spark, input_root), output_root,
-        input_listing=list_files(spark, input_root), mode=mode, force_days=force_days,
-    )
+
+def refresh_from_lines(spark: SparkSession, lines: DataFrame, output_root: str, due: list[tuple[str, date]],
+                       mode: str = "missing") -> RefreshReport:
+    """Compute the ``due`` days of each result from the archive's raw ``lines(path, line_no, line)``.
+
+    Good lines are counted. The bad ones of the days written go to quarantine with their reason, in
+    place of those that an earlier run found for the same days.
+    """
+    labelled = landing_ops.archived_lines(lines)
+    cells = landing_ops.typed_cells(landing_ops.cell_part(labelled))
+    sites = landing_ops.typed_sites(landing_ops.site_part(labelled))
+    report = refresh_results(spark, cells, sites, output_root, mode=mode, due=due)
+    days = sorted({d for written in report.written.values() for d in written})
+    if days:
+        _replace_quarantine(spark, labelled.where(day_in(days)), output_root, days)
+    return report
+
+
+def backfill(spark: SparkSession, lines: DataFrame, output_root: str) -> RefreshReport:
+    """Compute every day of the archive's raw ``lines`` that a result lacks; a second run finds nothing to do."""
+    files = lines.select("path").distinct().select("path", F.lit(1).alias("size_bytes"), F.lit(None).cast("timestamp").alias("modified_at"))
+    return refresh_from_lines(spark, lines, output_root, due_days(files, list_files(spark, output_root)))
+
+
+def _replace_quarantine(spark: SparkSession, labelled: DataFrame, output_root: str, days: list[date]) -> None:
+    path = f"{output_root.rstrip('/')}/{QUARANTINE}"
+    earlier = {_as_date(r) for r in read_quarantine(spark, output_root).where(day_in(days)).select(*DAY).distinct().collect()}
+    bad = labelled.where(F.col("status").isin("empty", "wrong_width", "bad_value")).select(
+        "feed", "path", F.col("line_no").cast("long").alias("line_no"), "line", F.col("status").alias("reason"), *DAY)
+    write_days(bad, path, fmt="parquet", files_per_day=SPREAD_PER_DAY)
+    if earlier:
+        # An overwrite leaves days alone that have no bad lines any more.
+        now = {_as_date(r) for r in bad.select(*DAY).distinct().collect()}
+        for d in earlier - now:
+            spark.createDataFrame([], QUARANTINE_SCHEMA).drop(*DAY).write.mode("overwrite").parquet(
+                f"{path}/year={d.year}/month={d.month}/day={d.day}")
+
+
+def read_quarantine(spark: SparkSession, output_root: str) -> DataFrame:
+    """``feed, path, line_no, line, reason, year, month, day`` of the bad lines in the days written so far."""
+    return read_days(spark, f"{output_root.rstrip('/')}/{QUARANTINE}", QUARANTINE_SCHEMA, fmt="parquet")
 
 
 def read_result(spark: SparkSession, output_root: str, result: str) -> DataFrame:
@@ -226,8 +292,6 @@ def export_enriched_cells(cells: DataFrame, sites: DataFrame, target: str,
 
 
 def read_enriched(spark: SparkSession, target: str) -> DataFrame:
-    from pyspark.sql import types as T
-
     fields = [f for f in RESULT_SCHEMAS[DEVICE_COUNT].fields if f.name in GENERATION_COLUMNS]
     fields += [f for f in RESULT_SCHEMAS[FREQUENCY_COUNT].fields if f.name in BAND_COLUMNS]
     schema = T.StructType(
@@ -275,8 +339,6 @@ def convert_archive(spark: SparkSession, source_root: str, target_root: str, day
 
 
 def read_parquet_archive(spark: SparkSession, target: str) -> DataFrame:
-    from pyspark.sql import types as T
-
     data = [f for f in CELL_ROWS_SCHEMA.fields if f.name not in ["feed", *DAY]]
     schema = T.StructType([*data, CELL_ROWS_SCHEMA["feed"], *[CELL_ROWS_SCHEMA[c] for c in DAY]])
     return spark.read.schema(schema).parquet(target).select(*CELL_ROW_COLUMNS)

@@ -13,12 +13,12 @@ from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellcensus.functions.columns import day_in
+from cellcensus.functions.paths import counting_path, parse_path
 from cellcensus.model import (
     CELL_FEEDS,
     CELL_FILE_SCHEMA,
@@ -28,15 +28,29 @@ from cellcensus.model import (
     SITE_FEED,
     SITE_FILE_SCHEMA,
     SITE_ROW_COLUMNS,
-    SITE_ROWS_SCHEMA,
 )
+from cellcensus.sources.listing import list_files
 
 CSV_OPTIONS = {"sep": ";", "header": "true"}
 
-# Glob of day folders. Only integer values (optionally zero-padded) match, so
-# stray folders such as ``day=x0`` or files above the day level are never read.
-_NUM = "{[0-9],[0-9][0-9]}"
-DAY_GLOB = f"year=[0-9][0-9][0-9][0-9]/month={_NUM}/day={_NUM}"
+
+def data_folders(spark: SparkSession, root: str, feeds: Iterable[str],
+                 days: Iterable[date | tuple[int, int, int]] | None = None) -> list[str]:
+    """The folders below ``root`` that hold data files of these feeds and days, written as they are there.
+
+    Zero padding of any length counts as the same day, and stray folders and files are left out, just as in the
+    listings that decide which days are due. There is one folder for each feed and day.
+    """
+    days = None if days is None else list(days)
+    if days == []:
+        return []
+    base = root.rstrip("/")
+    listed = [list_files(spark, f"{base}/{feed}").withColumn("path", F.concat(F.lit(f"{feed}/"), "path")) for feed in feeds]
+    files = reduce(DataFrame.unionByName, listed).select("path", "size_bytes", *parse_path("path")).where(counting_path())
+    if days is not None:
+        files = files.where(day_in(days))
+    folders = files.select(F.regexp_extract("path", "^(.*)/[^/]+$", 1).alias("folder")).distinct()
+    return sorted(row.folder for row in folders.collect())
 
 
 def read_csv_typed(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
@@ -44,10 +58,6 @@ def read_csv_typed(spark: SparkSession, path: str | list[str], schema: T.StructT
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def _path_not_found(err: AnalysisException) -> bool:
-    return "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err)
-
-
 def read_feed(
     spark: SparkSession,
     root: str,
@@ -60,29 +70,26 @@ def read_feed(
     ``days`` restricts the read to those path days through partition pruning, so
     only their folders are opened. A feed or day that is absent gives no rows.
     """
-    base = f"{root.rstrip('/')}/{feed}"
-    schema = T.StructType(list(file_schema.fields) + [T.StructField(c, T.IntegerType()) for c in DAY])
-    empty_columns = [f.name for f in file_schema.fields]
-    try:
-        df = (
-            spark.read.schema(schema)
-            .options(**CSV_OPTIONS)
-            .option("basePath", base)
-            .csv(f"{base}/{DAY_GLOB}/*.csv")
-        )
-    except AnalysisException as err:
-        if not _path_not_found(err):
-            raise
+    base = root.rstrip("/")
+    folders = data_folders(spark, root, [feed], days)
+    if not folders:
         fields = [T.StructField("feed", T.StringType()), *[T.StructField(c, T.IntegerType()) for c in DAY],
                   T.StructField("file_name", T.StringType()), *file_schema.fields]
-        return spark.createDataFrame([], T.StructType(fields)).select("feed", *DAY, "file_name", *empty_columns)
+        return spark.createDataFrame([], T.StructType(fields))
+    schema = T.StructType(list(file_schema.fields) + [T.StructField(c, T.IntegerType()) for c in DAY])
+    df = (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("basePath", f"{base}/{feed}")
+        .csv([f"{base}/{folder}/*.csv" for folder in folders])
+    )
     if days is not None:
         df = df.where(day_in(days))
     return df.select(
         F.lit(feed).alias("feed"),
         *DAY,
         F.col("_metadata.file_name").alias("file_name"),
-        *empty_columns,
+        *[f.name for f in file_schema.fields],
     )
 
 
@@ -107,11 +114,3 @@ def read_sites(
 ) -> DataFrame:
     """The site feed's rows with path day and file name."""
     return read_feed(spark, root, SITE_FEED, SITE_FILE_SCHEMA, days).select(*SITE_ROW_COLUMNS)
-
-
-def empty_cells(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], CELL_ROWS_SCHEMA)
-
-
-def empty_sites(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], SITE_ROWS_SCHEMA)

@@ -26,6 +26,12 @@ def path_below(path: Column, root: str) -> Column:
     return F.substring(F.regexp_replace(path, _SCHEME_AND_HOST, ""), len(folder) + 2, 1 << 30)
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` as an absolute path with its scheme, as Spark writes the paths of files in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every (non-hidden) file below ``root`` with its path relative to ``root``; empty when absent."""
     base = root.rstrip("/") or "/"
@@ -35,10 +41,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         if "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err):
             return spark.createDataFrame([], LISTING_SCHEMA)
         raise
-    folder = spark._jvm.org.apache.hadoop.fs.Path(base)
-    whole = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString()
     return df.select(
-        path_below(F.col("path"), whole).alias("path"),
+        path_below(F.col("path"), qualified(spark, base)).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )

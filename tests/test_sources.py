@@ -57,9 +57,9 @@ def test_feeds_union_all_files_padded_days_and_strays(spark, tmp_path):
     write_tree(root, files)
     lte = read_feed(spark, root, "lte", CELL_FILE_SCHEMA)
     idents = sorted(r.cell_identity for r in lte.collect())
-    assert idents == ["G", "H", "I", "J", "K", "L", "M", "N", "X"]
-    padded = read_feed(spark, root, "lte", CELL_FILE_SCHEMA).where("day = 26").count()
-    assert padded == 0
+    assert idents == ["G", "H", "I", "J", "K", "L", "M", "N", "X", "Y"]
+    padded = read_feed(spark, root, "lte", CELL_FILE_SCHEMA).where("day = 26").collect()
+    assert [(r.cell_identity, r.month) for r in padded] == [("Y", 10)]
     assert read_feed(spark, root, "absent", CELL_FILE_SCHEMA).count() == 0
     one_day = read_cells(spark, root, days=[date(2018, 10, 25)])
     assert sorted(r.cell_identity for r in one_day.collect()) == ["A", "B", "G", "H", "N"]
