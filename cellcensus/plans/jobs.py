@@ -39,7 +39,7 @@ from cellcensus.operators import counts
 from cellcensus.operators import landing as landing_ops
 from cellcensus.sources.listing import list_files
 from cellcensus.sources.raw_lines import read_lines
-from cellcensus.sources.sinks import read_days, write_days
+from cellcensus.sources.sinks import read_days, replace_days, write_days
 from cellcensus.sources.tables import archive_files, cell_rows, site_rows
 from cellcensus.sources.workspace import new_run_dir
 
@@ -221,7 +221,9 @@ def refresh_from_lines(spark: SparkSession, lines: DataFrame, output_root: str,
     report = refresh_results(spark, cells, sites, output_root, mode=mode, due=due)
     days = sorted({d for written in report.written.values() for d in written})
     if days:
-        _replace_quarantine(spark, labelled.where(day_in(days)), output_root, days)
+        bad = labelled.where(day_in(days) & F.col("status").isin("empty", "wrong_width", "bad_value")).select(
+            "feed", "path", "line_no", "line", F.col("status").alias("reason"), *DAY)
+        replace_days(bad, f"{output_root.rstrip('/')}/{QUARANTINE}", QUARANTINE_SCHEMA, day_in(days), files_per_day=SPREAD_PER_DAY)
     return report
 
 
@@ -231,20 +233,6 @@ def backfill(spark: SparkSession, lines: DataFrame, output_root: str) -> Refresh
     return refresh_from_lines(spark, lines, output_root, due_days(files, list_files(spark, output_root)))
 
 
-def _replace_quarantine(spark: SparkSession, labelled: DataFrame, output_root: str, days: list[date]) -> None:
-    path = f"{output_root.rstrip('/')}/{QUARANTINE}"
-    earlier = {_as_date(r) for r in read_quarantine(spark, output_root).where(day_in(days)).select(*DAY).distinct().collect()}
-    bad = labelled.where(F.col("status").isin("empty", "wrong_width", "bad_value")).select(
-        "feed", "path", F.col("line_no").cast("long").alias("line_no"), "line", F.col("status").alias("reason"), *DAY)
-    write_days(bad, path, fmt="parquet", files_per_day=SPREAD_PER_DAY)
-    if earlier:
-        # An overwrite leaves days alone that have no bad lines any more.
-        now = {_as_date(r) for r in bad.select(*DAY).distinct().collect()}
-        for d in earlier - now:
-            spark.createDataFrame([], QUARANTINE_SCHEMA).drop(*DAY).write.mode("overwrite").parquet(
-                f"{path}/year={d.year}/month={d.month}/day={d.day}")
-
-
 def read_quarantine(spark: SparkSession, output_root: str) -> DataFrame:
     """``feed, path, line_no, line, reason, year, month, day`` of the bad lines in the days written so far."""
     return read_days(spark, f"{output_root.rstrip('/')}/{QUARANTINE}", QUARANTINE_SCHEMA, fmt="parquet")

@@ -10,7 +10,7 @@ written as one file by one task.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,7 +53,23 @@ def write_days(
         writer.format(fmt).save(path)
 
 
-def read_days(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
+def replace_days(df: DataFrame, path: str, schema: T.StructType | str, covered: Column, partition_by: list[str] | None = None,
+                 files_per_day: int = 1) -> None:
+    """As ``write_days`` to Parquet, and empty the stored days under ``covered`` that ``df`` has no rows for any more.
+
+    ``schema`` is that of the stored table, partition columns included.
+    """
+    spark, cols = df.sparkSession, partition_by or DAY
+    # One row for each stored day.
+    before = {tuple(r) for r in read_days(spark, path, schema, "parquet").where(covered).select(*cols).distinct().collect()}
+    write_days(df, path, "parquet", files_per_day, cols)
+    gone = before - {tuple(r) for r in df.select(*cols).distinct().collect()} if before else set()
+    for values in gone:
+        folder = "/".join(f"{c}={v}" for c, v in zip(cols, values))
+        spark.createDataFrame([], schema).drop(*cols).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def read_days(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "csv") -> DataFrame:
     """Read a day-partitioned result written by ``write_days``; an absent result is empty.
 
     ``schema`` lists the file columns followed by ``year, month, day``.

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "cell_rows", "site_rows", "archive_files", "result_files",
-    "prior_device_count", "prior_frequency_count", "landing_lines",
+    "prior_device_count", "prior_frequency_count", "landing_lines", "archive_lines",
 ]
 
 
