@@ -49,3 +49,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder as Parquet and read back.
+
+    A checkpoint hands what the optimizer knows about its columns on to the next plan. In loops that join tables with
+    themselves this knowledge grows with each step, until planning takes longer than the work. A table has none.
+    """
+    path = new_run_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
