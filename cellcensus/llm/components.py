@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcensus.sources.workspace import cut_lineage
+from cellcensus.sources.workspace import stored
 
 
 def _flatten(parents: DataFrame) -> DataFrame:
     """``parents(node, root)`` with every node pointing at the top of its tree; depth halves each time."""
     while True:
         above = parents.select(F.col("node").alias("root"), F.col("root").alias("_above"))
-        parents = cut_lineage(
+        parents = stored(
             parents.join(above, "root", "left").select(
                 "node", F.coalesce("_above", "root").alias("root"),
                 (F.coalesce("_above", "root") != F.col("root")).alias("_moved"),
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     trees vanish with each step, so chains and hubs alike take few steps. Links
     with a null end and links of a node to itself join nothing.
     """
-    links = cut_lineage(links.select("a", "b").where(F.col("a") != F.col("b")).distinct())
+    links = stored(links.select("a", "b").where(F.col("a") != F.col("b")).distinct())
     found = None
     while not links.isEmpty():
         both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a"))
@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         ))
         up_a = parents.select(F.col("node").alias("a"), F.col("root").alias("_a"))
         up_b = parents.select(F.col("node").alias("b"), F.col("root").alias("_b"))
-        links = cut_lineage(
+        links = stored(
             links.join(up_a, "a").join(up_b, "b").where(F.col("_a") != F.col("_b"))
             .select(F.col("_a").alias("a"), F.col("_b").alias("b")).distinct()
         )
@@ -47,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             found = parents
         else:
             higher = parents.select(F.col("node").alias("root"), F.col("root").alias("_root"))
-            found = cut_lineage(found.join(higher, "root", "left").select("node", F.coalesce("_root", "root").alias("root")))
+            found = stored(found.join(higher, "root", "left").select("node", F.coalesce("_root", "root").alias("root")))
     if found is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return found.select("node", F.col("root").alias("component"))

@@ -11,7 +11,8 @@ rest is confirmed on the full sets.
 
 No group is expanded into all its pairs. First each class meets only the most
 central class that it shares a band with. Then only classes that share a band
-but are still in different groups meet each other.
+but are still in different groups meet each other: one by one in small bands, and
+in blocks in large ones, of which only links leave a task that still join groups.
 
 Letters A-Z are lower-cased; shorter texts form one run of all their words. A
 text that is null or without words has an empty set and no links. Ids should be
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from cellcensus.llm.components import connected_components
 from cellcensus.llm.hashing import run_hashes, word_hashes
 from cellcensus.sources.tables import read_table
-from cellcensus.sources.workspace import cut_lineage
+from cellcensus.sources.workspace import stored
 
 RUN = 5
 LEAST_PERCENT = 75
@@ -44,6 +45,8 @@ BITS = 2
 LEAST_ESTIMATE = 0.52
 #: Members that are compared with one text by one task.
 BLOCK = 1000
+#: Classes of a band up to which they meet one by one, and the classes of a side when larger bands meet in blocks.
+SMALL_BAND, SIDE = 32, 500
 
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -116,7 +119,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
 
     ids = classes.select("class", "doc_id")
     # A text that many others are compared with is copied once for each block of them.
-    pairs = cut_lineage(pairs.withColumn("_block", F.lit(0)))
+    pairs = stored(pairs.withColumn("_block", F.lit(0)))
     blocks = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks"))
     texts = docs.select("doc_id", "text")
     left = blocks.join(ids.withColumnRenamed("class", "a"), "a").join(texts, "doc_id").select(
@@ -128,6 +131,58 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     return right.join(left, ["a", "_block"]).where(similar("_left", "_right")).select("a", "b")
 
 
+def similarity_links(texts: list[str], groups: np.ndarray) -> list[tuple[int, int]]:
+    """Positions of similar ``texts`` in different ``groups``: links enough to join all groups that are linked at all."""
+    sets = [shingles(text) for text in texts]
+    sizes, owner = np.array([len(s) for s in sets]), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, texts_with = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only runs of words that several texts hold can be shared.
+    column, owner = column[texts_with[column] > 1], owner[texts_with[column] > 1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], np.unique(column[order], return_inverse=True)[1]
+    shared = np.zeros((len(sets), len(sets)))
+    for first in range(0, column[-1] + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, [first, first + 4096]))
+        holds = np.zeros((len(sets), 4096), dtype=np.float32)
+        holds[owner[part], column[part] - first] = 1
+        shared += holds @ holds.T
+    similar = np.triu(100 * shared >= LEAST_PERCENT * (sizes[:, None] + sizes - shared), 1)
+    pairs, groups, links = np.argwhere(similar), groups.copy(), []
+    while len(pairs := pairs[groups[pairs[:, 0]] != groups[pairs[:, 1]]]):
+        a, b = pairs[0]
+        links.append((a, b))
+        groups[groups == groups[b]] = groups[a]
+    return links
+
+
+def linked_in_blocks(placed: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join groups of ``placed(band, class, component)``, found on the full sets.
+
+    In each band the classes outside its largest group meet all of its classes. Both sides are dealt into blocks, so
+    a task compares about twice ``SIDE`` texts, and a group that is joined already costs one more copy at most for
+    each block of the others.
+    """
+    sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("_n")).groupBy("band").agg(
+        F.max(F.struct("_n", "component")).alias("_main"), F.sum("_n").alias("_all"))
+    blocks = sizes.select(
+        "band", F.col("_main.component").alias("_main"), F.ceil(F.col("_all") / SIDE).alias("_columns"),
+        F.ceil((F.col("_all") - F.col("_main._n")) / SIDE).alias("_rows"))
+    row, column = F.pmod(F.xxhash64("class"), F.col("_rows")), F.pmod(F.xxhash64("class"), F.col("_columns"))
+    across = F.transform(F.sequence(F.lit(0), F.col("_columns") - 1), lambda c: F.struct(row.alias("row"), c.cast("long").alias("column")))
+    down = F.transform(F.sequence(F.lit(0), F.col("_rows") - 1), lambda r: F.struct(r.cast("long").alias("row"), column.alias("column")))
+    met = F.when(F.col("component") != F.col("_main"), F.array_union(across, down)).otherwise(down)
+    dealt = placed.join(blocks, "band").select("band", "class", "component", F.explode(met).alias("_block"))
+
+    def link(members: pd.DataFrame) -> pd.DataFrame:
+        names = members["class"].to_list()
+        links = similarity_links(members["text"].to_list(), pd.factorize(members["component"])[0])
+        return pd.DataFrame([(names[a], names[b]) for a, b in links], columns=["a", "b"])
+
+    texts = placed.select("class").distinct().join(classes.select("class", "doc_id"), "class").join(
+        docs.select("doc_id", "text"), "doc_id").select("class", "text")
+    return dealt.join(texts, "class").groupBy("band", "_block").applyInPandas(link, "a binary, b binary")
+
+
 def nearest_centres(members: DataFrame, packed: DataFrame) -> DataFrame:
     """``a, b``: for each class ``b``, the most similar centre ``a`` of the bands that it is in.
 
@@ -153,32 +208,38 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest id among all documents reachable over links;
     ``kept`` holds for that document alone.
     """
-    signed = cut_lineage(signatures(docs))
-    classes = cut_lineage(
+    signed = stored(signatures(docs))
+    classes = stored(
         signed.where(F.col("class").isNotNull()).groupBy("class").agg(
             F.min("doc_id").alias("doc_id"), F.min("bands").alias("bands"), F.min("packed").alias("packed")
         )
     )
     members = classes.select("class", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
-    members = cut_lineage(members.join(sizes, "band"))
+    members = stored(members.join(sizes, "band"))
     packed = classes.select("class", "packed")
-    first = cut_lineage(nearest_centres(members, packed))
-    links = cut_lineage(confirmed(first, classes, docs))
+    first = stored(nearest_centres(members, packed))
+    links = stored(confirmed(first, classes, docs))
     groups = connected_components(links)
 
     # Classes that share a band and are still apart.
     placed = members.select("class", "band").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class")
     )
-    mixed = placed.groupBy("band").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi")).where("_lo < _hi")
-    apart = cut_lineage(placed.join(mixed.select("band"), "band", "left_semi").join(packed, "class"))
-    other = apart.select("band", F.col("class").alias("a"), F.col("packed").alias("_packed"), F.col("component").alias("_other"))
-    second = apart.withColumnRenamed("class", "b").join(other, "band").where(
+    mixed = placed.groupBy("band").agg(
+        F.min("component").alias("_lo"), F.max("component").alias("_hi"), F.count(F.lit(1)).alias("_size")
+    ).where("_lo < _hi").select("band", "_size")
+    apart = stored(placed.join(mixed, "band"))
+    few = apart.where(F.col("_size") <= SMALL_BAND).join(packed, "class")
+    other = few.select("band", F.col("class").alias("a"), F.col("packed").alias("_packed"), F.col("component").alias("_other"))
+    second = few.withColumnRenamed("class", "b").join(other, "band").where(
         (F.col("a") < F.col("b")) & (F.col("component") != F.col("_other"))
         & (estimated_similarity(F.col("packed"), F.col("_packed")) >= LEAST_ESTIMATE)
     ).select("a", "b").distinct()
     more = confirmed(second, classes, docs)
+    many = apart.where(F.col("_size") > SMALL_BAND)
+    if not many.isEmpty():
+        more = more.union(linked_in_blocks(many, classes, docs))
     groups = connected_components(links.union(more))
 
     ends = classes.select("class", "doc_id").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn(

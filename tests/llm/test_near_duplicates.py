@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from cellcensus.llm import components, near_duplicates
@@ -23,7 +24,10 @@ def by_hand(rows):
     return {d: (len(sets[d]), label[d], label[d] == d) for d in sets}
 
 
-def test_groups_match_comparing_all_pairs(spark):
+@pytest.mark.parametrize("small_band, side", [(32, 500), (1, 6)])
+def test_groups_match_comparing_all_pairs(spark, monkeypatch, small_band, side):
+    monkeypatch.setattr(near_duplicates, "SMALL_BAND", small_band)
+    monkeypatch.setattr(near_duplicates, "SIDE", side)
     rng = random.Random(3)
     rows = [(0, None), (1, ""), (2, " \n"), (3, "one two"), (4, "ONE\ttwo"), (5, "one two three"), (6, "é É"), (7, "É é")]
     base = [f"w{rng.randrange(500)}" for _ in range(200)]
@@ -40,6 +44,26 @@ def test_groups_match_comparing_all_pairs(spark):
     assert got == by_hand(rows)
 
 
+def test_links_join_all_groups_that_are_linked():
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(60):
+        words = list(base)
+        for _ in range(rng.randrange(8)):
+            words[rng.randrange(120)] = f"new{i}"
+        texts.append(" ".join(words))
+    groups = np.arange(60) // 2
+    label = list(groups)
+    for a, b in near_duplicates.similarity_links(texts, groups):
+        old, new = label[b], label[a]
+        assert old != new
+        label = [new if at == old else at for at in label]
+    want = by_hand([*enumerate(texts)])
+    linked = {(a, b) for a in want for b in want if want[a][1] == want[b][1]}
+    assert all(label[a] == label[b] for a, b in linked) and len({*label}) > 1
+
+
 def test_empty_table_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
