@@ -77,10 +77,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row of ``pages(page_id, url, html)``."""
     decisions = F.create_map(*[F.lit(x) for item in rules.items() for x in item])
     groups = connected_components(alias_links(pages))
-    slash = F.locate("/", "node")
-    host = F.when(slash > 0, F.substr("node", F.lit(1), slash - 1)).otherwise(F.substring_index("node", "?", 1))
-    path = F.when(slash > 0, F.substring_index(F.substr("node", slash), "?", 1)).otherwise("")
-    decided = groups.withColumn("_decision", decisions[matching_rule(host, path, rules)])
+    url = F.concat(F.lit("://"), "node")
+    decided = groups.withColumn("_decision", decisions[matching_rule(host_of(url), path_of(url), rules)])
     blocked = decided.groupBy("component").agg(
         F.max(F.col("_decision") == "block").alias("_block"), F.max(F.col("_decision") == "allow").alias("_allow")
     ).where(F.col("_block") & ~F.coalesce("_allow", F.lit(False)))

@@ -36,5 +36,12 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     assert [got[i][3] for i in range(8)] == ["block", "block", "block", "allow", "allow", "allow", "allow", "block"]
 
 
+def test_addresses_in_a_query_decide_nothing(spark):
+    canonical = '<link rel="canonical" href="http://good.com/">'
+    rows = [("http://good.com?u=evil.net/x", canonical), ("http://good.com/", ""), ("http://good.com?u=http://b.net/x", canonical),
+            ("http://evil.net/?u=a", '<link rel="canonical" href="http://else.com?q">'), ("http://else.com?q", None)]
+    assert [v[3] for _, v in sorted(judged(spark, rows).items())] == ["allow", "allow", "allow", "block", "block"]
+
+
 def test_no_pages(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
