@@ -6,8 +6,12 @@ window whose Shannon entropy is kept up to date from character counts as the
 window moves by one character. What counts as random depends on the characters
 a string uses: hexadecimal digits can reach at most 4 bits, mixed letters and
 digits about 6, so each character class has its own threshold. Strings of only
-digits or only letters of one case never count; an allow-list suppresses
-well-known harmless strings.
+digits or only letters of one case never count.
+
+Addresses, file paths and identifiers are as varied as keys, but made of words.
+Candidates are therefore cut at their separators, and parts that read as words
+or plain numbers are left out from both ends. An allow-list suppresses
+well-known harmless strings, though not what they are joined to.
 
 A null text is treated as empty and has no spans. Repeated rows are scanned
 each on their own. Offsets count code points and ends are exclusive.
@@ -19,6 +23,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +45,21 @@ WINDOW = 20
 #: Least entropy in bits per character of a window, by the characters its candidate uses.
 THRESHOLDS = {"hex": 3.0, "single_case": 3.5, "mixed": 3.7}
 
-#: Random-looking strings that are no secrets: alphabets, counters, null identifiers and documented example keys.
+#: Random-looking strings that are no secrets: alphabets, counters and documented example keys.
 ALLOWED = (
-    r"(?i:abcdefghijklmnop)",
+    r"(?i:abcdefghijklmnop(?:qrstuvwxyz)?)",
     r"0123456789",
-    r"^[0-]+$",
-    r"EXAMPLE",
+    r"[A-Za-z0-9+/]+EXAMPLE(?:KEY)?",
 )
 
+PART = re.compile(r"[^/_=+-]+")
+#: Letters that identifiers join into one string, word by word, and runs of digits.
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+#: Words have a vowel and no long run of consonants.
+SPOKEN = re.compile(r"(?i)(?=.*[aeiouy])(?!.*[^aeiouy]{4})[a-z]{3,}")
+#: Least mean length of the words in a readable part, and the least share of its letters in spoken words.
+WORD_LENGTH, SPOKEN_SHARE = 3.0, 0.75
+
 _HEX_ONLY = re.compile(r"[0-9a-f-]+|[0-9A-F-]+")
 _TERMS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -85,6 +97,41 @@ def random_stretch(candidate: str, threshold: float, window: int = WINDOW) -> tu
     return None if first is None else (first, last + window)
 
 
+def is_readable(part: str) -> bool:
+    """Whether a part between separators is a number, a short name, or made of words as identifiers are."""
+    words = WORD.findall(part)
+    if len(words) == 1 and (len(part) <= 4 or part.isdigit()):
+        return True
+    letters = sum(len(w) for w in words if not w[0].isdigit())
+    spoken = sum(len(w) for w in words if SPOKEN.fullmatch(w))
+    return len(part) >= WORD_LENGTH * len(words) and spoken >= SPOKEN_SHARE * letters or (
+        len(words) == 2 and words[1].isdigit() and len(words[1]) <= 4 and SPOKEN.fullmatch(words[0]) is not None
+    )
+
+
+def without_words(candidate: str) -> tuple[int, int]:
+    """Start and end of what is left of ``candidate`` without readable parts at its ends; equal if it is all words."""
+    parts = [(m.start(), m.end(), is_readable(m[0])) for m in PART.finditer(candidate)]
+    odd = [i for i, (_, _, readable) in enumerate(parts) if not readable]
+    if not odd:
+        return 0, 0
+    first, last = odd[0], odd[-1]
+    start = parts[first][0] if first else 0
+    end = parts[last][1] if last + 1 < len(parts) else len(candidate)
+    words = sum(e - s for s, e, readable in parts[first:last + 1] if readable)
+    return (start, end) if 2 * words < end - start else (0, 0)
+
+
+def _pieces(candidate: str, allowed: re.Pattern) -> Iterator[tuple[int, int]]:
+    """The parts of ``candidate`` around allowed strings, without words at their ends, that can fill a window."""
+    at = 0
+    for start, end in [*(m.span() for m in allowed.finditer(candidate) if m[0]), (len(candidate),) * 2]:
+        first, last = without_words(candidate[at:start])
+        if last - first >= WINDOW:
+            yield at + first, at + last
+        at = end
+
+
 def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """``(start, end, kind index)`` of every secret, in order.
 
@@ -102,12 +149,11 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[int, int,
     at = 0
     for known_start, known_end, _ in [*sorted(found), (len(text), len(text), 0)]:
         for m in CANDIDATE.finditer(text, at, max(at, known_start)):
-            kind = character_class(m[0])
-            if kind is None or allowed.search(m[0]):
-                continue
-            stretch = random_stretch(m[0], THRESHOLDS[kind])
-            if stretch:
-                found.append((m.start() + stretch[0], m.start() + stretch[1], 3))
+            for start, end in _pieces(m[0], allowed):
+                kind = character_class(m[0][start:end])
+                stretch = kind and random_stretch(m[0][start:end], THRESHOLDS[kind])
+                if stretch:
+                    found.append((m.start() + start + stretch[0], m.start() + start + stretch[1], 3))
         at = max(at, known_end)
     return sorted(found, key=lambda x: (x[0], x[2]))
 

@@ -1,7 +1,9 @@
 """Credentials in these texts are made up for the tests."""
 
 import hashlib
+import random
 import re
+import string
 
 import pytest
 
@@ -49,6 +51,39 @@ def test_random_strings_joined_to_known_secrets_are_found():
     assert spans(f"client_secret={key}") == [("assign", f"secret={key}")]
 
 
+@pytest.mark.parametrize("text", [
+    "https://www.bakery.com/blog/2019/how-to-bake-sourdough-bread",
+    "/usr/local/lib/python3/site-packages/numpy/core",
+    "/home/anna/projects/web-shop/src/main/java/OrderServiceTest2.java",
+    "getUserAccountDetailsV2Response",
+    "MAX_CONNECTION_RETRIES_V2 = read_environment_variable_2(x)",
+    "https://news.example.org/2024/03/17/city-council-approves-new-budget-for-2025",
+    "utm_source=newsletter_2024-spring_campaign",
+    "AbstractSingletonProxyFactoryBean3",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+])
+def test_addresses_paths_and_identifiers_are_no_secrets(text):
+    assert spans(text, re.compile("|".join(secrets.ALLOWED))) == []
+
+
+def test_keys_are_found_beside_words_and_allowed_strings():
+    key, allowed = "q9Zr3Lk8Vx2Wm7Tb5Yc1Hd6", re.compile("|".join(secrets.ALLOWED))
+    for text in (f"{key}_EXAMPLE", f"static/files/{key}", f"session-{key}-backup", f"0123456789-{key}"):
+        assert [key in found for _, found in spans(text, allowed)] == [True], text
+
+
+@pytest.mark.parametrize("letters, length", [
+    (string.ascii_letters + string.digits, 24), (string.ascii_letters + string.digits + "+/", 40),
+    (string.ascii_letters + string.digits + "-_", 32), (string.ascii_lowercase + string.digits, 32),
+    (string.ascii_uppercase + "234567", 32),
+])
+def test_most_random_keys_are_found(letters, length):
+    draw = random.Random(7)
+    keys = ["".join(draw.choices(letters, k=length)) for _ in range(1000)]
+    assert sum(bool(spans(f"the key {key} is new")) for key in keys) >= 950
+
+
 def test_window_entropy_matches_counting_anew():
     import math
     from collections import Counter
