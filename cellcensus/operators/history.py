@@ -103,12 +103,21 @@ def _versions(items: DataFrame) -> DataFrame:
     )
 
 
-def cell_history_scd2(cells: DataFrame) -> DataFrame:
-    """Versioned cell dimension: one row per cell and run of present days with unchanged band and site."""
-    items = cell_days(cells).select(
+def _single_days(days: DataFrame) -> DataFrame:
+    """Cell days as versions of one day each."""
+    return days.select(
         *CELL, F.col("date").alias("valid_from"), F.col("date").alias("valid_to"), "frequency_band", "site_id"
     )
-    return _versions(items)
+
+
+def history_of_days(days: DataFrame) -> DataFrame:
+    """Versioned cell dimension of a table of cell days, as from ``cell_days``."""
+    return _versions(_single_days(days))
+
+
+def cell_history_scd2(cells: DataFrame) -> DataFrame:
+    """Versioned cell dimension: one row per cell and run of present days with unchanged band and site."""
+    return history_of_days(cell_days(cells))
 
 
 def merge_cell_days(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -118,6 +127,21 @@ def merge_cell_days(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
+def changed_cell_days(known: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of ``days`` merged with those of ``known`` on the same dates, as far as ``known`` lacks them.
+
+    Both are as from ``cell_days``, but ``known`` may hold a cell's day more than once.
+    """
+    same = known.join(F.broadcast(days.select("date").distinct()), "date", "left_semi").groupBy(*CELL, "date").agg(
+        F.min("frequency_band").alias("_band"), F.min("site_id").alias("_site"), F.lit(True).alias("_known")
+    )
+    band, site = F.least("frequency_band", "_band"), F.least("site_id", "_site")
+    changed = F.col("_known").isNull() | ~band.eqNullSafe(F.col("_band")) | ~site.eqNullSafe(F.col("_site"))
+    return days.join(same, [*CELL, "date"], "left").where(changed).select(
+        *CELL, "date", band.alias("frequency_band"), site.alias("site_id")
+    )
+
+
 def merge_cell_history(dimension: DataFrame, merged_days: DataFrame, new_days: DataFrame) -> DataFrame:
     """Merge ``new_days`` into a stored dimension; the result equals a full build over all days.
 
@@ -128,14 +152,9 @@ def merge_cell_history(dimension: DataFrame, merged_days: DataFrame, new_days: D
     """
     ends = dimension.where("is_current").select(*CELL, F.col("valid_to").alias("_end"))
     late = new_days.join(ends, CELL).where(F.col("date") <= F.col("_end")).select(*CELL).distinct()
-
-    def single_days(days: DataFrame) -> DataFrame:
-        return days.select(*CELL, F.col("date").alias("valid_from"), F.col("date").alias("valid_to"),
-                           "frequency_band", "site_id")
-
-    kept = dimension.drop("is_current").unionByName(single_days(new_days)).join(late, CELL, "left_anti")
+    kept = dimension.drop("is_current").unionByName(_single_days(new_days)).join(late, CELL, "left_anti")
     rebuilt = merge_cell_days(merged_days.join(late, CELL, "left_semi"), new_days.join(late, CELL, "left_semi"))
-    return _versions(kept.unionByName(single_days(rebuilt)))
+    return _versions(kept.unionByName(_single_days(rebuilt)))
 
 
 def cell_presence_streaks(cells: DataFrame) -> DataFrame:

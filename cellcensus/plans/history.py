@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cellcensus.operators import graph
@@ -153,47 +155,84 @@ def site_rehoming_components(spark: SparkSession, root: str) -> DataFrame:
 
 _VALUE = "frequency_band int, site_id int"
 DIMENSION_SCHEMA = f"feed string, cell_identity string, valid_from date, valid_to date, {_VALUE}, is_current boolean"
-CELL_DAYS_SCHEMA = f"feed string, cell_identity string, {_VALUE}, date date"
+CELL_DAYS_SCHEMA = f"feed string, cell_identity string, {_VALUE}, bucket int, date date"
+MERGES_SCHEMA = "merge int, run string, buckets int, bucket int"
+
+#: Buckets of a new dimension. Merges rewrite whole buckets, so one should hold what a few tasks write.
+BUCKETS = 32
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``; empty when none has been stored yet."""
+def _stored(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """The Parquet files under ``paths``; empty when there are none yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
 
-def _last_merge(spark: SparkSession, path: str) -> int:
-    return _stored(spark, f"{path}/merges", "merge int").agg(F.max("merge")).first()[0] or 0
+def _read_days(spark: SparkSession, path: str, runs: set[str]) -> DataFrame:
+    """The cell days that the merges ``runs`` stored."""
+    if not runs:
+        return spark.createDataFrame([], CELL_DAYS_SCHEMA)
+    reader = spark.read.schema(CELL_DAYS_SCHEMA).option("basePath", f"{path}/days")
+    return reader.parquet(*[f"{path}/days/run={run}" for run in sorted(runs)]).drop("run")
+
+
+def _merges(spark: SparkSession, path: str) -> list[Row]:
+    """What the finished merges wrote, in order: one row for each merge and bucket."""
+    return _stored(spark, [f"{path}/merges"], MERGES_SCHEMA).orderBy("merge").collect()
+
+
+def _read_buckets(spark: SparkSession, path: str, merges: list[Row], buckets: set[int] | None = None) -> DataFrame:
+    latest = {m.bucket: m.run for m in merges}
+    folders = [f"{path}/dimension/{run}/bucket={b}" for b, run in latest.items() if buckets is None or b in buckets]
+    return _stored(spark, folders, DIMENSION_SCHEMA)
 
 
 def read_dimension(spark: SparkSession, path: str) -> DataFrame:
     """The stored cell dimension at ``path``; empty when none has been stored yet."""
-    return _stored(spark, f"{path}/dimension-{_last_merge(spark, path)}", DIMENSION_SCHEMA)
+    return _read_buckets(spark, path, _merges(spark, path))
 
 
-def update_cell_history(spark: SparkSession, cells: DataFrame, path: str) -> None:
+def update_cell_history(spark: SparkSession, cells: DataFrame, path: str, buckets: int = BUCKETS) -> None:
     """Merge the days in ``cells`` into the dimension stored at ``path``; they may come in any order.
 
-    Each merge writes a new dimension beside the last one and lists it once it is
-    complete, so a failed merge leaves the last one in use and can be repeated.
-    Older dimensions stay until someone removes them. The days merged so far are
-    kept as well: one row per cell and day.
+    The dimension is split into ``buckets`` by a hash of the cell; their number is set
+    by the first merge. Only cell days that differ from what was merged before count,
+    and only their cells' buckets are read and written again, into new folders. A merge
+    is listed once it is complete, so a failed one leaves the last state in use and can
+    be repeated; one that brings nothing new leaves the dimension as it is.
+    Replaced folders stay until someone removes them. The cell days merged so far are
+    kept as well, by date and sorted by bucket, since a late day can split a version.
     """
-    days = cut_lineage(ops.cell_days(cells))
-    merged = _stored(spark, f"{path}/days", CELL_DAYS_SCHEMA)
-    number = _last_merge(spark, path) + 1
-    ops.merge_cell_history(read_dimension(spark, path), merged, days).write.mode("overwrite").parquet(
-        f"{path}/dimension-{number}"
+    merges = _merges(spark, path)
+    run = uuid.uuid4().hex
+    count = merges[0].buckets if merges else buckets
+    known = _read_days(spark, path, {m.run for m in merges})
+    days = ops.cell_days(cells)
+    if merges:
+        days = ops.changed_cell_days(known.drop("bucket"), cut_lineage(days))
+    days = days.withColumn("bucket", F.pmod(F.xxhash64(*ops.CELL), F.lit(count)).cast("int"))
+    days.hint("rebalance", "date").sortWithinPartitions("date", "bucket").write.partitionBy("date").parquet(
+        f"{path}/days/run={run}"
     )
-    same_dates = merged.join(F.broadcast(days.select("date").distinct()), "date", "left_semi")
-    cut_lineage(ops.merge_cell_days(same_dates, days)).repartitionByRange("date", "cell_identity").write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(f"{path}/days")
-    spark.createDataFrame([(number,)], "merge int").coalesce(1).write.mode("append").parquet(f"{path}/merges")
+    changed = _read_days(spark, path, {run})
+    touched = {r.bucket for r in changed.select("bucket").distinct().collect()}
+    if not touched:
+        return
+    if merges:
+        dimension = _read_buckets(spark, path, merges, touched)
+        earlier = known.where(F.col("bucket").isin(sorted(touched))).drop("bucket")
+        history = ops.merge_cell_history(dimension, earlier, changed.drop("bucket"))
+    else:
+        history = ops.history_of_days(changed.drop("bucket"))
+    bucketed = history.withColumn("bucket", F.pmod(F.xxhash64(*ops.CELL), F.lit(count)).cast("int"))
+    bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{path}/dimension/{run}")
+    number = merges[-1].merge + 1 if merges else 1
+    listed = spark.createDataFrame([(number, run, count, b) for b in sorted(touched)], MERGES_SCHEMA)
+    listed.coalesce(1).write.mode("append").parquet(f"{path}/merges")
 
 
 def cell_history_scd2(spark: SparkSession, root: str) -> DataFrame:

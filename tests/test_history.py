@@ -139,12 +139,33 @@ def test_days_merged_in_any_order_equal_a_full_build(spark, tmp_path):
     full = rows_of(ops.cell_history_scd2(days[0].union(days[1]).union(days[2])))
     assert len(full) == 3 and rows_of(history.read_dimension(spark, path)) == full
     # A write that never finished is not listed, so readers keep the last complete dimension.
-    days[0].write.parquet(f"{path}/dimension-4")
+    days[0].write.parquet(f"{path}/dimension/unfinished/bucket=0")
     assert rows_of(history.read_dimension(spark, path)) == full
     history.update_cell_history(spark, days[0], path)
     assert rows_of(history.read_dimension(spark, path)) == full
 
 
+def test_merges_rewrite_only_the_buckets_of_changed_cells(spark, tmp_path):
+    def on(cell, day, site):
+        return Row(feed="lte", year=2024, month=1, day=day, file_name="f", row_year=2024, row_month=1, row_day=day,
+                   cell_identity=cell, frequency_band=800, site_id=site)
+
+    path = str(tmp_path / "dimension")
+    first = spark.createDataFrame([on(f"c{i}", d, 1) for i in range(60) for d in (1, 2)], CELL_ROWS_SCHEMA)
+    history.update_cell_history(spark, first, path, buckets=8)
+    before = set(history.read_dimension(spark, path).inputFiles())
+    history.update_cell_history(spark, first, path)
+    assert set(history.read_dimension(spark, path).inputFiles()) == before
+    # The other cells' rows bring nothing new; c7 moves to another site.
+    second = spark.createDataFrame([on("c7", 3, 2), on("c8", 2, 1), on("c9", 1, None)], CELL_ROWS_SCHEMA)
+    history.update_cell_history(spark, second, path)
+    after = set(history.read_dimension(spark, path).inputFiles())
+    assert len({f.split("bucket=")[1][:1] for f in before}) == 8
+    assert len({f.split("bucket=")[1][:1] for f in before - after}) == 1
+    assert {f.split("bucket=")[1][:1] for f in after - before} == {f.split("bucket=")[1][:1] for f in before - after}
+    assert rows_of(history.read_dimension(spark, path)) == rows_of(ops.cell_history_scd2(first.union(second)))
+
+
 def test_components_long_chain_and_hubs(spark):
     # Made-up cells forming a 40-site chain plus a hub site linked to many others.
     def row(ident, site):
