@@ -9,9 +9,13 @@ Centroids are fitted on a bounded sample (``SAMPLE`` distinct vectors), with a
 penalty on crowded ones that keeps lists alike in size. They are searched over
 a graph that links each centroid with its nearest. Every vector goes to its
 nearest list and, if it lies near a boundary, to further ones; a query visits
-the lists whose distance is within a ratio of its nearest one's. Long lists are
-split into blocks, so a task holds one block, whatever the list's size. Scores
-are computed in double precision from the original vectors.
+the lists whose distance is within a ratio of its nearest one's, and always as
+many as it takes to fill its answer. How many lists that takes is measured in
+each run: a bounded set of queries (``TRIALS``) is answered from all vectors,
+and the least visits that would have found ``TARGET`` of these answers are used
+for all. Long lists and their queries are split into blocks, so a task holds one
+block of each, whatever the list's size. Scores are computed in double precision
+from the original vectors.
 
 Vectors that are null, all zero, or hold a null or non-finite component take no
 part. All others must have the same number of components. Ties go to the
@@ -21,6 +25,7 @@ smaller id. An empty table, or one without queries, gives an empty result.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,10 +42,11 @@ LIST_SIZE = 256
 MOST_CENTROIDS = 4096
 #: Lists that a vector is stored in at most, and how much farther than the nearest they may be.
 COPIES, COPY_RATIO = 3, 1.05
-#: Lists that a query visits at most, and how much farther than the nearest they may be.
-VISITS, VISIT_RATIO = 48, 1.6
+#: Queries that the number of visits is measured on, and the share of their true neighbours that must be found.
+TRIALS, TARGET = 256, 0.96
 LINKS = 16
-BLOCK = 4096
+#: Vectors of a list, and queries to it, that one task compares.
+BLOCK, QUERY_BLOCK = 4096, 32_768
 
 
 def usable(vector: Column) -> Column:
@@ -98,21 +104,63 @@ class CentroidGraph:
             last = total
 
 
-def _with_lists(vectors: DataFrame, graph: CentroidGraph, length: float, width: int, ratio: float, query: bool) -> DataFrame:
-    """``vectors`` once for each list that they belong to or visit."""
+def _stored_in(points: np.ndarray, graph: CentroidGraph, length: float) -> list[np.ndarray]:
+    """The lists that each of ``points`` is stored in."""
+    found, distances = graph.search(_extended(points, length, False), COPIES)
+    return [row[keep] for row, keep in zip(found, distances <= distances[:, :1] * COPY_RATIO + 1e-12)]
+
+
+def _visited_by(points: np.ndarray, graph: CentroidGraph, length: float, visits: int, ratio: float,
+                sizes: np.ndarray, least: int) -> list[np.ndarray]:
+    """The lists that each of ``points`` visits; together they hold at least ``least`` vectors, or all there are."""
+    points = _extended(points, length, True)
+    found, distances = graph.search(points, visits)
+    out = []
+    for point, row, keep in zip(points, found, distances <= distances[:, :1] * ratio + 1e-12):
+        if sizes[row[keep]].sum() < least:
+            row = _distances(point[None, :], graph.centroids)[0].argsort(kind="stable")
+            keep = slice(max(int(keep.sum()), int(np.searchsorted(sizes[row].cumsum(), least)) + 1))
+        out.append(row[keep])
+    return out
+
+
+def _with_lists(vectors: DataFrame, lists_of: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+    """``vectors`` once for each list that ``lists_of`` names for them."""
     @F.pandas_udf("array<int>")
     def lists(values: pd.Series) -> pd.Series:
         out = []
         for at in range(0, len(values), 256):
             points = np.stack(values.iloc[at:at + 256]).astype(np.float64)
-            found, distances = graph.search(_extended(points, length, query), width)
-            near = distances <= distances[:, :1] * ratio + 1e-12
-            out += [row[keep].astype(np.int32) for row, keep in zip(found, near)]
+            out += [found.astype(np.int32) for found in lists_of(points)]
         return pd.Series(out, dtype=object)
 
     return vectors.withColumn("list", F.explode(lists("vector")))
 
 
+def measure_visits(vectors: DataFrame, trials: np.ndarray, graph: CentroidGraph, length: float, most: int) -> tuple[int, float]:
+    """How many lists, and up to which ratio of distances, find ``TARGET`` of the true neighbours of ``trials``."""
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                scores = np.stack(batch["vector"]).astype(np.float64) @ trials.T
+                top = np.argpartition(-scores, min(most, len(batch)) - 1, axis=0)[:most]
+                trial = np.tile(np.arange(len(trials)), len(top))
+                yield pd.DataFrame({"trial": trial, "score": np.take_along_axis(scores, top, 0).ravel(),
+                                    "vector": batch["vector"].to_numpy()[top.ravel()]})
+
+    found = vectors.select("vector").mapInPandas(best, "trial int, score double, vector array<double>")
+    place = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score")))
+    # At most TRIALS times the answer's length.
+    truth = found.withColumn("_place", place).where(F.col("_place") <= most).select("trial", "vector").toPandas()
+    distances = np.sqrt(np.maximum(_distances(_extended(trials, length, True), graph.centroids), 0))
+    places = distances.argsort(axis=1, kind="stable").argsort(axis=1)
+    lists = _stored_in(np.stack(truth["vector"]), graph, length)
+    visits = [places[t, held].min() + 1 for t, held in zip(truth["trial"], lists)]
+    ratios = [distances[t, held].min() / max(distances[t].min(), 1e-12) for t, held in zip(truth["trial"], lists)]
+    # The ratio may cost half as many neighbours again.
+    return int(np.quantile(visits, TARGET, method="higher")), float(np.quantile(ratios, (1 + TARGET) / 2, method="higher"))
+
+
 def _extended(points: np.ndarray, length: float, query: bool) -> np.ndarray:
     """``points`` with a component that brings stored ones to ``length``; queries are scaled to it."""
     norms = np.sqrt((points**2).sum(1))
@@ -156,16 +204,32 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST
     centroids = min(MOST_CENTROIDS, math.ceil(count / LIST_SIZE), len(sample))
     graph = CentroidGraph(fit_centroids(_extended(sample, length, False), centroids))
 
-    stored = cut_lineage(_with_lists(distinct, graph, length, COPIES, COPY_RATIO, False))
-    blocks = stored.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks"))
-    stored = stored.join(F.broadcast(blocks), "list").withColumn("block", F.pmod(F.xxhash64("key"), "_blocks").cast("int"))
+    stored = cut_lineage(_with_lists(distinct, lambda points: _stored_in(points, graph, length)))
+    sizes = np.zeros(centroids, dtype=np.int64)
+    for held in stored.groupBy("list").count().collect():  # at most MOST_CENTROIDS rows
+        sizes[held["list"]] = held["count"]
     asked = rows.where("_query").select("vec_id", "key")
-    queries = _with_lists(distinct.join(asked.select("key").distinct(), "key", "left_semi"), graph, length, VISITS, VISIT_RATIO, True)
-    queries = queries.join(F.broadcast(blocks), "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    asking = queries.select(*[F.col(c).alias(f"q_{c}") for c in ("key", "vector", "list", "block")])
-    found = asking.groupBy("q_list", "q_block").cogroup(
-        stored.select("vector", "ids", "list", "block").groupBy("list", "block")
-    ).applyInPandas(_best_in_block(most), "key string, ids array<long>, score double")
+    asking = distinct.join(asked.select("key").distinct(), "key", "left_semi").select("key", "vector")
+    trials = asking.orderBy("key").limit(TRIALS).toPandas()["vector"]
+    if not len(trials):
+        return vectors.sparkSession.createDataFrame([], out)
+    visits, ratio = measure_visits(distinct, np.stack(trials).astype(np.float64), graph, length, most)
+    # A vector counts once for each of its lists.
+    queries = cut_lineage(_with_lists(
+        asking, lambda points: _visited_by(points, graph, length, visits, ratio, sizes, most * COPIES)))
+    split = queries.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).cast("int").alias("_parts"))
+    blocks = stored.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks"))
+    # One row for each list.
+    blocks = F.broadcast(blocks.join(split, "list"))
+    held = stored.join(blocks, "list").select(
+        "vector", "ids", "list", F.pmod(F.xxhash64("key"), "_blocks").cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("part"))
+    queries = queries.join(blocks, "list").select(
+        F.col("key").alias("q_key"), F.col("vector").alias("q_vector"), F.col("list").alias("q_list"),
+        F.pmod(F.xxhash64("key"), "_parts").cast("int").alias("q_part"),
+        F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("q_block"))
+    found = queries.groupBy("q_list", "q_block", "q_part").cogroup(held.groupBy("list", "block", "part")).applyInPandas(
+        _best_in_block(most), "key string, ids array<long>, score double")
     # Boundary vectors are found in several lists.
     best = found.select("key", "score", F.explode("ids").alias("vec_id")).distinct()
     order = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")
