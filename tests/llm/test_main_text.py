@@ -32,3 +32,34 @@ def test_wrapped_pages_keep_their_text():
     for aside in ("<div id='comments'>%s</div>", "<aside>%s</aside>"):
         page = f"<body>{story}{aside % '<article>Reader</article>'}<div><form>Search</form></div></body>"
         assert main_text.article_text(page, set()) == "Story"
+
+
+def test_optional_end_tags_and_names_of_sections():
+    text = main_text.article_text
+    assert text("<html><head><title>T</title><meta charset=utf-8><div>Story</div>") == "Story"
+    assert text("<head><title>T</title>Story") == "Story"
+    assert text("<article><ul><li class=share>Share<li>Real item<li>Next</ul></article>") == "Real item\nNext"
+    assert text("<article><h2 id='social-history'>Past</h2><section id='related-work'>Work</section>"
+                "<div class='relatedPosts'>More</div><div class='ad-slot-2'>Buy</div></article>") == "Past\nWork"
+    assert text("<article>Teaser</article><div><p>The story is much longer.</div>") == "Teaser\nThe story is much longer."
+
+
+def test_templates_separate_slots(spark):
+    story = "A long enough story number {i} that no other page tells."
+    rows = [("http://mail/", f"<body><article><h1>News</h1><p>{story}<p>Subscribe to our daily mail</article>") for _ in range(6)]
+    # Unlabelled menus differ from page to page.
+    rows += [("http://menu/", f"<body><div><a href=x>Go {{i}}</a><p><a href=y>To {{i}}</a></div><h4>Welcome</h4><p>{story}"
+              "<p><i>Call us</i>") for _ in range(6)]
+    # Copies of one article are no template.
+    rows += [("http://copies/", "<body><article><p>One text<p>on all pages</article>")] * 5
+    pages = spark.createDataFrame([(i, u, h.replace("{i}", str(i))) for i, (u, h) in enumerate(rows)], "page_id long, url string, html string")
+    got = [r.text for r in main_text.extract_articles(pages).orderBy("page_id").collect()]
+    told = [story.replace("{i}", str(i)) for i in range(len(rows))]
+    assert got[:6] == [f"News\n{t}" for t in told[:6]]
+    assert got[6:12] == told[6:12]
+    assert got[12:] == ["One text\non all pages"] * 5
+
+
+def test_order_of_separators():
+    assert main_text.in_order([]) == set()
+    assert main_text.in_order([-1, 5, 0, -1, 1, 1, 2]) in ({2, 4, 6}, {2, 5, 6})
