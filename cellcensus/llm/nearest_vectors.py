@@ -14,7 +14,8 @@ many as it takes to fill its answer. How many lists that takes is measured in
 each run: a bounded set of queries (``TRIALS``) is answered from all vectors,
 and the least visits that would have found ``TARGET`` of these answers are used
 for all. Long lists and their queries are split into blocks, so a task holds one
-block of each, whatever the list's size. Scores are computed in double precision
+block of each, whatever the list's size. Further lists report only what is as near
+as the answers from a query's nearest list. Scores are computed in double precision
 from the original vectors.
 
 Vectors that are null, all zero, or hold a null or non-finite component take no
@@ -134,7 +135,7 @@ def _with_lists(vectors: DataFrame, lists_of: Callable[[np.ndarray], list[np.nda
             out += [found.astype(np.int32) for found in lists_of(points)]
         return pd.Series(out, dtype=object)
 
-    return vectors.withColumn("list", F.explode(lists("vector")))
+    return vectors.select("*", F.posexplode(lists("vector")).alias("visit", "list"))
 
 
 def measure_visits(vectors: DataFrame, trials: np.ndarray, graph: CentroidGraph, length: float, most: int) -> tuple[int, float]:
@@ -175,9 +176,10 @@ def _best_in_block(most: int):
         if len(queries) and len(stored):
             vectors = np.stack(stored["vector"]).astype(np.float64)
             first = np.array([ids[0] for ids in stored["ids"]])
-            for key, query in zip(queries["q_key"], queries["q_vector"]):
+            for key, query, least in zip(queries["q_key"], queries["q_vector"], queries["q_least"]):
                 scores = (vectors * np.asarray(query, dtype=np.float64)).sum(1)
-                best = np.lexsort((first, -scores))[:most]
+                able = np.flatnonzero(scores >= least)
+                best = able[np.lexsort((first[able], -scores[able]))[:most]]
                 rows += [(key, stored["ids"].iat[i], scores[i]) for i in best]
         return pd.DataFrame(rows, columns=["key", "ids", "score"])
 
@@ -225,11 +227,21 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST
         "vector", "ids", "list", F.pmod(F.xxhash64("key"), "_blocks").cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("part"))
     queries = queries.join(blocks, "list").select(
-        F.col("key").alias("q_key"), F.col("vector").alias("q_vector"), F.col("list").alias("q_list"),
+        F.col("key").alias("q_key"), F.col("vector").alias("q_vector"), F.col("list").alias("q_list"), "visit",
         F.pmod(F.xxhash64("key"), "_parts").cast("int").alias("q_part"),
         F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("q_block"))
-    found = queries.groupBy("q_list", "q_block", "q_part").cogroup(held.groupBy("list", "block", "part")).applyInPandas(
-        _best_in_block(most), "key string, ids array<long>, score double")
+
+    def search(asking: DataFrame) -> DataFrame:
+        return asking.groupBy("q_list", "q_block", "q_part").cogroup(held.groupBy("list", "block", "part")).applyInPandas(
+            _best_in_block(most), "key string, ids array<long>, score double")
+
+    # What a query finds in its nearest list bounds what the further ones have to report.
+    near = cut_lineage(search(queries.where("visit = 0").withColumn("q_least", F.lit(float("-inf")))))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score")))
+    bounds = near.withColumn("_place", place).where(F.col("_place") == most).select(
+        F.col("key").alias("q_key"), F.col("score").alias("_bound"))
+    further = queries.where("visit > 0").join(bounds, "q_key", "left")
+    found = near.unionByName(search(further.withColumn("q_least", F.coalesce("_bound", F.lit(float("-inf")))).drop("_bound")))
     # Boundary vectors are found in several lists.
     best = found.select("key", "score", F.explode("ids").alias("vec_id")).distinct()
     order = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")
