@@ -10,8 +10,29 @@ _INT_TEXT = r"^[+-]?[0-9]+\z"
 
 def clean_line(line: str = "line") -> Column:
     """Remove a leading byte-order mark and one final carriage return."""
-    no_bom = F.regexp_replace(F.col(line), "^\ufeff", "")
-    return F.regexp_replace(no_bom, r"\r\z", "")
+    text = F.col(line)
+    start = F.when(F.startswith(text, F.lit("\ufeff")), 2).otherwise(1)
+    end = F.length(text) - F.when(F.endswith(text, F.lit("\r")), 1).otherwise(0)
+    return F.substring(text, start, end - start + 1)
+
+
+def field_count(line: str = "line") -> Column:
+    """How many ``;``-separated fields a line has, without splitting it."""
+    return F.length(F.col(line)) - F.length(F.replace(F.col(line), F.lit(";"), F.lit(""))) + 1
+
+
+def fields_are_valid(width: int, numeric: list[int], line: str = "line") -> Column:
+    """Whether a line, cleaned or not, has ``width`` fields and those at ``numeric`` hold what ``is_int_text`` accepts.
+
+    One expression reads the line once, so filters on it cost the same however many fields are checked.
+    """
+    fields = [" *+(?:[+-]?[0-9]++ *+)?+" if i in numeric else "[^;]*+" for i in range(width)]
+    return F.col(line).rlike("^\ufeff?+" + ";".join(fields) + r"\r?+\z")
+
+
+def is_empty_line(line: str = "line") -> Column:
+    """Whether nothing is left of a line once cleaned."""
+    return F.col(line).isin("", "\ufeff", "\r", "\ufeff\r")
 
 
 def line_fields(cleaned: Column) -> Column:

@@ -16,12 +16,12 @@ Good lines become typed rows; the others go to quarantine with their reason.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcensus.functions.lines import clean_line, identity_text, int_or_null, is_int_text, line_fields
+from cellcensus.functions.lines import (
+    clean_line, field_count, fields_are_valid, identity_text, int_or_null, is_empty_line, line_fields,
+)
 from cellcensus.functions.paths import name_is_csv, name_is_hidden, parse_path
 from cellcensus.model import CELL_HEADER, DAY, LANDING_CELL_FEEDS, SITE_FEED, SITE_HEADER
 
@@ -34,28 +34,35 @@ def _field(i: int):
     return F.try_element_at(F.col("_fields"), F.lit(i + 1))
 
 
-def _all_valid(positions: list[int]):
-    return reduce(lambda a, b: a & b, [is_int_text(_field(i)) for i in positions])
-
-
 def label_lines(lines: DataFrame) -> DataFrame:
-    """Lines with cleaned text, split fields, ``status`` and ``field_count`` added."""
-    is_site = F.col("path").startswith(f"{SITE_FEED}/")
-    df = lines.withColumn("clean", clean_line()) \
-        .withColumn("_fields", line_fields(F.col("clean"))).withColumn("_site", is_site)
-    width = F.size("_fields")
-    expected = F.when(F.col("_site"), F.lit(4)).otherwise(F.lit(6))
-    valid = F.when(F.col("_site"), _all_valid(SITE_NUMERIC)).otherwise(_all_valid(CELL_NUMERIC))
+    """Lines with cleaned text, split fields, ``status`` and ``field_count`` added.
+
+    Filters on ``status`` are evaluated where the lines are read, so it is found without the split fields.
+    """
+    site, width = F.col("_site"), field_count()
+    valid = F.when(site, fields_are_valid(4, SITE_NUMERIC)).otherwise(fields_are_valid(6, CELL_NUMERIC))
     status = (
         F.when(F.col("line_no") == 1, F.lit("header"))
-        .when(F.col("clean") == "", F.lit("empty"))
-        .when(width != expected, F.lit("wrong_width"))
+        .when(is_empty_line(), F.lit("empty"))
+        .when(width != F.when(site, F.lit(4)).otherwise(F.lit(6)), F.lit("wrong_width"))
         .when(~valid, F.lit("bad_value"))
         .otherwise(F.lit("ok"))
     )
-    return df.withColumn("status", status).withColumn(
-        "field_count", F.when(F.col("clean") == "", F.lit(0)).otherwise(width).cast("int")
-    )
+    df = lines.withColumn("clean", clean_line()).withColumn("_site", F.col("path").startswith(f"{SITE_FEED}/"))
+    return df.withColumns({
+        "_fields": line_fields(F.col("clean")), "status": status,
+        "field_count": F.when(is_empty_line(), F.lit(0)).otherwise(width).cast("int"),
+    })
+
+
+def path_parts_of(files: DataFrame) -> DataFrame:
+    """``files``, one row for each, with what their ``path`` says: feed, day, file name and whether it is in the day layout.
+
+    The parts are unpacked from one value. As plain expressions of the path, filters on them would be moved below the
+    grouping and to the other side of joins, and be evaluated for each line instead of each file.
+    """
+    parts = F.struct(*parse_path("path")).dropFields("month_text", "day_text")
+    return files.select("*", F.inline(F.array(parts)))
 
 
 def latest_deliveries(lines: DataFrame, path_parts: bool = False) -> DataFrame:
@@ -69,7 +76,7 @@ def latest_deliveries(lines: DataFrame, path_parts: bool = False) -> DataFrame:
     latest = lines.groupBy("path").agg(F.max("arrived_at").alias("arrived_at")).repartition(*DELIVERY)
     if not path_parts:
         return lines.join(latest, DELIVERY, "left_semi").select(*lines.columns)
-    return lines.join(latest.select(*DELIVERY, *parse_path("path")).drop("month_text", "day_text"), DELIVERY)
+    return lines.join(path_parts_of(latest), DELIVERY)
 
 
 def landed_lines(lines: DataFrame) -> DataFrame:
@@ -80,8 +87,8 @@ def landed_lines(lines: DataFrame) -> DataFrame:
 
 def delivered_lines(lines: DataFrame) -> DataFrame:
     """Labelled lines in the day layout of every delivery, superseded ones included."""
-    parsed = lines.select("*", *parse_path("path")).drop("month_text", "day_text")
-    return label_lines(parsed.where(F.col("in_layout")))
+    files = path_parts_of(lines.select("path").distinct()).where(F.col("in_layout"))
+    return label_lines(lines.join(files.repartition("path"), "path"))
 
 
 def archived_lines(lines: DataFrame) -> DataFrame:
@@ -90,7 +97,7 @@ def archived_lines(lines: DataFrame) -> DataFrame:
     Each path is parsed once. The paths get a shuffle of their own, so that
     adaptive joins can split a file that holds most lines.
     """
-    files = lines.select("path").distinct().select("path", *parse_path("path")).drop("month_text", "day_text")
+    files = path_parts_of(lines.select("path").distinct())
     data = files.where(F.col("in_layout") & name_is_csv() & ~name_is_hidden())
     return label_lines(lines.select("path", "line_no", "line").join(data.repartition("path"), "path"))
 
@@ -196,7 +203,7 @@ def late_deliveries(lines: DataFrame, grace_hours: float = 24.0) -> DataFrame:
     from cellcensus.functions.columns import day_end
     from cellcensus.operators.archive import hours_between
 
-    deliveries = lines.select(*DELIVERY).distinct().select(*DELIVERY, *parse_path("path"))
+    deliveries = path_parts_of(lines.select(*DELIVERY).distinct())
     late = hours_between(day_end(), F.col("arrived_at"))
     return deliveries.where(F.col("in_layout")).select(
         "path", "arrived_at", *DAY, late.alias("hours_late")

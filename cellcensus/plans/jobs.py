@@ -41,7 +41,7 @@ from cellcensus.sources.listing import list_files
 from cellcensus.sources.raw_lines import read_lines
 from cellcensus.sources.sinks import read_days, replace_days, write_days
 from cellcensus.sources.tables import archive_files, cell_rows, site_rows
-from cellcensus.sources.workspace import new_run_dir
+from cellcensus.sources.workspace import cut_lineage, new_run_dir
 
 RESULT_COLUMNS = {
     DEVICE_COUNT: ["site_id", *GENERATION_COLUMNS, *DAY],
@@ -229,7 +229,8 @@ def refresh_from_lines(spark: SparkSession, lines: DataFrame, output_root: str,
 
 def backfill(spark: SparkSession, lines: DataFrame, output_root: str) -> RefreshReport:
     """Compute every day of the archive's raw ``lines`` that a result lacks; a second run finds nothing to do."""
-    files = lines.select("path").distinct().select("path", F.lit(1).alias("size_bytes"), F.lit(None).cast("timestamp").alias("modified_at"))
+    # One row for each file, stored so that the listing's rules on paths are not applied to each line.
+    files = cut_lineage(lines.select("path").distinct()).select("path", F.lit(1).alias("size_bytes"), F.lit(None).cast("timestamp").alias("modified_at"))
     return refresh_from_lines(spark, lines, output_root, due_days(files, list_files(spark, output_root)))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 
@@ -33,7 +34,7 @@ def test_labels_and_latest_delivery(spark, tmp_path):
     # Made-up deliveries exercising each label; the second delivery of a.csv replaces the first.
     p = "lte/year=2024/month=3/day=18/a.csv"
     rows = [
-        (p, 1, "﻿year;month;day;cell_identity;frequency_band;site_id\r", T1),
+        (p, 1, "\ufeffyear;month;day;cell_identity;frequency_band;site_id\r", T1),
         (p, 2, "2024;3;18;X;800;1", T1),
         (p, 1, "year;month;day;cell_identity;frequency_band;site_id", T2),
         (p, 2, '2024;3;18;"Y";  800 ;\r', T2),
@@ -131,3 +132,34 @@ def test_only_one_final_carriage_return_is_dropped(spark):
     fields = lines.line_fields(lines.clean_line())
     assert [tuple(r) for r in lines_in.select(lines.is_int_text(fields[0]), lines.is_int_text(fields[1])).collect()] == [
         (True, True), (True, False), (False, True)]
+
+
+def test_lines_are_judged_as_their_fields_are(spark):
+    # Made-up lines: blanks, signs, marks and carriage returns in every place.
+    parts = ["", " ", " 7 ", "+7", "-", "7 7", "\ufeff7", "7\r", "7\r\r", "é", "7\n"]
+    texts = [";".join(["1"] * at + [part] + ["1"] * (width - at - 1)) for width in (3, 4, 6) for at in range(width) for part in parts]
+    texts += ["", "\ufeff", "\r", "\ufeff\r", "\ufeff\ufeff", "\r\r"]
+    table = spark.createDataFrame([(f"{feed}/a", 2, t) for feed in ("gsm", "site") for t in texts], "path string, line_no int, line string")
+
+    def expected(path, text):
+        clean = text.removeprefix("\ufeff").removesuffix("\r")
+        fields, site = clean.split(";"), path.startswith("site/")
+        if clean == "":
+            return "empty", 0
+        if len(fields) != (4 if site else 6):
+            return "wrong_width", len(fields)
+        numbers = [f.strip(" ") for i, f in enumerate(fields) if site or i != 3]
+        good = all(re.fullmatch("([+-]?[0-9]+)?", n) for n in numbers)
+        return "ok" if good else "bad_value", len(fields)
+
+    for r in ops.label_lines(table).collect():
+        assert (r.status, r.field_count) == expected(r.path, r.line), r
+        assert r.clean == r.line.removeprefix("\ufeff").removesuffix("\r") and r._fields == r.clean.split(";")
+
+
+def test_paths_are_parsed_once_for_each_file(spark):
+    table = spark.range(100).selectExpr("concat('gsm/year=2024/month=3/day=18/', id, '.csv') path", "id line_no", "'x' line", "now() arrived_at")
+    for rows in (ops.archived_lines(table), ops.landed_lines(table), ops.delivered_lines(table), ops.late_deliveries(table)):
+        plan = rows.where("year = 2024")._jdf.queryExecution().optimizedPlan().toString()
+        parsing = [step for step in plan.splitlines() if "month=(" in step]
+        assert parsing and all("Generate" in step for step in parsing)
