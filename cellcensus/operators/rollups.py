@@ -26,12 +26,19 @@ def site_feed_band_counts(cells: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def daily_network_totals(cells: DataFrame) -> DataFrame:
-    """Per path day and feed: rows, distinct (trimmed) cells and distinct referenced sites."""
-    return cells.groupBy(*DAY, "feed").agg(
-        F.count(F.lit(1)).alias("cell_rows"),
-        F.count_distinct(identity_key()).alias("distinct_cells"),
-        F.count_distinct("site_id").alias("distinct_sites"),
-    )
+    """Per path day and feed: rows, distinct (trimmed) cells and distinct referenced sites.
+
+    A cell is rarely listed twice in a day and feed. So cells are dealt before they are grouped, which spares the
+    tasks that read them a table of nearly all their rows.
+    """
+    group = [*DAY, "feed"]
+    named = cells.select(*group, identity_key().alias("_ident")).where(F.col("_ident").isNotNull())
+    per_cell = named.repartition(*group, "_ident").distinct().select(
+        *group, F.lit(0).alias("cell_rows"), F.lit(1).alias("distinct_cells"), F.lit(0).alias("distinct_sites"))
+    per_site = cells.groupBy(*group, "site_id").agg(F.count(F.lit(1)).alias("cell_rows")).select(
+        *group, "cell_rows", F.lit(0).alias("distinct_cells"), F.col("site_id").isNotNull().cast("int").alias("distinct_sites"))
+    counts = [F.sum(name).alias(name) for name in ("cell_rows", "distinct_cells", "distinct_sites")]
+    return per_site.unionByName(per_cell).groupBy(*group).agg(*counts)
 
 
 def technology_band_rollup(cells: DataFrame) -> DataFrame:

@@ -4,8 +4,15 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
+from pyspark.sql import functions as F
+
+from cellcensus.operators import quality as quality_ops
+from cellcensus.operators import rollups as rollup_ops
+from cellcensus.operators import snapshots as snapshot_ops
 from cellcensus.plans import archive, counting, history, quality, rollups
+from cellcensus.sources.tables import cell_rows, landing_lines, site_rows
 
 
 def _formatted(df) -> str:
@@ -99,3 +106,8 @@ def test_flagship_join_reuses_the_aggregation_partitioning(spark, sf001):
     assert "SortMergeJoin" in plan
     assert plan.count("Exchange hashpartitioning") == 2
     assert plan.count("partial_count") >= 2
+
+
+def test_network_totals_do_not_multiply_rows(spark, sf001):
+    plan = rollup_ops.daily_network_totals(cell_rows(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
