@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcensus.functions.columns import day_date, identity_key, in_catalog, trim_blank
@@ -68,14 +68,15 @@ def off_catalog_cells(cells: DataFrame, catalog: dict[str, list[int]] | None = N
 
 
 def duplicate_cell_keys(cells: DataFrame) -> DataFrame:
-    """Cells (trimmed identity) listed more than once in a feed on a day, with copies and distinct rows."""
-    keyed = cells.withColumn("_ident", identity_key()).where(F.col("_ident").isNotNull())
-    distinct_rows = keyed.groupBy(*DAY, "feed", "_ident", *[c for c in CELL_ROW_COLUMNS if c not in DAY + ["feed"]]) \
-        .agg(F.count(F.lit(1)).alias("_n"))
+    """Cells (trimmed identity) listed more than once in a feed on a day, with copies and distinct rows.
+
+    Rows are dealt by cell once. Cells listed once are dropped there, so only repeated ones are compared.
+    """
+    cell = [*DAY, "feed", "_ident"]
+    keyed = cells.select(*CELL_ROW_COLUMNS, identity_key().alias("_ident")).where(F.col("_ident").isNotNull())
+    repeated = keyed.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy(*cell))).where(F.col("copies") > 1)
     return (
-        distinct_rows.groupBy(*DAY, "feed", "_ident")
-        .agg(F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
-        .where(F.col("copies") > 1)
+        repeated.distinct().groupBy(*cell, "copies").agg(F.count(F.lit(1)).alias("distinct_rows"))
         .select(*DAY, "feed", F.col("_ident").alias("cell_identity"), "copies", "distinct_rows")
     )
 

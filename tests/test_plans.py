@@ -108,6 +108,15 @@ def test_flagship_join_reuses_the_aggregation_partitioning(spark, sf001):
     assert plan.count("partial_count") >= 2
 
 
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_cells_are_dealt_once(spark, sf001):
+    cells = cell_rows(spark, sf001)
+    assert shuffles(quality_ops.duplicate_cell_keys(cells)) == 1
+
+
 def test_network_totals_do_not_multiply_rows(spark, sf001):
     plan = rollup_ops.daily_network_totals(cell_rows(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
