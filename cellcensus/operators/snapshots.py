@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellcensus.functions.columns import date_parts, day_date, identity_key, in_catalog
 from cellcensus.model import BAND_CATALOG, CELL_FEEDS, DAY, KEY, SITE_FEED
 from cellcensus.operators.counts import listed_sites
-from cellcensus.operators.landing import DELIVERY, delivered_lines, late_deliveries, typed_cells, typed_sites
+from cellcensus.operators.landing import DELIVERY, delivered_lines, late_deliveries, path_parts_of, typed_cells, typed_sites
 from cellcensus.operators.quality import right_day
 
 
@@ -115,7 +115,9 @@ def late_file_impact(lines: DataFrame, cells: DataFrame, sites: DataFrame) -> Da
     site = F.coalesce(F.col("site_id").cast("long"), F.lit(1 << 40)).alias("_site")
     changes = changes.select("feed", *DAY, site, *DELIVERY, "n")
     touched = changes.select(*key).distinct()
-    rows = feed_rows(cells, sites).select("feed", *DAY, site)
+    # One row for each day that has a delivery; all other days are left out where they are read.
+    days = F.broadcast(path_parts_of(lines.select("path").distinct()).where("in_layout").select(*DAY).distinct())
+    rows = feed_rows(cells, sites).select("feed", *DAY, site).join(days, DAY, "left_semi")
     stored = rows.where(F.col("feed").isin(kinds)).groupBy(*key).agg(
         *[F.count_if(F.col("feed") == kind).alias(f"_stored_{kind}") for kind in kinds]).join(touched, key, "left_semi")
     so_far = Window.partitionBy(*key).orderBy("arrived_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)

@@ -120,3 +120,9 @@ def test_cells_are_dealt_once(spark, sf001):
 def test_network_totals_do_not_multiply_rows(spark, sf001):
     plan = rollup_ops.daily_network_totals(cell_rows(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_late_files_are_compared_with_their_own_days(spark, sf001):
+    impact = snapshot_ops.late_file_impact(landing_lines(spark, sf001), cell_rows(spark, sf001), site_rows(spark, sf001))
+    plan = impact._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join LeftSemi, \(+year#\d+ = year#\d+\) AND \(month#\d+ = month#\d+\)\) AND \(day#\d+ = day#\d+\)\), rightHint", plan)
