@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcensus.functions.columns import date_parts, day_date, identity_key, in_catalog
-from cellcensus.model import BAND_CATALOG, CELL_FEEDS, DAY, KEY, SITE_FEED
+from cellcensus.model import BAND_CATALOG, CELL_FEEDS, DAY, KEY, ROW_DAY, SITE_FEED
 from cellcensus.operators.counts import listed_sites
 from cellcensus.operators.landing import DELIVERY, delivered_lines, late_deliveries, path_parts_of, typed_cells, typed_sites
 from cellcensus.operators.quality import right_day
@@ -73,20 +73,33 @@ def judged_cells(cells: DataFrame, sites: DataFrame) -> DataFrame:
 
     The first of these that holds: ``wrong_day``, ``no_identity``, ``no_site`` (none, or not listed that day).
     """
+    early = F.when(~right_day(cells), "wrong_day").when(identity_key().isNull(), "no_identity").when(F.col("site_id").isNull(), "no_site")
+    judged = cells.withColumn("reason", early)
+    # Only rows that may be clean have to meet the sites. Their own date is that of their day, so it stays behind.
     # Both sides get a fresh shuffle, so that adaptive joins can split a site that holds most rows.
     listed = listed_sites(sites).withColumn("_listed", F.lit(True)).repartition(*KEY)
-    reason = (
-        F.when(~right_day(cells), "wrong_day").when(identity_key().isNull(), "no_identity").when(F.col("_listed").isNull(), "no_site")
-    )
-    return cells.join(listed, KEY, "left").select(*cells.columns, reason.alias("reason"))
+    met = judged.where("reason IS NULL").drop("reason", *ROW_DAY).join(listed, KEY, "left")
+    met = met.withColumns({own: F.col(part) for own, part in zip(ROW_DAY, DAY)})
+    return judged.where("reason IS NOT NULL").unionByName(
+        met.select(*cells.columns, F.when(F.col("_listed").isNull(), "no_site").alias("reason")))
+
+
+#: Parts that the clean cells of a day are dealt to.
+DAY_PARTS = 64
 
 
 def curated_cells(judged: DataFrame) -> DataFrame:
-    """One row per day, feed and cell from the rows without a ``reason``, and whether those disagreed."""
+    """One row per day, feed and cell from the rows without a ``reason``, and whether those disagreed.
+
+    Rows are dealt by day and part of a day, so that the result can be written by day as it is.
+    """
     differ = [F.coalesce(F.min(c) != F.max(c), F.lit(False)) for c in ("frequency_band", "site_id")]
-    return judged.where("reason IS NULL").groupBy(*DAY, "feed", identity_key().alias("cell_identity")).agg(
+    clean = judged.where("reason IS NULL").select(
+        *DAY, "feed", identity_key().alias("cell_identity"), "frequency_band", "site_id")
+    part = F.pmod(F.xxhash64("feed", "cell_identity"), F.lit(DAY_PARTS)).cast("int")
+    return clean.withColumn("_part", part).repartition(*DAY, "_part").groupBy(*DAY, "_part", "feed", "cell_identity").agg(
         F.min("frequency_band").alias("frequency_band"), F.min("site_id").alias("site_id"),
-        F.count(F.lit(1)).alias("source_rows"), (differ[0] | differ[1]).alias("conflict"))
+        F.count(F.lit(1)).alias("source_rows"), (differ[0] | differ[1]).alias("conflict")).drop("_part")
 
 
 def late_file_impact(lines: DataFrame, cells: DataFrame, sites: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from cellcensus.functions.columns import day_in
 from cellcensus.model import CELL_ROW_COLUMNS, DAY
 from cellcensus.operators import snapshots as ops
 from cellcensus.plans.jobs import SPREAD_PER_DAY
-from cellcensus.sources.sinks import read_days, replace_days
+from cellcensus.sources.sinks import AS_DEALT, read_days, replace_days
 from cellcensus.sources.tables import cell_rows, landing_lines, site_rows
 from cellcensus.sources.workspace import new_run_dir
 
@@ -41,7 +41,7 @@ def curate_days(cells: DataFrame, sites: DataFrame, target: str) -> None:
     try:
         # One row for each day.
         days = day_in([tuple(r) for r in cells.select(*DAY).distinct().collect()])
-        replace_days(ops.curated_cells(judged), f"{target}/cells", CURATED_SCHEMA, days, files_per_day=SPREAD_PER_DAY)
+        replace_days(ops.curated_cells(judged), f"{target}/cells", CURATED_SCHEMA, days, files_per_day=AS_DEALT)
         replace_days(judged.where("reason IS NOT NULL"), f"{target}/quarantine", REJECTED_SCHEMA, days,
                      files_per_day=SPREAD_PER_DAY)
     finally:

@@ -19,6 +19,10 @@ from cellcensus.model import DAY
 CSV_OPTIONS = {"sep": ";", "header": "true"}
 
 
+#: For ``files_per_day``: rows are already dealt by day, and each task writes its own.
+AS_DEALT = 0
+
+
 def write_days(
     df: DataFrame,
     path: str,
@@ -36,7 +40,9 @@ def write_days(
     ``max_records_per_file`` additionally caps file size.
     """
     cols = partition_by or DAY
-    if files_per_day <= 1:
+    if files_per_day == AS_DEALT:
+        shaped = df
+    elif files_per_day == 1:
         shaped = df.repartition(*cols)
     else:
         # Range partitioning keeps each task on a contiguous run of (day, bucket),

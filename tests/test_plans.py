@@ -115,6 +115,8 @@ def shuffles(df) -> int:
 def test_cells_are_dealt_once(spark, sf001):
     cells = cell_rows(spark, sf001)
     assert shuffles(quality_ops.duplicate_cell_keys(cells)) == 1
+    judged = cells.withColumn("reason", F.lit(None).cast("string"))
+    assert shuffles(snapshot_ops.curated_cells(judged)) == 1
 
 
 def test_network_totals_do_not_multiply_rows(spark, sf001):
