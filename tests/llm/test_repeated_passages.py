@@ -36,3 +36,29 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     got = sorted((r.doc_id or 0, r.n_removed) for r in repeated_passages.remove_repeated_passages(docs).collect())
     assert got == [(0, 0), (1, 0), (1, 0), (2, 20)]
     assert repeated_passages.remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_texts_are_shuffled_once(spark):
+    rng = random.Random(5)
+    copied = [str(rng.random()) for _ in range(40)]
+    rows = [(i, " ".join([str(rng.random()), *copied, str(rng.random())])) for i in range(20)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert sorted(r.n_removed for r in kept.collect()) == [0] + [40] * 19
+        plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("ReusedExchange") == 1
+
+
+def test_neighbouring_windows_are_compared_together():
+    rng = random.Random(6)
+    texts = [" ".join(str(rng.random()) for _ in range(n)).encode() for n in (500, 0, 12, 13, 900)] + [b"same " * 99]
+    found = repeated_passages.stretches(texts)
+    assert found.count.sum() == len(found.windows) == 488 + 1 + 888 + 87
+    assert len(found.text) < len(found.windows) / 3
+    alone = [repeated_passages.stretches([text]) for text in texts]
+    assert found.content.tolist() == [c for one in alone for c in one.content.tolist()]
+    assert found.text.tolist() == [i for i, one in enumerate(alone) for _ in one.content]
